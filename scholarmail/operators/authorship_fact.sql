@@ -1,0 +1,11 @@
+-- uses: publication_selection, author_positions, author_country_weights, email_domain_classification
+-- The weighted authorship x country x e-mail fact.
+select p.ut, p.doi, p.pub_year, p.main_field_id, p.source_id, p.publisher_unified_id, p.primary_language_id,
+       p.is_gold_oa, p.is_retracted,
+       a.author_seq, a.is_first_author, a.is_last_author, a.is_reprint_author,
+       w.country_id, w.weight,
+       e.email_id, e.domain_name, e.is_institutional_domain, e.is_student_email
+from publication_selection as p
+join author_positions as a on p.ut = a.ut
+join author_country_weights as w on a.ut = w.ut and a.author_seq = w.author_seq
+left join email_domain_classification as e on a.email_id = e.email_id

@@ -1,0 +1,8 @@
+-- uses: authorship_fact, author_positions
+-- Conservation check on the fact: total weight against the number of author rows.
+select cast(f.n as bigint) as n_fact_rows,
+       coalesce(f.s, 0.0) as total_weight,
+       cast(a.n as bigint) as n_author_rows,
+       abs(coalesce(f.s, 0.0) - a.n) <= 1e-6 * greatest(1, a.n) as passed
+from (select count(*) as n, sum(weight) as s from authorship_fact) as f,
+     (select count(*) as n from author_positions) as a

@@ -1,0 +1,8 @@
+-- uses: author_country_weights, author_positions
+-- Conservation check: total author-country weight against the number of author rows.
+select cast(w.n as bigint) as n_weight_rows,
+       coalesce(w.s, 0.0) as total_weight,
+       cast(a.n as bigint) as n_author_rows,
+       abs(coalesce(w.s, 0.0) - a.n) <= 1e-6 * greatest(1, a.n) as passed
+from (select count(*) as n, sum(weight) as s from author_country_weights) as w,
+     (select count(*) as n from author_positions) as a
