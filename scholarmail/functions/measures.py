@@ -10,18 +10,42 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-WEIGHT = F.col("weight")
-HAS_EMAIL = F.col("email_id").isNotNull()
-IS_FIRST = F.col("is_first_author") == 1
-IS_LAST = F.col("is_last_author") == 1
-IS_REPRINT = F.col("is_reprint_author") == 1
-REPRINT_WITH_EMAIL = IS_REPRINT & HAS_EMAIL
-INSTITUTIONAL = F.col("is_institutional_domain") == 1
-NONINSTITUTIONAL = F.col("is_institutional_domain") == 0
-UNKNOWN_DOMAIN = F.col("is_institutional_domain").isNull()
-
-DOMAIN_CLASSES = (("institutional", INSTITUTIONAL), ("noninstitutional", NONINSTITUTIONAL),
-                  ("unknown", UNKNOWN_DOMAIN))
+
+def has_email() -> Column:
+    return F.col("email_id").isNotNull()
+
+
+def is_first() -> Column:
+    return F.col("is_first_author") == 1
+
+
+def is_last() -> Column:
+    return F.col("is_last_author") == 1
+
+
+def is_reprint() -> Column:
+    return F.col("is_reprint_author") == 1
+
+
+def reprint_with_email() -> Column:
+    """Reprint (corresponding) authorship carrying an e-mail address: the base of the domain shares."""
+    return is_reprint() & has_email()
+
+
+def institutional() -> Column:
+    return F.col("is_institutional_domain") == 1
+
+
+def noninstitutional() -> Column:
+    return F.col("is_institutional_domain") == 0
+
+
+def unknown_domain() -> Column:
+    return F.col("is_institutional_domain").isNull()
+
+
+DOMAIN_CLASSES = (("institutional", institutional), ("noninstitutional", noninstitutional),
+                  ("unknown", unknown_domain))
 
 # Decimals kept when ranking on fractional sums, so that summation order never changes a top-k cut.
 RANK_DECIMALS = 6
@@ -30,8 +54,8 @@ RANK_DECIMALS = 6
 def wsum(cond: Column | None = None) -> Column:
     """Sum of weight over the rows meeting ``cond`` (0.0 for a group without such rows)."""
     if cond is None:
-        return F.sum(WEIGHT)
-    return F.sum(F.when(cond, WEIGHT).otherwise(F.lit(0.0)))
+        return F.sum("weight")
+    return F.sum(F.when(cond, F.col("weight")).otherwise(F.lit(0.0)))
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:
@@ -45,10 +69,11 @@ def rank_value(c: str | Column) -> Column:
     return F.round(F.col(c) if isinstance(c, str) else c, RANK_DECIMALS)
 
 
-def domain_share_sums(prefix: str = "t", base: Column = REPRINT_WITH_EMAIL) -> list[Column]:
-    """Sums behind the three domain shares: all ``base`` rows and those of each class."""
+def domain_share_sums(prefix: str = "t", base: Column | None = None) -> list[Column]:
+    """Sums behind the three domain shares: all ``base`` rows (default: reprint with e-mail) and each class."""
+    base = reprint_with_email() if base is None else base
     cols = [wsum(base).alias(f"{prefix}_all")]
-    cols += [wsum(base & cond).alias(f"{prefix}_{name}") for name, cond in DOMAIN_CLASSES]
+    cols += [wsum(base & cond()).alias(f"{prefix}_{name}") for name, cond in DOMAIN_CLASSES]
     return cols
 
 

@@ -1,0 +1,19 @@
+-- uses: reprint_domain_sums, top_countries
+-- Institutional share of the top-25 named countries over all fields and per main field (conditional sums).
+select l.label as country,
+       sum(r.w_inst) / nullif(sum(r.w_t), 0) as all_fields,
+       sum(case when f.label = 'Biomedical and health sciences' then r.w_inst else 0 end)
+         / nullif(sum(case when f.label = 'Biomedical and health sciences' then r.w_t else 0 end), 0) as biomedical_and_health_sciences,
+       sum(case when f.label = 'Life and earth sciences' then r.w_inst else 0 end)
+         / nullif(sum(case when f.label = 'Life and earth sciences' then r.w_t else 0 end), 0) as life_and_earth_sciences,
+       sum(case when f.label = 'Mathematics and computer science' then r.w_inst else 0 end)
+         / nullif(sum(case when f.label = 'Mathematics and computer science' then r.w_t else 0 end), 0) as mathematics_and_computer_science,
+       sum(case when f.label = 'Physical sciences and engineering' then r.w_inst else 0 end)
+         / nullif(sum(case when f.label = 'Physical sciences and engineering' then r.w_t else 0 end), 0) as physical_sciences_and_engineering,
+       sum(case when f.label = 'Social sciences and humanities' then r.w_inst else 0 end)
+         / nullif(sum(case when f.label = 'Social sciences and humanities' then r.w_t else 0 end), 0) as social_sciences_and_humanities
+from reprint_domain_sums as r
+join top_countries as t on r.country_id = t.country_id
+join code_label as l on l.kind = 'country' and l.code = r.country_id
+left join code_label as f on f.kind = 'main_field' and f.code = r.main_field_id
+group by l.label

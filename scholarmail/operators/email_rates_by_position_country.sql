@@ -1,0 +1,10 @@
+-- uses: reprint_domain_sums
+-- Share of first, last and reprint authorships with an e-mail address per author country, 2020-2024.
+select country_id,
+       sum(weight) as n_authorships,
+       sum(case when is_first_author = 1 and email_id is not null then weight else 0 end) / nullif(sum(weight * is_first_author), 0) as perc_first_authorships_with_email,
+       sum(case when is_last_author = 1 and email_id is not null then weight else 0 end) / nullif(sum(weight * is_last_author), 0) as perc_last_authorships_with_email,
+       sum(case when is_reprint_author = 1 and email_id is not null then weight else 0 end) / nullif(sum(weight * is_reprint_author), 0) as perc_reprint_authorships_with_email
+from reprint_domain_sums
+where country_id is not null
+group by country_id

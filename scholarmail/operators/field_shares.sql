@@ -1,0 +1,9 @@
+-- uses: reprint_domain_sums
+-- Domain class shares of reprint authorships per main field, 2020-2024, NULL field a group.
+select a.main_field_id, l.label as main_field,
+       a.inst / nullif(a.t, 0) as perc_reprint_authorships_with_email_institutional_domain,
+       a.noninst / nullif(a.t, 0) as perc_reprint_authorships_with_email_noninstitutional_domain,
+       a.unknown / nullif(a.t, 0) as perc_reprint_authorships_with_email_unknown_domain
+from (select main_field_id, sum(w_t) as t, sum(w_inst) as inst, sum(w_noninst) as noninst, sum(w_unknown) as unknown
+      from reprint_domain_sums group by main_field_id) as a
+left join code_label as l on l.kind = 'main_field' and l.code = a.main_field_id

@@ -1,0 +1,13 @@
+-- uses: reprint_domain_sums
+-- Institutional share per main field and in total, gold against non-gold open access, 2020-2024.
+select f.label as main_field,
+       sum(case when is_gold_oa = 1 then w_inst else 0 end) / nullif(sum(case when is_gold_oa = 1 then w_t else 0 end), 0) as gold,
+       sum(case when is_gold_oa = 0 then w_inst else 0 end) / nullif(sum(case when is_gold_oa = 0 then w_t else 0 end), 0) as non_gold
+from reprint_domain_sums as r
+left join code_label as f on f.kind = 'main_field' and f.code = r.main_field_id
+group by r.main_field_id, f.label
+union all
+select 'All',
+       sum(case when is_gold_oa = 1 then w_inst else 0 end) / nullif(sum(case when is_gold_oa = 1 then w_t else 0 end), 0),
+       sum(case when is_gold_oa = 0 then w_inst else 0 end) / nullif(sum(case when is_gold_oa = 0 then w_t else 0 end), 0)
+from reprint_domain_sums

@@ -1,0 +1,8 @@
+-- uses: reprint_domain_sums
+-- Domain class shares for gold open-access against other publications, 2020-2024.
+select case when is_gold_oa = 1 then 'Gold open access' else 'Non-gold open access' end as oa,
+       sum(w_inst) / nullif(sum(w_t), 0) as perc_reprint_authorships_with_email_institutional_domain,
+       sum(w_noninst) / nullif(sum(w_t), 0) as perc_reprint_authorships_with_email_noninstitutional_domain,
+       sum(w_unknown) / nullif(sum(w_t), 0) as perc_reprint_authorships_with_email_unknown_domain
+from reprint_domain_sums
+group by is_gold_oa

@@ -1,4 +1,11 @@
-"""Join building blocks that stay safe when tables grow or keys are skewed."""
+"""Join building blocks that stay safe when tables grow or keys are skewed.
+
+Broadcast policy. Dimensions that grow with the data (domain classification, cluster fields, retraction DOIs) are
+joined without a hint: Spark broadcasts them only while their measured size stays below
+``spark.sql.autoBroadcastJoinThreshold`` (AQE re-checks with runtime sizes) and falls back to a sort-merge join
+beyond it. Only inputs with a size fixed by construction - the code labels, top-k id lists, the fifteen pivot
+countries - carry an explicit ``broadcast`` hint.
+"""
 
 from __future__ import annotations
 
@@ -7,24 +14,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows of a growing dimension that is broadcast; larger sides are shuffle-joined.
-BROADCAST_MAX_ROWS = 2_000_000
-
 # NULL join keys of a preserved (outer) side are spread over this many distinct values instead of one partition.
 NULL_SPREAD_BUCKETS = 1 << 16
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it for a shuffle join.
-
-    The check reads at most ``max_rows + 1`` rows. Use it for dimensions that grow with the data; tables with a
-    fixed size (labels, top-k id lists) are broadcast directly.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def spread_nulls(key: str, salt: Sequence[str], buckets: int = NULL_SPREAD_BUCKETS) -> Column:
     """A join key equal to ``key``, or a salt-derived value when ``key`` is NULL.
 

@@ -1,0 +1,16 @@
+-- uses: reprint_domain_sums
+-- One row of totals and shares of 2020-2024.
+select cast(count(distinct ut) as bigint) as n_pubs,
+       coalesce(sum(weight), 0.0) as n_authorships,
+       coalesce(sum(case when email_id is not null then weight else 0 end), 0.0) as n_authorships_with_email,
+       sum(case when email_id is not null then weight else 0 end) / nullif(sum(weight), 0) as perc_authorships_with_email,
+       coalesce(sum(w_reprint), 0.0) as n_reprint_authorships,
+       coalesce(sum(w_t), 0.0) as n_reprint_authorships_with_email,
+       sum(w_t) / nullif(sum(w_reprint), 0) as perc_reprint_authorships_with_email,
+       coalesce(sum(w_inst), 0.0) as n_reprint_authorships_with_email_institutional_domain,
+       coalesce(sum(w_noninst), 0.0) as n_reprint_authorships_with_email_noninstitutional_domain,
+       coalesce(sum(w_unknown), 0.0) as n_reprint_authorships_with_email_unknown_domain,
+       sum(w_inst) / nullif(sum(w_t), 0) as perc_reprint_authorships_with_email_institutional_domain,
+       sum(w_noninst) / nullif(sum(w_t), 0) as perc_reprint_authorships_with_email_noninstitutional_domain,
+       sum(w_unknown) / nullif(sum(w_t), 0) as perc_reprint_authorships_with_email_unknown_domain
+from reprint_domain_sums

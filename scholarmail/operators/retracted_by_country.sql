@@ -1,0 +1,14 @@
+-- uses: reprint_domain_sums, top_countries
+-- Non-institutional share of the top-25 countries and of the whole world, retracted against non-retracted.
+select r.country_id, l.label as country,
+       sum(case when is_retracted = 1 then w_noninst else 0 end) / nullif(sum(case when is_retracted = 1 then w_t else 0 end), 0) as retracted,
+       sum(case when is_retracted = 0 then w_noninst else 0 end) / nullif(sum(case when is_retracted = 0 then w_t else 0 end), 0) as non_retracted
+from reprint_domain_sums as r
+join top_countries as t on r.country_id = t.country_id
+left join code_label as l on l.kind = 'country' and l.code = r.country_id
+group by r.country_id, l.label
+union all
+select cast(null as integer), 'All',
+       sum(case when is_retracted = 1 then w_noninst else 0 end) / nullif(sum(case when is_retracted = 1 then w_t else 0 end), 0),
+       sum(case when is_retracted = 0 then w_noninst else 0 end) / nullif(sum(case when is_retracted = 0 then w_t else 0 end), 0)
+from reprint_domain_sums

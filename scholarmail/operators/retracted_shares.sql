@@ -1,0 +1,8 @@
+-- uses: reprint_domain_sums
+-- Domain class shares for retracted against non-retracted publications, 2020-2024.
+select case when is_retracted = 1 then 'Retracted' else 'Non-retracted' end as retracted_status,
+       sum(w_inst) / nullif(sum(w_t), 0) as perc_reprint_authorships_with_email_institutional_domain,
+       sum(w_noninst) / nullif(sum(w_t), 0) as perc_reprint_authorships_with_email_noninstitutional_domain,
+       sum(w_unknown) / nullif(sum(w_t), 0) as perc_reprint_authorships_with_email_unknown_domain
+from reprint_domain_sums
+group by is_retracted

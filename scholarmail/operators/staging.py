@@ -4,18 +4,18 @@ Plan shape. Every publication-level table is joined on ``ut`` (and ``author_seq`
 ``scholarmail.session`` each of them is hashed by ``ut`` once and the windows and joins that follow reuse that
 partitioning. The one join on another key is author -> e-mail class on ``email_id``: it runs on the narrow author
 rows, with NULL ids spread over many partitions and the shared editorial-office address left to AQE's skew-join
-split. Small dimensions are broadcast only behind a row-count check (``joins.small_side``).
+split. Growing dimensions are broadcast only below Spark's size threshold (see ``joins``).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from scholarmail.functions.text import STUDENT_DIGITS, digit_run_pattern, norm_key
-from scholarmail.operators.joins import exists_flag, null_safe_left_join, null_safe_text_left_join, small_side
+from scholarmail.operators.joins import exists_flag, null_safe_left_join, null_safe_text_left_join
 from scholarmail.schemas import FACT_COLUMNS
 from scholarmail.sources.tables import Tables
 
@@ -44,7 +44,7 @@ def classify_emails(email_address: DataFrame, domain_validation: DataFrame, digi
     ASCII digits in a row, else 0 (NULL usernames and all non-institutional addresses included).
     """
     emails = email_address.select("email_id", "email", norm_key("domain_name").alias("domain_name"), "username")
-    classes = small_side(validation_classes(domain_validation))
+    classes = validation_classes(domain_validation)
     joined = null_safe_text_left_join(emails, classes, "domain_name", salt="email_id")
     inst = F.col("is_institutional_domain")
     student = (F.when(inst.isNull(), F.lit(None).cast("int"))
@@ -66,6 +66,19 @@ def primary_fields(cluster_field: DataFrame) -> DataFrame:
             .groupBy("micro_cluster_id").agg(F.min("main_field_id").alias("main_field_id")))
 
 
+def selected_keys(publication: DataFrame, years: tuple[int, int] = PUBLICATION_YEARS,
+                  doc_types: tuple[int, ...] = DOC_TYPES) -> DataFrame:
+    """The ``ut`` of selected publications: the cheap semi-join filter for child tables."""
+    return (publication
+            .where(F.col("pub_year").between(years[0], years[1]) & F.col("doc_type_id").isin(list(doc_types)))
+            .select("ut"))
+
+
+def by_publication(df: DataFrame) -> DataFrame:
+    """Hash rows by ``ut`` once; the joins, distincts and windows on (ut, ...) keys downstream reuse it."""
+    return df.repartition("ut")
+
+
 def select_publications(publication: DataFrame, pub_oa_type: DataFrame, cluster_field: DataFrame,
                         retraction_notice: DataFrame, years: tuple[int, int] = PUBLICATION_YEARS,
                         doc_types: tuple[int, ...] = DOC_TYPES, gold_type: int = GOLD_OA_TYPE) -> DataFrame:
@@ -76,9 +89,9 @@ def select_publications(publication: DataFrame, pub_oa_type: DataFrame, cluster_
                     "primary_language_id", "micro_cluster_id"))
     gold = pub_oa_type.where(F.col("open_access_type_id") == gold_type).select("ut")
     pubs = exists_flag(pubs, gold, ["ut"], "is_gold_oa")
-    pubs = null_safe_left_join(pubs, small_side(primary_fields(cluster_field)), "micro_cluster_id", salt=["ut"])
+    pubs = null_safe_left_join(pubs, primary_fields(cluster_field), "micro_cluster_id", salt=["ut"])
     notices = retracted_dois(retraction_notice).withColumn("__retracted", F.lit(1))
-    pubs = null_safe_text_left_join(pubs, small_side(notices), "doi", salt="ut")
+    pubs = null_safe_text_left_join(pubs, notices, "doi", salt="ut")
     pubs = pubs.withColumn("is_retracted", F.coalesce(F.col("__retracted"), F.lit(0)))
     return pubs.select(*PUBLICATION_COLUMNS)
 
@@ -128,11 +141,13 @@ def author_country_weights(countries: DataFrame, positions: DataFrame) -> DataFr
     return weighted.unionByName(missing)
 
 
-def authorship_fact(pubs: DataFrame, positions: DataFrame, weights: DataFrame, email_classes: DataFrame) -> DataFrame:
+def authorship_fact(pubs: DataFrame, positions: DataFrame, weights: DataFrame, email_classes: DataFrame,
+                    author_rows: Observation | None = None) -> DataFrame:
     """The fact: one row per weighted author country of an author of a selected publication.
 
     The e-mail columns come from the classified address; an author whose email_id is unknown to ``email_address``
-    counts as an author without e-mail.
+    counts as an author without e-mail. ``author_rows``, if given, records the number of author rows while the
+    fact is computed (metric ``n_author_rows``), so the conservation check needs no second pass.
     """
     classes = email_classes.select(
         F.col("email_id").alias("class_email_id"), F.col("email_id").alias("matched_email_id"),
@@ -140,6 +155,8 @@ def authorship_fact(pubs: DataFrame, positions: DataFrame, weights: DataFrame, e
     authors = null_safe_left_join(positions, classes, "email_id", salt=["ut", "author_seq"],
                                   right_key="class_email_id")
     authors = authors.drop("email_id").withColumnRenamed("matched_email_id", "email_id")
+    if author_rows is not None:
+        authors = authors.observe(author_rows, F.count(F.lit(1)).alias("n_author_rows"))
     fact = pubs.join(authors, "ut").join(weights, ["ut", "author_seq"])
     return fact.select(*FACT_COLUMNS)
 
@@ -157,14 +174,18 @@ class Stages:
 
 
 def build_stages(tables: Tables, years: tuple[int, int] = PUBLICATION_YEARS, doc_types: tuple[int, ...] = DOC_TYPES,
-                 gold_type: int = GOLD_OA_TYPE, digits: int = STUDENT_DIGITS) -> Stages:
+                 gold_type: int = GOLD_OA_TYPE, digits: int = STUDENT_DIGITS,
+                 author_rows: Observation | None = None) -> Stages:
     t = tables
+    publication = by_publication(t["publication"])
+    author_reprint = by_publication(t["author_reprint"])
     email_classes = classify_emails(t["email_address"], t["domain_validation"], digits)
-    pubs = select_publications(t["publication"], t["pub_oa_type"], t["cluster_field"], t["retraction_notice"],
-                               years, doc_types, gold_type)
-    positions = author_positions(t["pub_author"], t["author_reprint"], pubs)
-    countries = author_countries(t["author_affiliation"], t["pub_affiliation"], t["author_reprint"],
-                                 t["pub_reprint"], pubs)
+    pubs = select_publications(publication, by_publication(t["pub_oa_type"]), t["cluster_field"],
+                               t["retraction_notice"], years, doc_types, gold_type)
+    selected = selected_keys(publication, years, doc_types)
+    positions = author_positions(by_publication(t["pub_author"]), author_reprint, selected)
+    countries = author_countries(by_publication(t["author_affiliation"]), by_publication(t["pub_affiliation"]),
+                                 author_reprint, by_publication(t["pub_reprint"]), selected)
     weights = author_country_weights(countries, positions)
-    fact = authorship_fact(pubs, positions, weights, email_classes)
+    fact = authorship_fact(pubs, positions, weights, email_classes, author_rows)
     return Stages(email_classes, pubs, positions, countries, weights, fact)

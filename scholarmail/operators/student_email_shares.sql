@@ -1,0 +1,8 @@
+-- uses: reprint_domain_sums
+-- Student-like and other institutional addresses of reprint authors, retracted against non-retracted.
+select case when is_retracted = 1 then 'Retracted' else 'Non-retracted' end as retracted_status,
+       sum(case when is_student_email = 1 then weight else 0 end) / nullif(sum(weight), 0) as perc_institutional_student,
+       sum(case when is_student_email = 0 then weight else 0 end) / nullif(sum(weight), 0) as perc_institutional_nonstudent
+from reprint_domain_sums
+where is_reprint_author = 1 and email_id is not null and is_institutional_domain = 1
+group by is_retracted

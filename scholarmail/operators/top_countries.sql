@@ -1,0 +1,8 @@
+-- uses: reprint_domain_sums
+-- The 25 author countries with most reprint authorships 2020-2024 (rounded to 6 decimals, ties to the smaller id).
+select country_id, n_reprint_authorships, t, inst, noninst, unknown
+from (select country_id, sum(w_reprint) as n_reprint_authorships, sum(w_t) as t, sum(w_inst) as inst,
+             sum(w_noninst) as noninst, sum(w_unknown) as unknown
+      from reprint_domain_sums where country_id is not null group by country_id) as a
+order by round(n_reprint_authorships, 6) desc, country_id
+limit 25

@@ -1,0 +1,8 @@
+-- uses: top_countries
+-- Domain class shares of the top-25 author countries that have a name.
+select a.country_id, l.label as country,
+       a.inst / nullif(a.t, 0) as perc_reprint_authorships_with_email_institutional_domain,
+       a.noninst / nullif(a.t, 0) as perc_reprint_authorships_with_email_noninstitutional_domain,
+       a.unknown / nullif(a.t, 0) as perc_reprint_authorships_with_email_unknown_domain
+from top_countries as a
+join code_label as l on l.kind = 'country' and l.code = a.country_id

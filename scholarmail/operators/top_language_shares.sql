@@ -1,0 +1,11 @@
+-- uses: reprint_domain_sums
+-- Domain class shares of the 10 primary languages with most reprint authorships 2020-2024.
+select a.primary_language_id, l.label as language,
+       a.inst / nullif(a.t, 0) as perc_reprint_authorships_with_email_institutional_domain,
+       a.noninst / nullif(a.t, 0) as perc_reprint_authorships_with_email_noninstitutional_domain,
+       a.unknown / nullif(a.t, 0) as perc_reprint_authorships_with_email_unknown_domain
+from (select primary_language_id, sum(w_reprint) as n, sum(w_t) as t, sum(w_inst) as inst,
+             sum(w_noninst) as noninst, sum(w_unknown) as unknown
+      from reprint_domain_sums where primary_language_id is not null group by primary_language_id
+      order by round(n, 6) desc, primary_language_id limit 10) as a
+left join code_label as l on l.kind = 'language' and l.code = a.primary_language_id

@@ -1,0 +1,11 @@
+-- uses: reprint_domain_sums
+-- Domain class shares of the 20 unified publishers with most reprint authorships 2020-2024.
+select a.publisher_unified_id, l.label as publisher_unified,
+       a.inst / nullif(a.t, 0) as perc_reprint_authorships_with_email_institutional_domain,
+       a.noninst / nullif(a.t, 0) as perc_reprint_authorships_with_email_noninstitutional_domain,
+       a.unknown / nullif(a.t, 0) as perc_reprint_authorships_with_email_unknown_domain
+from (select publisher_unified_id, sum(w_reprint) as n, sum(w_t) as t, sum(w_inst) as inst,
+             sum(w_noninst) as noninst, sum(w_unknown) as unknown
+      from reprint_domain_sums where publisher_unified_id is not null group by publisher_unified_id
+      order by round(n, 6) desc, publisher_unified_id limit 20) as a
+left join code_label as l on l.kind = 'publisher' and l.code = a.publisher_unified_id

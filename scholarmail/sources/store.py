@@ -1,0 +1,165 @@
+"""Versioned Parquet tables with a commit log, replaced or updated partition by partition.
+
+A table lives in one folder of a shared file system:
+
+* ``data/<partition columns>/_write=<id>/part-*.parquet`` - every write adds new files under a fresh write id and
+  never touches files of earlier writes;
+* ``_log/`` - JSON commit records, appended by Spark jobs. A record lists, for each partition value, the write ids
+  that make up the partition in that version.
+
+Readers take the newest record and read only the files it names (partition pruning on the partition columns and
+``_write``). A write that fails before its commit record is invisible, so a table is replaced only once the new
+version is complete, and a job restarted after a crash simply writes again. One writer per table at a time.
+"""
+
+from __future__ import annotations
+
+import json
+import time
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from scholarmail.session import path_exists
+
+WRITE_COL = "_write"
+
+LOG_SCHEMA = T.StructType([
+    T.StructField("version", T.LongType()),
+    T.StructField("committed_at", T.StringType()),
+    T.StructField("parts", T.StringType()),
+    T.StructField("meta", T.StringType()),
+])
+
+
+@dataclass(frozen=True)
+class Commit:
+    version: int
+    parts: dict[str, list[str]]
+    meta: dict
+
+
+def _part_key(values: tuple) -> str:
+    return json.dumps(list(values))
+
+
+class VersionedTable:
+    """One table with full replacement, partition replacement and appends, each committed atomically."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: tuple[str, ...] = ()):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+        self.partition_by = tuple(partition_by)
+        self.data_path = f"{self.root}/data"
+        self.log_path = f"{self.root}/_log"
+
+    # ---- commit log -------------------------------------------------------------------------------------------
+    def history(self) -> list[Commit]:
+        if not path_exists(self.spark, self.log_path):
+            return []
+        rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).orderBy("version").collect()
+        return [Commit(r.version, json.loads(r.parts), json.loads(r.meta or "{}")) for r in rows]
+
+    def latest(self) -> Commit | None:
+        if not path_exists(self.spark, self.log_path):
+            return None
+        row = (self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
+               .orderBy(F.desc("version")).limit(1).collect())
+        return Commit(row[0].version, json.loads(row[0].parts), json.loads(row[0].meta or "{}")) if row else None
+
+    def _commit(self, parts: dict[str, list[str]], meta: dict) -> Commit:
+        last = self.latest()
+        version = (last.version + 1) if last else 1
+        record = [(version, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()), json.dumps(parts, sort_keys=True),
+                   json.dumps(meta, sort_keys=True, default=str))]
+        self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
+        return Commit(version, parts, meta)
+
+    # ---- reading ----------------------------------------------------------------------------------------------
+    def _stored_schema(self) -> T.StructType:
+        data_fields = [f for f in self.schema.fields if f.name not in self.partition_by]
+        part_fields = [self.schema[name] for name in self.partition_by]
+        return T.StructType(data_fields + part_fields + [T.StructField(WRITE_COL, T.StringType())])
+
+    def _visible(self, parts: dict[str, list[str]]) -> Column:
+        conds = []
+        for key, writes in parts.items():
+            values = json.loads(key)
+            part_cond = reduce(lambda a, b: a & b,
+                               [F.col(c) == F.lit(v) if v is not None else F.col(c).isNull()
+                                for c, v in zip(self.partition_by, values)], F.lit(True))
+            conds.append(part_cond & F.col(WRITE_COL).isin(writes))
+        return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The rows of ``commit`` (default: the newest), columns in schema order."""
+        commit = commit or self.latest()
+        if commit is None:
+            raise FileNotFoundError(f"no committed version under {self.root}")
+        cols = [f.name for f in self.schema.fields]
+        if not commit.parts:
+            return self.spark.createDataFrame([], self.schema)
+        raw = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
+        return raw.where(self._visible(commit.parts)).select(*cols)
+
+    def exists(self) -> bool:
+        return self.latest() is not None
+
+    # ---- writing ----------------------------------------------------------------------------------------------
+    def _write(self, df: DataFrame, rebalance: bool = True) -> tuple[str, list[tuple]]:
+        """Write ``df`` under a fresh write id; return the id and the partition values it holds."""
+        write_id = "w" + uuid.uuid4().hex[:16]
+        out = df.select(*[f.name for f in self.schema.fields])
+        if not self.partition_by:
+            out.withColumn(WRITE_COL, F.lit(write_id)).write.mode("append").partitionBy(WRITE_COL) \
+                .parquet(self.data_path)
+            return write_id, [()]
+        # The partition values written are observed during the write itself (one value per partition).
+        seen = Observation(f"parts_{write_id}")
+        out = out.observe(seen, F.collect_set(F.struct(*self.partition_by)).alias("parts"))
+        out = out.withColumn(WRITE_COL, F.lit(write_id))
+        if rebalance:
+            out = out.hint("rebalance", *self.partition_by)
+        out.write.mode("append").partitionBy(*self.partition_by, WRITE_COL).parquet(self.data_path)
+        return write_id, [tuple(r) for r in (seen.get.get("parts") or [])]
+
+    def replace(self, df: DataFrame, meta: dict | None = None,
+                before_commit: Callable[[], dict] | None = None) -> Commit:
+        """A new version holding exactly the rows of ``df``.
+
+        ``before_commit`` runs after the data is written and before it becomes visible; it returns more metadata
+        for the commit record or raises to leave the previous version in place.
+        """
+        write_id, values = self._write(df)
+        extra = before_commit() if before_commit else {}
+        return self._commit({_part_key(v): [write_id] for v in values}, {**(meta or {}), **extra})
+
+    def replace_partitions(self, df: DataFrame, partitions: list[tuple], meta: dict | None = None) -> Commit:
+        """Replace the listed partitions by the rows of ``df`` (which must lie in them); others stay."""
+        last = self.latest()
+        parts = dict(last.parts) if last else {}
+        for v in partitions:
+            parts.pop(_part_key(tuple(v)), None)
+        write_id, values = self._write(df)
+        allowed = {_part_key(tuple(v)) for v in partitions}
+        for v in values:
+            key = _part_key(v)
+            if key not in allowed:
+                raise ValueError(f"rows outside the replaced partitions: {v}")
+            parts[key] = [write_id]
+        return self._commit(parts, meta or {})
+
+    def append(self, df: DataFrame, meta: dict | None = None) -> Commit:
+        """Add the rows of ``df`` to the newest version."""
+        last = self.latest()
+        parts = {k: list(v) for k, v in (last.parts if last else {}).items()}
+        write_id, values = self._write(df, rebalance=False)
+        for v in values:
+            parts.setdefault(_part_key(v), []).append(write_id)
+        return self._commit(parts, meta or {})
