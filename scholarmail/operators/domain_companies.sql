@@ -1,0 +1,4 @@
+-- Company label 'name (country)' of each classified domain, double quotes removed.
+select lower(regexp_replace(domain_name, '^\s+|\s+$', '', 'g')) as domain_name,
+       replace(company, '"', '') || ' (' || company_lowest_level_country || ')' as company
+from domain_validation

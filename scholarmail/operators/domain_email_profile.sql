@@ -1,0 +1,11 @@
+-- uses: email_domain_classification, authorship_fact
+-- Per registered domain: class, addresses, student-like addresses, authorships and publications.
+select e.domain_name, e.is_institutional_domain, e.n_email_addresses, e.n_student_addresses,
+       coalesce(f.w, 0.0) as n_authorships, coalesce(f.p, 0) as n_publications
+from (select domain_name, max(is_institutional_domain) as is_institutional_domain,
+             cast(count(*) as bigint) as n_email_addresses,
+             cast(sum(case when is_student_email = 1 then 1 else 0 end) as bigint) as n_student_addresses
+      from email_domain_classification where domain_name is not null group by domain_name) as e
+left join (select domain_name, sum(weight) as w, cast(count(distinct ut) as bigint) as p
+           from authorship_fact where domain_name is not null group by domain_name) as f
+       on e.domain_name = f.domain_name

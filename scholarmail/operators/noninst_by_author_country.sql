@@ -1,0 +1,7 @@
+-- uses: noninst_reprint_rows, top_countries
+-- Non-institutional reprint authorships per named top-25 author country, 2020-2024.
+select l.label as country, sum(r.weight) as n_reprint_authorships
+from noninst_reprint_rows as r
+join top_countries as t on r.country_id = t.country_id
+join code_label as l on l.kind = 'country' and l.code = r.country_id
+group by l.label

@@ -1,0 +1,8 @@
+-- uses: noninst_reprint_rows, top_countries, provider_country_groups
+-- Non-institutional reprint authorships per named author country and provider country, 2020-2024.
+select l.label as country, p.company_lowest_level_country, sum(r.weight) as n_reprint_authorships
+from noninst_reprint_rows as r
+join top_countries as t on r.country_id = t.country_id
+join code_label as l on l.kind = 'country' and l.code = r.country_id
+join provider_country_groups as p on r.domain_name = p.domain_name
+group by l.label, p.company_lowest_level_country

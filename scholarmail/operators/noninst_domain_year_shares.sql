@@ -1,0 +1,6 @@
+-- uses: authorship_fact
+-- Per year and non-institutional domain: reprint authorships and their share of the year's total.
+select pub_year, domain_name, n as n_reprint_authorships, n / sum(n) over (partition by pub_year) as share_of_year
+from (select pub_year, domain_name, sum(weight) as n
+      from authorship_fact where is_reprint_author = 1 and is_institutional_domain = 0
+      group by pub_year, domain_name) as a

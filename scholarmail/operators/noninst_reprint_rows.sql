@@ -1,0 +1,4 @@
+-- uses: authorship_fact
+-- Reprint authorships of 2020-2024 whose e-mail domain is classified non-institutional.
+select * from authorship_fact
+where pub_year between 2020 and 2024 and is_reprint_author = 1 and is_institutional_domain = 0

@@ -1,0 +1,7 @@
+-- Provider country group of each classified domain: the matching country label, else the trimmed lower value.
+select lower(regexp_replace(v.domain_name, '^\s+|\s+$', '', 'g')) as domain_name,
+       coalesce(l.label, lower(regexp_replace(v.company_lowest_level_country, '^\s+|\s+$', '', 'g'))) as company_lowest_level_country
+from domain_validation as v
+left join (select lower(regexp_replace(label, '^\s+|\s+$', '', 'g')) as k, min(label) as label
+           from code_label where kind = 'country' group by 1) as l
+       on l.k = lower(regexp_replace(v.company_lowest_level_country, '^\s+|\s+$', '', 'g'))

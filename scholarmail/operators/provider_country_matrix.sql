@@ -1,0 +1,22 @@
+-- uses: noninst_by_country_pair, noninst_by_author_country
+-- Share of each author country's non-institutional reprint authorships per listed provider country.
+select p.country,
+       sum(case when p.company_lowest_level_country = 'United States' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as united_states,
+       sum(case when p.company_lowest_level_country = 'China' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as china,
+       sum(case when p.company_lowest_level_country = 'Russia' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as russia,
+       sum(case when p.company_lowest_level_country = 'Brazil' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as brazil,
+       sum(case when p.company_lowest_level_country = 'South Korea' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as south_korea,
+       sum(case when p.company_lowest_level_country = 'India' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as india,
+       sum(case when p.company_lowest_level_country = 'Japan' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as japan,
+       sum(case when p.company_lowest_level_country = 'Italy' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as italy,
+       sum(case when p.company_lowest_level_country = 'Germany' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as germany,
+       sum(case when p.company_lowest_level_country = 'Poland' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as poland,
+       sum(case when p.company_lowest_level_country = 'France' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as france,
+       sum(case when p.company_lowest_level_country = 'Ireland' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as ireland,
+       sum(case when p.company_lowest_level_country = 'Taiwan' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as taiwan,
+       sum(case when p.company_lowest_level_country = 'Switzerland' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as switzerland,
+       sum(case when p.company_lowest_level_country = 'United Kingdom' then p.n_reprint_authorships end) / max(a.n_reprint_authorships) as united_kingdom
+from noninst_by_country_pair as p
+join noninst_by_author_country as a on p.country = a.country
+where p.company_lowest_level_country is not null
+group by p.country

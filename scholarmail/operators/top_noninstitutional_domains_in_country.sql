@@ -1,0 +1,9 @@
+-- uses: noninst_reprint_rows, domain_companies
+-- The 25 non-institutional domains with most reprint authorships 2020-2024 among authors from India.
+select a.domain_name, c.company, a.n_reprint_authorships
+from (select domain_name, sum(weight) as n_reprint_authorships
+      from noninst_reprint_rows
+      where country_id in (select code from code_label where kind = 'country' and label = 'India')
+      group by domain_name
+      order by round(sum(weight), 6) desc, domain_name limit 25) as a
+left join domain_companies as c on a.domain_name = c.domain_name

@@ -1,0 +1,10 @@
+-- uses: email_domain_classification, authorship_fact
+-- Domains used by addresses but missing from the classification, with the reprint authorships they leave unknown.
+select e.domain_name, count(*) as n_email_addresses,
+       coalesce(max(f.w), 0.0) as n_reprint_authorships
+from email_domain_classification as e
+left join (select domain_name, sum(weight) as w from authorship_fact
+           where is_reprint_author = 1 group by domain_name) as f on e.domain_name = f.domain_name
+where e.domain_name is not null
+  and e.domain_name not in (select lower(regexp_replace(domain_name, '^\s+|\s+$', '', 'g')) from domain_validation)
+group by e.domain_name

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarmail.operators import reports, staging
+from scholarmail.operators import domains, reports, staging
 from scholarmail.operators.staging import build_stages
 from scholarmail.plans.fact_store import stored_fact
 from scholarmail.sources.tables import Tables
@@ -119,3 +119,54 @@ def field_year_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def email_rates_by_position_country(spark: SparkSession, folder: str) -> DataFrame:
     return reports.email_rates_by_position_country(stored_fact(spark, folder))
+
+
+# ---- e-mail domains -----------------------------------------------------------------------------------------------
+
+def top_noninstitutional_domains(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return domains.top_noninstitutional_domains(stored_fact(spark, folder), t["domain_validation"])
+
+
+def top_noninstitutional_domains_in_country(spark: SparkSession, folder: str,
+                                            country: str = domains.DEFAULT_COUNTRY) -> DataFrame:
+    t = Tables(spark, folder)
+    return domains.top_noninstitutional_domains_in_country(stored_fact(spark, folder), t["domain_validation"],
+                                                           t["code_label"], country)
+
+
+def noninst_by_author_country(spark: SparkSession, folder: str) -> DataFrame:
+    return domains.noninst_by_author_country(stored_fact(spark, folder), _labels(spark, folder))
+
+
+def noninst_by_provider_country(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return domains.noninst_by_provider_country(stored_fact(spark, folder), t["domain_validation"], t["code_label"])
+
+
+def noninst_by_country_pair(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return domains.noninst_by_country_pair(stored_fact(spark, folder), t["domain_validation"], t["code_label"])
+
+
+def provider_country_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return domains.provider_country_matrix(noninst_by_country_pair(spark, folder),
+                                           noninst_by_author_country(spark, folder))
+
+
+def noninstitutional_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return domains.noninstitutional_domains(stored_fact(spark, folder), _labels(spark, folder))
+
+
+def unclassified_domain_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return domains.unclassified_domain_backlog(_stages(spark, folder).email_classes, t["domain_validation"],
+                                               stored_fact(spark, folder))
+
+
+def domain_email_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return domains.domain_email_profile(_stages(spark, folder).email_classes, stored_fact(spark, folder))
+
+
+def noninst_domain_year_shares(spark: SparkSession, folder: str) -> DataFrame:
+    return domains.noninst_domain_year_shares(stored_fact(spark, folder))
