@@ -47,6 +47,9 @@ def unknown_domain() -> Column:
 DOMAIN_CLASSES = (("institutional", institutional), ("noninstitutional", noninstitutional),
                   ("unknown", unknown_domain))
 
+# Relative tolerance of the weight conservation checks (total weight against author rows).
+WEIGHT_TOLERANCE = 1e-6
+
 # Decimals kept when ranking on fractional sums, so that summation order never changes a top-k cut.
 RANK_DECIMALS = 6
 

@@ -1,0 +1,3 @@
+-- uses: authorship_fact
+-- (ut, email_id, domain_name) of every fact row, repeats kept.
+select ut, email_id, domain_name from authorship_fact

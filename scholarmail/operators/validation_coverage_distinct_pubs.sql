@@ -1,0 +1,9 @@
+-- uses: authorship_fact
+-- Publications with an e-mail address, and those with an e-mail on a classified domain, each counted once.
+select cast(count(distinct f.ut) as bigint) as n_pubs_with_email,
+       cast(count(distinct case when v.domain_name is not null then f.ut end) as bigint) as n_pubs_with_email_and_classified_domain,
+       count(distinct case when v.domain_name is not null then f.ut end) / nullif(count(distinct f.ut), 0) as perc_pubs_with_email_and_classified_domain
+from authorship_fact as f
+left join (select lower(regexp_replace(domain_name, '^\s+|\s+$', '', 'g')) as domain_name from domain_validation) as v
+       on f.domain_name = v.domain_name
+where f.email_id is not null

@@ -12,6 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from scholarmail.functions.measures import WEIGHT_TOLERANCE
 from scholarmail.operators.staging import build_stages
 from scholarmail.schemas import FACT_SCHEMA
 from scholarmail.session import work_folder
@@ -20,9 +21,6 @@ from scholarmail.sources.tables import Tables
 
 FACT_PARTITIONS = ("pub_year",)
 
-# Relative tolerance of the weight conservation check.
-WEIGHT_TOLERANCE = 1e-6
-
 
 class FactCheckFailed(RuntimeError):
     """The total weight of a new fact differs from its number of author rows."""

@@ -9,9 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarmail.operators import domains, reports, staging
+from scholarmail.operators import domains, quality, reports, sampling, staging
 from scholarmail.operators.staging import build_stages
+from scholarmail.plans import jobs
 from scholarmail.plans.fact_store import stored_fact
+from scholarmail.session import new_run_id, work_folder
 from scholarmail.sources.tables import Tables
 
 
@@ -170,3 +172,83 @@ def domain_email_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def noninst_domain_year_shares(spark: SparkSession, folder: str) -> DataFrame:
     return domains.noninst_domain_year_shares(stored_fact(spark, folder))
+
+
+# ---- validation and data quality -------------------------------------------------------------------------------------
+
+def validation_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validation_counts(Tables(spark, folder)["domain_validation"])
+
+
+def validation_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validation_outcome(Tables(spark, folder)["domain_validation"])
+
+
+def assigned_email_share(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.assigned_email_share(_stages(spark, folder).email_classes)
+
+
+def email_address_classes(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.email_address_classes(_stages(spark, folder).email_classes)
+
+
+def validation_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage over the stored (ut, email_id, domain_name) export, written from the fact on first use."""
+    return quality.validation_coverage(jobs.stored_export(spark, folder), Tables(spark, folder)["domain_validation"])
+
+
+def validation_coverage_distinct_pubs(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.validation_coverage_distinct_pubs(stored_fact(spark, folder),
+                                                     Tables(spark, folder)["domain_validation"])
+
+
+def check_weight_total(spark: SparkSession, folder: str) -> DataFrame:
+    stages = _stages(spark, folder)
+    return quality.check_weight_total(stages.weights, stages.positions)
+
+
+def check_fact_total(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.check_fact_total(stored_fact(spark, folder), _stages(spark, folder).positions)
+
+
+def key_uniqueness_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_uniqueness_checks(Tables(spark, folder))
+
+
+def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.referential_integrity_report(Tables(spark, folder))
+
+
+def doi_collision_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.doi_collision_report(Tables(spark, folder)["publication"])
+
+
+def retracted_publications(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.retracted_publications(_stages(spark, folder).publications,
+                                          Tables(spark, folder)["retraction_notice"])
+
+
+def shared_email_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return quality.shared_email_addresses(t["pub_author"], t["email_address"])
+
+
+def unassigned_email_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    t = Tables(spark, folder)
+    return sampling.unassigned_email_sample(stored_fact(spark, folder), t["email_address"], t["domain_validation"],
+                                            seed=seed)
+
+
+def author_country_email_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored export table (written, replacing any previous copy of this application, on first use)."""
+    return jobs.stored_export(spark, folder)
+
+
+def input_load_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Schema check, staged copy and row / repeated-row counts of the twelve input tables."""
+    return jobs.load_and_stage(spark, folder, work_folder(spark, "staged", new_run_id()))
+
+
+def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of every staging step and provider-country aggregate, appended to the run log."""
+    return jobs.record_stage_counts(spark, folder, work_folder(spark, "stage_row_counts"))
