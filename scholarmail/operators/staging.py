@@ -114,15 +114,22 @@ def author_positions(pub_author: DataFrame, author_reprint: DataFrame, pubs: Dat
 
 def author_countries(author_affiliation: DataFrame, pub_affiliation: DataFrame, author_reprint: DataFrame,
                      pub_reprint: DataFrame, pubs: DataFrame) -> DataFrame:
-    """Distinct (ut, author_seq, country_id) from affiliation and reprint addresses of selected publications."""
-    cols = ["ut", "author_seq", "country_id"]
-    via_affiliation = (author_affiliation
-                       .join(pub_affiliation.where(F.col("country_id").isNotNull()), ["ut", "affiliation_seq"])
-                       .select(*cols))
-    via_reprint = (author_reprint
-                   .join(pub_reprint.where(F.col("country_id").isNotNull()), ["ut", "reprint_seq"])
-                   .select(*cols))
-    return via_affiliation.unionByName(via_reprint).join(pubs.select("ut"), "ut", "left_semi").distinct()
+    """Distinct (ut, author_seq, country_id) from affiliation and reprint addresses of selected publications.
+
+    Both kinds of link and both kinds of address are stacked first (``kind`` 0 = affiliation, 1 = reprint), so a
+    single join on (ut, kind, seq) over data hashed once by ``ut`` finds every author country.
+    """
+    links = (author_affiliation.select("ut", "author_seq", F.lit(0).alias("kind"),
+                                       F.col("affiliation_seq").alias("seq"))
+             .unionByName(author_reprint.select("ut", "author_seq", F.lit(1).alias("kind"),
+                                                F.col("reprint_seq").alias("seq"))))
+    addresses = (pub_affiliation.select("ut", F.lit(0).alias("kind"), F.col("affiliation_seq").alias("seq"),
+                                        "country_id")
+                 .unionByName(pub_reprint.select("ut", F.lit(1).alias("kind"), F.col("reprint_seq").alias("seq"),
+                                                 "country_id"))
+                 .where(F.col("country_id").isNotNull()))
+    found = by_publication(links).join(by_publication(addresses), ["ut", "kind", "seq"])
+    return found.join(pubs.select("ut"), "ut", "left_semi").select("ut", "author_seq", "country_id").distinct()
 
 
 def authors_without_country(positions: DataFrame, countries: DataFrame) -> DataFrame:
@@ -132,13 +139,17 @@ def authors_without_country(positions: DataFrame, countries: DataFrame) -> DataF
 
 
 def author_country_weights(countries: DataFrame, positions: DataFrame) -> DataFrame:
-    """Weight 1/k for each of an author's k countries; (NULL, 1.0) for authors without a country."""
+    """Weight 1/k for each of an author's k countries; (NULL, 1.0) for authors without a country.
+
+    A full outer join on (ut, author_seq) keeps the country rows of authors absent from ``positions`` and adds one
+    row for every author row without a country.
+    """
     per_author = Window.partitionBy("ut", "author_seq")
     weighted = countries.select("ut", "author_seq", "country_id",
                                 (F.lit(1.0) / F.count(F.lit(1)).over(per_author)).alias("weight"))
-    missing = authors_without_country(positions, countries).select(
-        "ut", "author_seq", F.lit(None).cast("int").alias("country_id"), F.lit(1.0).alias("weight"))
-    return weighted.unionByName(missing)
+    authors = positions.select("ut", "author_seq")
+    joined = weighted.join(authors, ["ut", "author_seq"], "full")
+    return joined.select("ut", "author_seq", "country_id", F.coalesce("weight", F.lit(1.0)).alias("weight"))
 
 
 def authorship_fact(pubs: DataFrame, positions: DataFrame, weights: DataFrame, email_classes: DataFrame,
@@ -184,8 +195,8 @@ def build_stages(tables: Tables, years: tuple[int, int] = PUBLICATION_YEARS, doc
                                t["retraction_notice"], years, doc_types, gold_type)
     selected = selected_keys(publication, years, doc_types)
     positions = author_positions(by_publication(t["pub_author"]), author_reprint, selected)
-    countries = author_countries(by_publication(t["author_affiliation"]), by_publication(t["pub_affiliation"]),
-                                 author_reprint, by_publication(t["pub_reprint"]), selected)
+    countries = author_countries(t["author_affiliation"], t["pub_affiliation"], t["author_reprint"],
+                                 t["pub_reprint"], selected)
     weights = author_country_weights(countries, positions)
     fact = authorship_fact(pubs, positions, weights, email_classes, author_rows)
     return Stages(email_classes, pubs, positions, countries, weights, fact)

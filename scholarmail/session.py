@@ -23,6 +23,8 @@ JOB_CONF = {
     "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.adaptive.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # A union reports no partitioning of its own; the staging plans hash their inputs explicitly instead.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }

@@ -1,0 +1,55 @@
+"""The versioned table: atomic replacement, partition replacement, appends and failed commits."""
+
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import types as T
+
+from scholarmail.sources.store import VersionedTable
+
+SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("year", T.IntegerType()),
+                       T.StructField("v", T.DoubleType())])
+
+
+def _rows(table):
+    return sorted(tuple(r) for r in table.read().collect())
+
+
+def test_replace_partitions_and_append(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
+    table = VersionedTable(spark, root, SCHEMA, ("year",))
+    assert not table.exists()
+    table.replace(spark.createDataFrame([("a", 2020, 1.0), ("b", 2021, 2.0), ("c", None, 3.0)], SCHEMA))
+    assert _rows(table) == [("a", 2020, 1.0), ("b", 2021, 2.0), ("c", None, 3.0)]
+    table.replace_partitions(spark.createDataFrame([("b2", 2021, 5.0)], SCHEMA), [(2021,), (2022,)])
+    assert _rows(table) == [("a", 2020, 1.0), ("b2", 2021, 5.0), ("c", None, 3.0)]
+    table.append(spark.createDataFrame([("d", 2020, 4.0), ("e", 2023, 6.0)], SCHEMA))
+    assert _rows(table) == [("a", 2020, 1.0), ("b2", 2021, 5.0), ("c", None, 3.0), ("d", 2020, 4.0),
+                            ("e", 2023, 6.0)]
+    assert [c.version for c in table.history()] == [1, 2, 3]
+    # An older version stays readable.
+    assert sorted(tuple(r) for r in table.read(table.history()[0]).collect()) == [
+        ("a", 2020, 1.0), ("b", 2021, 2.0), ("c", None, 3.0)]
+
+
+def test_failed_check_keeps_previous_version(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
+    table = VersionedTable(spark, root, SCHEMA, ("year",))
+    table.replace(spark.createDataFrame([("a", 2020, 1.0)], SCHEMA))
+
+    def refuse():
+        raise RuntimeError("check failed")
+
+    with pytest.raises(RuntimeError):
+        table.replace(spark.createDataFrame([("z", 2020, 9.0)], SCHEMA), before_commit=refuse)
+    assert _rows(table) == [("a", 2020, 1.0)]
+
+
+def test_rows_outside_replaced_partitions_are_refused(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
+    table = VersionedTable(spark, root, SCHEMA, ("year",))
+    table.replace(spark.createDataFrame([("a", 2020, 1.0)], SCHEMA))
+    with pytest.raises(ValueError):
+        table.replace_partitions(spark.createDataFrame([("x", 2024, 1.0)], SCHEMA), [(2020,)])
+    assert _rows(table) == [("a", 2020, 1.0)]
