@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarmail.operators import domains, quality, reports, sampling, staging
+from scholarmail.operators import approx, domains, quality, reports, sampling, staging
 from scholarmail.operators.staging import build_stages
-from scholarmail.plans import jobs
+from scholarmail.plans import jobs, report_run
 from scholarmail.plans.fact_store import stored_fact
 from scholarmail.session import new_run_id, work_folder
 from scholarmail.sources.tables import Tables
@@ -252,3 +252,29 @@ def input_load_validation(spark: SparkSession, folder: str) -> DataFrame:
 def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Row counts of every staging step and provider-country aggregate, appended to the run log."""
     return jobs.record_stage_counts(spark, folder, work_folder(spark, "stage_row_counts"))
+
+
+# ---- estimates ---------------------------------------------------------------------------------------------------
+
+def approx_distinct_pubs_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_pubs_by_country_year(stored_fact(spark, folder))
+
+
+def approx_distinct_addresses_by_domain(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_addresses_by_domain(Tables(spark, folder)["email_address"])
+
+
+def approx_top_domains(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_top_domains(stored_fact(spark, folder))
+
+
+def authors_per_pub_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return approx.authors_per_pub_quantiles(_stages(spark, folder).publications, t["pub_author"])
+
+
+# ---- full run ----------------------------------------------------------------------------------------------------
+
+def email_report_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write all twenty reports and two checks of ``folder`` under ``out``; returns what was written."""
+    return report_run.run_reports(Tables(spark, folder), out or work_folder(spark, "report_run", new_run_id()))
