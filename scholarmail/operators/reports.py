@@ -40,16 +40,24 @@ def labels(code_label: DataFrame, kind: str, key: str, name: str) -> DataFrame:
 
 # ---- yearly report -------------------------------------------------------------------------------------------
 
-def yearly_report(fact: DataFrame) -> DataFrame:
-    """Per publication year: authorships per publication, e-mail rates by position and domain class shares."""
-    agg = fact.groupBy("pub_year").agg(
-        F.count_distinct("ut").alias("n_pubs"),
+def yearly_sums(fact: DataFrame, n_pubs: Column | None = None) -> DataFrame:
+    """Per publication year: the publication count and weighted sums behind the yearly report.
+
+    ``n_pubs`` defaults to the exact distinct count of ``ut``; a stream that sees each publication once passes a
+    sum of a one-row-per-publication marker instead, which streaming aggregation supports.
+    """
+    return fact.groupBy("pub_year").agg(
+        (F.count_distinct("ut") if n_pubs is None else n_pubs).alias("n_pubs"),
         wsum().alias("n_auth"), wsum(is_reprint()).alias("n_rep"), wsum(has_email()).alias("n_auth_e"),
         wsum(is_first()).alias("n_first"), wsum(is_first() & has_email()).alias("n_first_e"),
         wsum(is_last()).alias("n_last"), wsum(is_last() & has_email()).alias("n_last_e"),
         *domain_share_sums(),
     )
-    return agg.select(
+
+
+def yearly_ratios(sums: DataFrame) -> DataFrame:
+    """The yearly report columns from ``yearly_sums``."""
+    return sums.select(
         "pub_year",
         ratio("n_auth", "n_pubs").alias("avg_n_authorships"),
         ratio("n_rep", "n_pubs").alias("avg_n_reprint_authorships"),
@@ -59,7 +67,12 @@ def yearly_report(fact: DataFrame) -> DataFrame:
         ratio("n_last_e", "n_last").alias("perc_last_authorships_with_email"),
         ratio("t_all", "n_rep").alias("perc_reprint_authorships_with_email"),
         *domain_shares(),
-    ).orderBy("pub_year")
+    )
+
+
+def yearly_report(fact: DataFrame) -> DataFrame:
+    """Per publication year: authorships per publication, e-mail rates by position and domain class shares."""
+    return yearly_ratios(yearly_sums(fact)).orderBy("pub_year")
 
 
 # ---- shares per group ----------------------------------------------------------------------------------------

@@ -96,12 +96,13 @@ def select_publications(publication: DataFrame, pub_oa_type: DataFrame, cluster_
     return pubs.select(*PUBLICATION_COLUMNS)
 
 
-def author_positions(pub_author: DataFrame, author_reprint: DataFrame, pubs: DataFrame) -> DataFrame:
+def author_positions(pub_author: DataFrame, author_reprint: DataFrame, pubs: DataFrame | None) -> DataFrame:
     """First, last and reprint (corresponding) author flags for the authors of selected publications.
 
-    The last author is found with a window maximum over the publication's rows, not a self-join.
+    The last author is found with a window maximum over the publication's rows, not a self-join. ``pubs=None``
+    keeps the authors of every publication.
     """
-    authors = pub_author.join(pubs.select("ut"), "ut", "left_semi")
+    authors = pub_author if pubs is None else pub_author.join(pubs.select("ut"), "ut", "left_semi")
     by_pub = Window.partitionBy("ut")
     authors = authors.select(
         "ut", "author_seq", "email_id",
@@ -113,8 +114,9 @@ def author_positions(pub_author: DataFrame, author_reprint: DataFrame, pubs: Dat
 
 
 def author_countries(author_affiliation: DataFrame, pub_affiliation: DataFrame, author_reprint: DataFrame,
-                     pub_reprint: DataFrame, pubs: DataFrame) -> DataFrame:
-    """Distinct (ut, author_seq, country_id) from affiliation and reprint addresses of selected publications.
+                     pub_reprint: DataFrame, pubs: DataFrame | None) -> DataFrame:
+    """Distinct (ut, author_seq, country_id) from affiliation and reprint addresses of selected publications
+    (of every publication for ``pubs=None``).
 
     Both kinds of link and both kinds of address are stacked first (``kind`` 0 = affiliation, 1 = reprint), so a
     single join on (ut, kind, seq) over data hashed once by ``ut`` finds every author country.
@@ -129,7 +131,9 @@ def author_countries(author_affiliation: DataFrame, pub_affiliation: DataFrame,
                                                  "country_id"))
                  .where(F.col("country_id").isNotNull()))
     found = by_publication(links).join(by_publication(addresses), ["ut", "kind", "seq"])
-    return found.join(pubs.select("ut"), "ut", "left_semi").select("ut", "author_seq", "country_id").distinct()
+    if pubs is not None:
+        found = found.join(pubs.select("ut"), "ut", "left_semi")
+    return found.select("ut", "author_seq", "country_id").distinct()
 
 
 def authors_without_country(positions: DataFrame, countries: DataFrame) -> DataFrame:
@@ -152,13 +156,17 @@ def author_country_weights(countries: DataFrame, positions: DataFrame) -> DataFr
     return joined.select("ut", "author_seq", "country_id", F.coalesce("weight", F.lit(1.0)).alias("weight"))
 
 
-def authorship_fact(pubs: DataFrame, positions: DataFrame, weights: DataFrame, email_classes: DataFrame,
-                    author_rows: Observation | None = None) -> DataFrame:
-    """The fact: one row per weighted author country of an author of a selected publication.
+AUTHOR_COLUMNS = ("author_seq", "is_first_author", "is_last_author", "is_reprint_author", "country_id", "weight",
+                  "email_id", "domain_name", "is_institutional_domain", "is_student_email")
+
+
+def author_part(positions: DataFrame, weights: DataFrame, email_classes: DataFrame,
+                author_rows: Observation | None = None) -> DataFrame:
+    """The author side of the fact: (ut, author_seq, country) rows with position flags, weight and e-mail class.
 
     The e-mail columns come from the classified address; an author whose email_id is unknown to ``email_address``
     counts as an author without e-mail. ``author_rows``, if given, records the number of author rows while the
-    fact is computed (metric ``n_author_rows``), so the conservation check needs no second pass.
+    rows are computed (metric ``n_author_rows``), so the conservation check needs no second pass.
     """
     classes = email_classes.select(
         F.col("email_id").alias("class_email_id"), F.col("email_id").alias("matched_email_id"),
@@ -168,8 +176,28 @@ def authorship_fact(pubs: DataFrame, positions: DataFrame, weights: DataFrame, e
     authors = authors.drop("email_id").withColumnRenamed("matched_email_id", "email_id")
     if author_rows is not None:
         authors = authors.observe(author_rows, F.count(F.lit(1)).alias("n_author_rows"))
-    fact = pubs.join(authors, "ut").join(weights, ["ut", "author_seq"])
-    return fact.select(*FACT_COLUMNS)
+    return authors.join(weights, ["ut", "author_seq"]).select("ut", *AUTHOR_COLUMNS)
+
+
+def authorship_fact(pubs: DataFrame, positions: DataFrame, weights: DataFrame, email_classes: DataFrame,
+                    author_rows: Observation | None = None) -> DataFrame:
+    """The fact: one row per weighted author country of an author of a selected publication."""
+    return pubs.join(author_part(positions, weights, email_classes, author_rows), "ut").select(*FACT_COLUMNS)
+
+
+def all_author_rows(tables: Tables, digits: int = STUDENT_DIGITS) -> DataFrame:
+    """The author side of the fact for every publication that has child rows, selected or not.
+
+    A publication's fact rows depend only on its own row and its child rows, so joining any set of selected
+    publications to these rows gives exactly their fact rows; streaming jobs join arriving publications to them.
+    """
+    t = tables
+    author_reprint = by_publication(t["author_reprint"])
+    positions = author_positions(by_publication(t["pub_author"]), author_reprint, None)
+    countries = author_countries(t["author_affiliation"], t["pub_affiliation"], t["author_reprint"],
+                                 t["pub_reprint"], None)
+    weights = author_country_weights(countries, positions)
+    return author_part(positions, weights, classify_emails(t["email_address"], t["domain_validation"], digits))
 
 
 @dataclass(frozen=True)
