@@ -155,6 +155,11 @@ class VersionedTable:
             parts[key] = [write_id]
         return self._commit(parts, meta or {})
 
+    def record(self, meta: dict) -> Commit:
+        """A new version with the same rows and updated metadata (for example a new cut or release)."""
+        last = self.latest()
+        return self._commit(dict(last.parts) if last else {}, {**(last.meta if last else {}), **meta})
+
     def append(self, df: DataFrame, meta: dict | None = None) -> Commit:
         """Add the rows of ``df`` to the newest version."""
         last = self.latest()
