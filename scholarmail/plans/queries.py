@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarmail.operators import approx, domains, quality, reports, sampling, staging
+from scholarmail.operators import approx, classifier, domains, quality, reports, sampling, staging
 from scholarmail.operators.staging import build_stages
 from scholarmail.plans import jobs, report_run
 from scholarmail.plans.fact_store import stored_fact
@@ -278,3 +278,9 @@ def authors_per_pub_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 def email_report_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write all twenty reports and two checks of ``folder`` under ``out``; returns what was written."""
     return report_run.run_reports(Tables(spark, folder), out or work_folder(spark, "report_run", new_run_id()))
+
+
+def domain_institution_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Institutional class predicted for registered domains the classification does not cover."""
+    t = Tables(spark, folder)
+    return classifier.domain_institution_classifier(t["email_address"], t["domain_validation"])
