@@ -18,13 +18,13 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF, NGram, RegexTokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarmail.functions.text import digit_run_pattern, norm_key
+from scholarmail.session import new_run_id, work_folder
 
 NAME_FEATURES = 1 << 12
 TRIGRAM_FEATURES = 1 << 14
@@ -85,8 +85,25 @@ class ClassifierResult:
     majority_accuracy: float
 
 
+def area_under_roc(scored: DataFrame, score: str, label: str = "label", bins: int = 1_000_000) -> float:
+    """Area under the ROC curve of ``score`` (higher means class 1) against the 0/1 ``label``.
+
+    Scores are cut into ``bins`` equal steps of [0, 1] first, so the running sum over sorted scores reads at most
+    that many rows whatever the number of scored domains; equal bins count half, as ties do.
+    """
+    per_bin = (scored.groupBy(F.floor(F.col(score) * bins).alias("bin"))
+               .agg(F.sum(F.col(label)).alias("pos"), F.sum(1 - F.col(label)).alias("neg")))
+    below = F.coalesce(F.sum("neg").over(Window.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)),
+                       F.lit(0.0))
+    row = (per_bin.select((F.col("pos") * (below + F.col("neg") / 2)).alias("won"), "pos", "neg")
+           .agg(F.sum("won").alias("won"), F.sum("pos").alias("p"), F.sum("neg").alias("n")).first())
+    if not row.p or not row.n:
+        return float("nan")
+    return float(row.won) / (float(row.p) * float(row.n))
+
+
 def _scores(predictions: DataFrame) -> tuple[float, float, float]:
-    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(predictions)
+    auc = area_under_roc(predictions.withColumn("score", vector_to_array("probability")[1]), "score")
     row = predictions.agg(
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("acc"),
         F.avg(F.when(F.col("label") == 1, (F.col("prediction") == 1).cast("double"))).alias("tpr"),
@@ -94,10 +111,21 @@ def _scores(predictions: DataFrame) -> tuple[float, float, float]:
     return auc, ((row.tpr or 0.0) + (row.tnr or 0.0)) / 2, row.acc
 
 
+def _stored(model: PipelineModel, spark) -> PipelineModel:
+    """Writes the fitted model to the shared work folder and reads it back.
+
+    The stored copy survives the loss of the driver's memory, and unlike the fitted object it carries no training
+    summary, which holds the session and could not be shipped to executors once the session has observed metrics.
+    """
+    path = work_folder(spark, "domain-classifier", new_run_id())
+    model.write().save(path)
+    return PipelineModel.load(path)
+
+
 def train_domain_classifier(email_address: DataFrame, domain_validation: DataFrame) -> ClassifierResult:
     """Fit on the training part of the decided domains and score on the held-out part."""
     data = labelled_domains(domain_validation, address_profiles(email_address))
-    model = _pipeline().fit(data.where(~F.col("is_holdout")))
+    model = _stored(_pipeline().fit(data.where(~F.col("is_holdout"))), email_address.sparkSession)
     held_out = model.transform(data.where(F.col("is_holdout")))
     auc, balanced, acc = _scores(held_out)
     majority = held_out.agg(F.avg("label").alias("p")).first().p or 0.0

@@ -6,11 +6,10 @@ name to tell them apart, so a fixed bar such as AUC 0.9 is out of reach of any n
 computed on the same split is the fair bar.
 """
 
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from scholarmail.operators.classifier import (address_profiles, domain_institution_classifier, labelled_domains,
-                                              train_domain_classifier)
+from scholarmail.operators.classifier import (address_profiles, area_under_roc, domain_institution_classifier,
+                                              labelled_domains, train_domain_classifier)
 from scholarmail.sources.tables import Tables
 
 
@@ -21,7 +20,7 @@ def _label_rule_auc(data):
     overall = train.agg(F.avg("label")).first()[0]
     held = (data.where(F.col("is_holdout")).withColumn("category", category)
             .join(rates, "category", "left").fillna(overall, subset=["score"]))
-    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="score").evaluate(held)
+    return area_under_roc(held, "score")
 
 
 def test_held_out_quality(spark, sf01):
@@ -40,6 +39,16 @@ def test_held_out_quality(spark, sf01):
     assert len({r.domain_name for r in rows}) == len(rows)
 
 
+def test_area_under_roc_small_cases(spark):
+    rows = [(0.9, 1.0), (0.8, 1.0), (0.3, 0.0), (0.1, 0.0)]
+    assert area_under_roc(spark.createDataFrame(rows, "score double, label double"), "score") == 1.0
+    flipped = [(s, 1.0 - lab) for s, lab in rows]
+    assert area_under_roc(spark.createDataFrame(flipped, "score double, label double"), "score") == 0.0
+    ties = [(0.5, 1.0), (0.5, 0.0), (0.7, 1.0), (0.2, 0.0)]
+    # Brute force over all positive/negative pairs: (1 + 0.5 + 1 + 1) / 4.
+    assert area_under_roc(spark.createDataFrame(ties, "score double, label double"), "score") == 0.875
+
+
 def test_odd_rows(spark, odd):
     t = Tables(spark, odd)
     out = domain_institution_classifier(t["email_address"], t["domain_validation"])
