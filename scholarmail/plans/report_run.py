@@ -5,15 +5,20 @@ Layout under the output folder:
 * ``_fact/`` - the versioned fact table, built once and reused by every report (and by a restarted run);
 * ``_export/`` - the (ut, email_id, domain_name) table the coverage check reads;
 * ``<report>/`` - one Parquet folder per report;
-* ``_manifest/`` - JSON records (report, n_rows), appended after each report is completely written.
+* ``_manifest/report=<report>/`` - one JSON record (n_rows) per report, written after the report is complete.
 
 A restarted run skips the reports already in the manifest; a report whose write was interrupted is written again
 (``overwrite``), so the manifest never lists a partial report.
+
+Once the fact is stored, each report is a small job over it, so a few reports are submitted at a time from driver
+threads: Spark's scheduler then fills the executors with the tasks of several reports instead of leaving most of
+them idle while one report's final stages run. Every report writes only its own folders.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +32,8 @@ from scholarmail.session import path_exists
 from scholarmail.sources.tables import Tables
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("n_rows", T.LongType())])
+# Reports written at the same time.
+CONCURRENT_REPORTS = 4
 
 
 class RunInputs:
@@ -75,6 +82,13 @@ def _manifest(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.schema(MANIFEST_SCHEMA).json(path)
 
 
+def _write_report(inputs: RunInputs, out: str, name: str) -> None:
+    spark = inputs.tables.spark
+    REPORTS[name](inputs).write.mode("overwrite").parquet(f"{out}/{name}")
+    n_rows = spark.read.parquet(f"{out}/{name}").count()
+    spark.createDataFrame([(n_rows,)], "n_rows bigint").write.mode("overwrite").json(f"{out}/_manifest/report={name}")
+
+
 def run_reports(tables: Tables, out: str, names: list[str] | None = None) -> DataFrame:
     """Write the reports of ``tables`` under ``out`` and return the manifest (one row per report)."""
     spark = tables.spark
@@ -87,13 +101,11 @@ def run_reports(tables: Tables, out: str, names: list[str] | None = None) -> Dat
     export = exports.read() if exports.exists() else write_export(fact, exports.root)
     inputs = RunInputs(tables, fact, export, build_stages(tables))
     done = {r.report for r in _manifest(spark, out).select("report").collect()}
-    for name in names or list(REPORTS):
-        if name in done:
-            continue
-        REPORTS[name](inputs).write.mode("overwrite").parquet(f"{out}/{name}")
-        n_rows = spark.read.parquet(f"{out}/{name}").count()
-        spark.createDataFrame([(name, n_rows)], MANIFEST_SCHEMA).coalesce(1).write.mode("append").json(
-            f"{out}/_manifest")
+    todo = [name for name in names or list(REPORTS) if name not in done]
+    with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:
+        # result() re-raises the first failure once the running reports have finished.
+        for job in [pool.submit(_write_report, inputs, out, name) for name in todo]:
+            job.result()
     manifest = _manifest(spark, out)
     # Should a report have been recorded twice by runs racing each other, one record is kept.
     return manifest.groupBy("report").agg(F.max("n_rows").alias("n_rows"))
