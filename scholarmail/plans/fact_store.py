@@ -1,33 +1,66 @@
 """Building and storing the authorship fact once for all reports.
 
-The fact is written partitioned by ``pub_year`` (most reports read 2020-2024 only, so they prune the rest) into a
-``VersionedTable``: a new fact replaces the old one only after it is completely written and its conservation check
-passed. The check costs no extra pass: the author row count and the fact's weight are observed while writing.
+The fact is written into a ``VersionedTable`` partitioned by ``pub_year`` (most reports read 2020-2024 only, so they
+prune the rest) and by ``ut_bucket``, a hash of the publication key used only for the file layout. Jobs that change
+a few publications (retraction notices, reloads, reclassified addresses) rewrite only the buckets holding them
+instead of whole years. A new fact replaces the old one only after it is completely written and its conservation
+check passed. The check costs no extra pass: the author row count and the fact's weight are observed while writing.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scholarmail.functions.measures import WEIGHT_TOLERANCE
-from scholarmail.operators.staging import build_stages
+from scholarmail.operators.staging import PUBLICATION_YEARS, build_stages
 from scholarmail.schemas import FACT_SCHEMA
 from scholarmail.session import work_folder
 from scholarmail.sources.store import Commit, VersionedTable
 from scholarmail.sources.tables import Tables
 
-FACT_PARTITIONS = ("pub_year",)
+FACT_PARTITIONS = ("pub_year", "ut_bucket")
+# Author rows per year and bucket when a fact is built; a change to a few publications rewrites about that many
+# rows per year it touches. The number of buckets is recorded in each commit of the table.
+ROWS_PER_BUCKET = 4_000_000
+MAX_BUCKETS = 4096
+BUCKETS_KEY = "ut_buckets"
 
 
 class FactCheckFailed(RuntimeError):
     """The total weight of a new fact differs from its number of author rows."""
 
 
-def fact_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, FACT_SCHEMA, FACT_PARTITIONS)
+def ut_bucket(buckets: int, ut: str = "ut") -> Column:
+    return F.pmod(F.xxhash64(F.col(ut)), F.lit(buckets)).cast("int")
+
+
+def bucket_count(n_author_rows: int, years: int) -> int:
+    """Buckets per year for a fact of about ``n_author_rows`` rows spread over ``years`` years."""
+    per_year = n_author_rows / max(1, years)
+    return int(min(MAX_BUCKETS, max(1, math.ceil(per_year / ROWS_PER_BUCKET))))
+
+
+def fact_table(spark: SparkSession, root: str, buckets: int | None = None) -> VersionedTable:
+    """The fact table at ``root``; ``buckets`` is given when a new fact is built, else read from the newest
+    commit (1 if there is none)."""
+    if buckets is None:
+        last = VersionedTable(spark, root, FACT_SCHEMA).latest()
+        buckets = int(last.meta.get(BUCKETS_KEY, 1)) if last else 1
+    return VersionedTable(spark, root, FACT_SCHEMA, FACT_PARTITIONS, derived={"ut_bucket": ut_bucket(buckets)},
+                          properties={BUCKETS_KEY: buckets})
+
+
+def fact_partitions(table: VersionedTable, rows: DataFrame) -> list[tuple]:
+    """The partitions of the fact ``table`` that hold the publications of ``rows`` (columns ut, pub_year).
+
+    At most one per year and bucket, so the list stays small whatever the number of rows.
+    """
+    bucket = table.derived["ut_bucket"]
+    return [(r.pub_year, r.b) for r in rows.select("pub_year", bucket.alias("b")).distinct().collect()]
 
 
 def weight_check(total_weight: float | None, n_author_rows: int) -> bool:
@@ -51,11 +84,19 @@ def write_fact(table: VersionedTable, fact: DataFrame, authors: Observation, met
     return table.replace(observed, meta, before_commit=check)
 
 
-def build_and_store_fact(tables: Tables, root: str, meta: dict | None = None, **stage_options) -> Commit:
-    """Build the fact from ``tables`` and commit it as the newest version of the table at ``root``."""
+def build_and_store_fact(tables: Tables, root: str, meta: dict | None = None, buckets: int | None = None,
+                         **stage_options) -> Commit:
+    """Build the fact from ``tables`` and commit it as the newest version of the table at ``root``.
+
+    ``buckets`` (per year) defaults to one per ``ROWS_PER_BUCKET`` author rows of a year.
+    """
     authors = Observation("fact_authors")
     stages = build_stages(tables, author_rows=authors, **stage_options)
-    return write_fact(fact_table(tables.spark, root), stages.fact, authors, meta)
+    if buckets is None:
+        # A count of Parquet rows reads only file footers.
+        years = stage_options.get("years", PUBLICATION_YEARS)
+        buckets = bucket_count(tables["pub_author"].count(), years[1] - years[0] + 1)
+    return write_fact(fact_table(tables.spark, root, buckets), stages.fact, authors, meta)
 
 
 _SESSION_FACTS: dict[tuple[str, str], str] = {}

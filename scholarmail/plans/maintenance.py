@@ -1,6 +1,7 @@
 """Keeping a stored fact current without rebuilding it.
 
-Both jobs rewrite only the ``pub_year`` partitions that hold changed rows, through ``VersionedTable``: the new
+Both jobs rewrite only the stored partitions (year and ``ut`` bucket) that hold changed rows, through
+``VersionedTable``: the new
 partitions become visible in one commit, so a stop mid-way leaves the previous version intact and running the job
 again with the same arguments gives the same table.
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from scholarmail.operators.joins import null_safe_left_join
 from scholarmail.operators.staging import build_stages, classify_emails, selected_keys
-from scholarmail.plans.fact_store import fact_table
+from scholarmail.plans.fact_store import fact_partitions, fact_table
 from scholarmail.schemas import FACT_COLUMNS
 from scholarmail.sources.store import Commit, VersionedTable
 from scholarmail.sources.tables import Tables
@@ -28,17 +29,6 @@ CUT_KEY = "cut"
 RELEASE_KEY = "classification_release"
 
 
-def _years(df: DataFrame) -> list[int | None]:
-    """Distinct pub_year values of ``df`` (at most one per year, so a small list)."""
-    return [r.pub_year for r in df.select("pub_year").distinct().collect()]
-
-
-def _partition_filter(years: list[int | None]):
-    known = [y for y in years if y is not None]
-    cond = F.col("pub_year").isin(known) if known else F.lit(False)
-    return cond | F.col("pub_year").isNull() if None in years else cond
-
-
 def last_cut(fact_root: str, spark) -> datetime | None:
     latest = fact_table(spark, fact_root).latest()
     value = latest.meta.get(CUT_KEY) if latest else None
@@ -57,13 +47,14 @@ def upsert_fact(tables: Tables, fact_root: str, cut: datetime) -> Commit:
     gone = (stored.join(selected_keys(publication), "ut", "left_anti")
             .unionByName(stored.join(loaded_after.select("ut"), "ut", "left_semi")).distinct())
     arriving = selected_keys(loaded_after).join(loaded_after.select("ut", "pub_year"), "ut")
-    years = sorted(set(_years(gone)) | set(_years(arriving)), key=lambda y: (y is None, y))
+    parts = sorted(set(fact_partitions(facts, gone)) | set(fact_partitions(facts, arriving)),
+                   key=lambda p: (p[0] is None, p))
     new_cut = publication.agg(F.max("load_time").alias("m")).first().m
     meta = {CUT_KEY: (new_cut or cut).isoformat()}
-    if not years:
+    if not parts:
         return facts.record(meta)
-    kept = facts.read().where(_partition_filter(years)).join(gone.select("ut"), "ut", "left_anti")
-    return facts.replace_partitions(kept.unionByName(new_rows.select(*FACT_COLUMNS)), [(y,) for y in years], meta)
+    kept = facts.read(partitions=parts).join(gone.select("ut"), "ut", "left_anti")
+    return facts.replace_partitions(kept.unionByName(new_rows.select(*FACT_COLUMNS)), parts, meta)
 
 
 def classification_table(tables: Tables, root: str) -> VersionedTable:
@@ -74,7 +65,7 @@ def classification_table(tables: Tables, root: str) -> VersionedTable:
 def reclassify_fact(tables: Tables, fact_root: str, classes_root: str, release: str) -> Commit:
     """Apply the classification in ``tables`` to the stored fact and the stored address classes.
 
-    Only addresses whose class or student flag changed are looked up in the fact, and only the years of their
+    Only addresses whose class or student flag changed are looked up in the fact, and only the partitions of their
     fact rows are rewritten. Run twice, the second run finds no changed address.
     """
     spark = tables.spark
@@ -90,16 +81,16 @@ def reclassify_fact(tables: Tables, fact_root: str, classes_root: str, release:
                        F.col("n.is_student_email").alias("new_student"), F.lit(1).alias("changed")))
     fact = facts.read()
     touched = fact.join(changed, fact.email_id == changed.changed_email_id, "left_semi")
-    years = _years(touched)
+    parts = fact_partitions(facts, touched)
     meta = {RELEASE_KEY: release}
-    if years:
-        rows = null_safe_left_join(fact.where(_partition_filter(years)), changed, "email_id",
+    if parts:
+        rows = null_safe_left_join(facts.read(partitions=parts), changed, "email_id",
                                    salt=["ut", "author_seq"], right_key="changed_email_id")
         hit = F.col("changed") == 1
         patched = {"is_institutional_domain": F.when(hit, F.col("new_inst")).otherwise(F.col("is_institutional_domain")),
                    "is_student_email": F.when(hit, F.col("new_student")).otherwise(F.col("is_student_email"))}
         updated = rows.select(*[patched[c].alias(c) if c in patched else F.col(c) for c in FACT_COLUMNS])
-        commit = facts.replace_partitions(updated, [(y,) for y in years], meta)
+        commit = facts.replace_partitions(updated, parts, meta)
     else:
         commit = facts.record(meta)
     stored_classes.replace(new, meta)

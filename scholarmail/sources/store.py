@@ -48,14 +48,30 @@ def _part_key(values: tuple) -> str:
     return json.dumps(list(values))
 
 
+def _any(conds: list[Column]) -> Column:
+    """OR of ``conds`` as a balanced tree: a table may list thousands of partitions, and a chain that deep would
+    overflow the stack of the expression analyser."""
+    if not conds:
+        return F.lit(False)
+    while len(conds) > 1:
+        conds = [conds[i] | conds[i + 1] if i + 1 < len(conds) else conds[i] for i in range(0, len(conds), 2)]
+    return conds[0]
+
+
 class VersionedTable:
     """One table with full replacement, partition replacement and appends, each committed atomically."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: tuple[str, ...] = ()):
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType, partition_by: tuple[str, ...] = (),
+                 derived: dict[str, Column] | None = None, properties: dict | None = None):
+        """``derived`` names partition columns computed from the rows when written (for example a hash bucket of
+        a key); they lay out the files but are not columns of the table. ``properties`` are recorded in every
+        commit, so a reader can rebuild the same layout from the newest record."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.derived = dict(derived or {})
+        self.properties = dict(properties or {})
         self.data_path = f"{self.root}/data"
         self.log_path = f"{self.root}/_log"
 
@@ -77,14 +93,15 @@ class VersionedTable:
         last = self.latest()
         version = (last.version + 1) if last else 1
         record = [(version, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()), json.dumps(parts, sort_keys=True),
-                   json.dumps(meta, sort_keys=True, default=str))]
+                   json.dumps({**self.properties, **meta}, sort_keys=True, default=str))]
         self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
         return Commit(version, parts, meta)
 
     # ---- reading ----------------------------------------------------------------------------------------------
     def _stored_schema(self) -> T.StructType:
         data_fields = [f for f in self.schema.fields if f.name not in self.partition_by]
-        part_fields = [self.schema[name] for name in self.partition_by]
+        part_fields = [T.StructField(name, T.IntegerType()) if name in self.derived else self.schema[name]
+                       for name in self.partition_by]
         return T.StructType(data_fields + part_fields + [T.StructField(WRITE_COL, T.StringType())])
 
     def _visible(self, parts: dict[str, list[str]]) -> Column:
@@ -95,18 +112,23 @@ class VersionedTable:
                                [F.col(c) == F.lit(v) if v is not None else F.col(c).isNull()
                                 for c, v in zip(self.partition_by, values)], F.lit(True))
             conds.append(part_cond & F.col(WRITE_COL).isin(writes))
-        return reduce(lambda a, b: a | b, conds) if conds else F.lit(False)
+        return _any(conds)
 
-    def read(self, commit: Commit | None = None) -> DataFrame:
-        """The rows of ``commit`` (default: the newest), columns in schema order."""
+    def read(self, commit: Commit | None = None, partitions: list[tuple] | None = None) -> DataFrame:
+        """The rows of ``commit`` (default: the newest), columns in schema order; only the files of the listed
+        ``partitions`` if given."""
         commit = commit or self.latest()
         if commit is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
         cols = [f.name for f in self.schema.fields]
-        if not commit.parts:
+        parts = commit.parts
+        if partitions is not None:
+            wanted = {_part_key(tuple(v)) for v in partitions}
+            parts = {k: v for k, v in parts.items() if k in wanted}
+        if not parts:
             return self.spark.createDataFrame([], self.schema)
         raw = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
-        return raw.where(self._visible(commit.parts)).select(*cols)
+        return raw.where(self._visible(parts)).select(*cols)
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -116,6 +138,8 @@ class VersionedTable:
         """Write ``df`` under a fresh write id; return the id and the partition values it holds."""
         write_id = "w" + uuid.uuid4().hex[:16]
         out = df.select(*[f.name for f in self.schema.fields])
+        for name, expr in self.derived.items():
+            out = out.withColumn(name, expr.cast("int"))
         if not self.partition_by:
             out.withColumn(WRITE_COL, F.lit(write_id)).write.mode("append").partitionBy(WRITE_COL) \
                 .parquet(self.data_path)

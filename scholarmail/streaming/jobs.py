@@ -11,7 +11,7 @@ same rows, so a restart never loses or doubles rows.
 * ``email_class_counts_stream`` - arriving addresses classified against the static domain table; running counts in
   a global streaming aggregation.
 * ``retraction_flag_stream`` - arriving notices set ``is_retracted`` on the stored fact, rewriting only the
-  ``pub_year`` partitions of matched publications, then republish the retracted-versus-not report.
+  partitions (year and ``ut`` bucket) of matched publications, then republish the retracted-versus-not report.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from scholarmail.functions.text import norm_key
 from scholarmail.operators import quality, reports
 from scholarmail.operators.staging import all_author_rows, classify_emails, select_publications
-from scholarmail.plans.fact_store import fact_table
+from scholarmail.plans.fact_store import fact_partitions, fact_table
 from scholarmail.schemas import FACT_COLUMNS, FACT_SCHEMA, INPUT_SCHEMAS
 from scholarmail.sources.store import VersionedTable
 from scholarmail.sources.tables import Tables
@@ -152,14 +152,13 @@ def retraction_flag_stream(notice_stream: DataFrame, fact_root: str, report_root
         fact = facts.read()
         hits = (fact.where(F.col("is_retracted") == 0).select("ut", "doi", "pub_year")
                 .join(dois, "doi", "left_semi").select("ut", "pub_year").distinct())
-        years = [(r.pub_year,) for r in hits.select("pub_year").distinct().collect()]
-        if years:
+        parts = fact_partitions(facts, hits)
+        if parts:
             flagged = hits.select("ut", F.lit(1).alias("hit"))
-            year_values = [y for (y,) in years]
-            updated = (fact.where(F.col("pub_year").isin(year_values)).join(flagged, "ut", "left")
+            updated = (facts.read(partitions=parts).join(flagged, "ut", "left")
                        .withColumn("is_retracted", F.when(F.col("hit") == 1, F.lit(1)).otherwise(F.col("is_retracted")))
                        .select(*FACT_COLUMNS))
-            facts.replace_partitions(updated, years, {EPOCH_KEY: epoch})
+            facts.replace_partitions(updated, parts, {EPOCH_KEY: epoch})
         report.replace(reports.retracted_shares(facts.read()), {EPOCH_KEY: epoch})
 
     return _start(notice_stream, sink, checkpoint, "append", available_now)

@@ -53,3 +53,24 @@ def test_rows_outside_replaced_partitions_are_refused(spark):
     with pytest.raises(ValueError):
         table.replace_partitions(spark.createDataFrame([("x", 2024, 1.0)], SCHEMA), [(2020,)])
     assert _rows(table) == [("a", 2020, 1.0)]
+
+
+def test_derived_bucket_partitions_are_replaced_alone(spark):
+    from pyspark.sql import functions as F
+
+    root = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
+    bucket = F.pmod(F.xxhash64("k"), F.lit(4)).cast("int")
+    table = VersionedTable(spark, root, SCHEMA, ("year", "b"), derived={"b": bucket})
+    rows = [(f"k{i}", 2020 + i % 2, float(i)) for i in range(40)]
+    table.replace(spark.createDataFrame(rows, SCHEMA))
+    assert _rows(table) == sorted(rows)
+    assert table.read().columns == ["k", "year", "v"]
+    # Only the year-and-bucket partition of k3 is read and rewritten; every other row keeps its files.
+    part = [tuple(r) for r in spark.createDataFrame([("k3", 2021, 0.0)], SCHEMA)
+            .select("year", bucket.alias("b")).collect()]
+    inside = table.read(partitions=part)
+    kept = sorted(tuple(r) for r in inside.collect())
+    assert ("k3", 2021, 3.0) in kept and all(y == 2021 for _, y, _ in kept) and len(kept) < 20
+    table.replace_partitions(inside.withColumn("v", F.when(F.col("k") == "k3", -1.0).otherwise(F.col("v"))), part)
+    expected = sorted((k, y, -1.0 if k == "k3" else v) for k, y, v in rows)
+    assert _rows(table) == expected
