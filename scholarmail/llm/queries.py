@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scholarmail.llm.language_id import identify_language, language_profiles
+from scholarmail.llm.mixing import WORDS, mix_sources
+from scholarmail.llm.near_dedup import near_duplicate_classes
 from scholarmail.llm.perplexity_rules import apply_quality_rules
 from scholarmail.llm.quality_classifier import score_quality, train_quality
 from scholarmail.llm.samples import fold
+from scholarmail.llm.segmentation import load_vocabulary, sample_segmentations
+from scholarmail.llm.sharding import interleave_shards
 from scholarmail.llm.substring_dedup import cut_repeated_passages
+from scholarmail.llm.toxicity import score_toxicity, train_toxicity
+from scholarmail.llm.vector_search import top_by_inner_product
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -42,3 +48,49 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     cut = cut_repeated_passages(_table(spark, folder, "documents").select("doc_id", "text"), width=20)
     return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256)
                       .alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate class of every document, named by its smallest doc_id."""
+    return near_duplicate_classes(_table(spark, folder, "documents"), threshold=0.8)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document, in 40 shards with equal mixtures of sources."""
+    data = F.col("text").cast("binary")
+    docs = _table(spark, folder, "documents").select(
+        "doc_id", "source", (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
+        F.crc32(data).alias("text_crc32"))
+    return interleave_shards(docs, shards=40).select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
+                                                     "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources takes from every document."""
+    size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
+    docs = _table(spark, folder, "documents").select("doc_id", "source", size.alias("size"))
+    return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten highest inner products of every hundredth vector with all other vectors."""
+    value = F.col("embedding")
+    finite = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
+    vectors = (_table(spark, folder, "embeddings").where(value.isNotNull() & finite)
+               .select("vec_id", F.transform(value, lambda x: F.floor(x.cast("double") * 1024).cast("int")).alias("values")))
+    return top_by_inner_product(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of every document, from a model trained outside the held-out fold."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = train_toxicity(docs, _table(spark, folder, "labels"), folds=5, held_out=0)
+    return (score_toxicity(docs, model)
+            .select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score", "predicted"))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct sampled segmentations of every document, one row for each."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    samples = sample_segmentations(docs, load_vocabulary(), k=2).select("doc_id", F.explode("samples").alias("s"))
+    return samples.select("doc_id", "s.sample", F.size("s.pieces").alias("n_pieces"), "s.log_prob", "s.inclusion", "s.pieces")

@@ -206,3 +206,15 @@ def _without_spans(joined: DataFrame, width: int) -> DataFrame:
                 names=names + added.fieldNames())
 
     return joined.mapInArrow(run, T.StructType([joined.schema[name] for name in names] + added.fields))
+
+
+def drop_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
+    """``docs`` with repeated passages cut out of ``text`` (and ``n_chars`` adjusted, if there is one).
+
+    Texts without repeats stay exactly as they are; documents of which nothing is left go."""
+    cut = cut_repeated_passages(docs, width).where("n_removed = 0 or n_removed < n_words")
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    columns = {c: F.col(c) for c in docs.columns} | {"text": text}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("n_removed") > 0, F.length("kept_text").cast("long")).otherwise(F.col("n_chars"))
+    return cut.select(*(c.alias(name) for name, c in columns.items()))
