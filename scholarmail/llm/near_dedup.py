@@ -11,8 +11,8 @@ Arrivals stop early: only those before the time by which all registers are almos
 Groups of copies can be huge, so a band is not expanded into all of its pairs. Copies with the same words are reduced to
 one text before the banding. Then, in each of ``PIVOT_ROUNDS`` rounds, every band whose members are not all connected yet
 compares one of them with the rest. What is still unconnected after that is compared pair by pair, in blocks of bounded
-size. All comparisons start with the signatures, and only pairs that agree in enough registers are verified; of two
-connected parts that meet in a block, the pair that agrees best decides whether they belong together.
+size. All comparisons start with the signatures, and only pairs that agree in enough registers are verified; in that last
+step, each member of a block is verified against the member of another part that it agrees with best.
 """
 
 from __future__ import annotations
@@ -166,7 +166,7 @@ def _agreeing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _close_pairs(members: DataFrame) -> DataFrame:
-    """For each two parts that meet in a band, the pair (a, b) that agrees in most registers, if they are enough.
+    """(a, b): for each member of a band the one of another part that agrees in most registers, if they are enough.
 
     ``members`` has band, a, part, registers. Large bands are cut into blocks that meet two at a time."""
     sized = members.join(members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "band")
@@ -179,18 +179,14 @@ def _close_pairs(members: DataFrame) -> DataFrame:
         a, part, own = (group[c].to_numpy() for c in ("a", "part", "own"))
         registers = _registers(group["registers"])
         i, j = group["i"][0].as_py(), group["j"][0].as_py()
-        right = np.flatnonzero(own == j)
-        found = [np.zeros((3, 0), dtype=np.int64)]
-        for x in np.flatnonzero(own == i):
-            against = right[part[right] > part[x]] if i == j else right[part[right] != part[x]]
+        found = []
+        for x in range(len(a)):
+            against = np.flatnonzero((own == (j if own[x] == i else i)) & (part != part[x]))
             agree = (registers[against] == registers[x]).sum(axis=1)
-            close = agree >= AGREEING
-            found.append(np.stack((np.full(close.sum(), x), against[close], agree[close])))
-        x, y, agree = np.concatenate(found, axis=1)
-        low, high = np.minimum(part[x], part[y]), np.maximum(part[x], part[y])
-        order = np.lexsort((a[y], a[x], -agree, high, low))
-        best = order[np.append(True, (np.diff(low[order]) != 0) | (np.diff(high[order]) != 0))[:len(order)]]
-        return pa.table({"a": np.minimum(a[x], a[y])[best], "b": np.maximum(a[x], a[y])[best]})
+            if len(against) and agree.max() >= AGREEING:
+                found.append((a[x], a[against[agree.argmax()]]))
+        pairs = np.sort(np.array(found, dtype=np.int64).reshape(-1, 2), axis=1)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
     parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return met.repartition(parts, "band", "i", "j").groupBy("band", "i", "j").applyInArrow(run, "a long, b long").distinct()

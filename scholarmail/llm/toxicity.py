@@ -1,7 +1,8 @@
 """Toxic language: a support vector machine over a gap-tolerant subsequence kernel with Nystroem landmarks.
 
 Two strings are similar if they share subsequences of three letters; a subsequence counts less the more it is spread
-out. Insults with inserted signs or letters thus stay close to their plain form. Words are the strings compared, and a run
+out. Insults with inserted or missing letters thus stay close to their plain form; signs between letters are passed
+over. Words are the strings compared, and a run
 of single letters ("x y z") is read as one word. A sentence is as toxic as its most toxic word, and a text as its
 most toxic sentence.
 
@@ -54,12 +55,12 @@ def _pieces(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _letters(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The letters of each piece, one row per position; 0 stands for any other sign."""
+    """The letters of each piece, one row per position, without the other signs between them; 0 fills the end."""
     out = np.zeros((PIECE, len(starts)), dtype=np.int32)
     for i in range(PIECE):
         inside = np.flatnonzero(starts + i < ends)
         out[i, inside] = _LETTER[data[starts[inside] + i]]
-    return out
+    return np.take_along_axis(out, np.argsort(out == 0, axis=0, kind="stable"), axis=0)
 
 
 def _subsequences(letters: np.ndarray):
