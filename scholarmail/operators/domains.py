@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from scholarmail.functions.measures import is_reprint, noninstitutional, rank_value, ratio, unknown_domain, wsum
 from scholarmail.functions.text import label_to_column_name, norm_key
+from scholarmail.operators.joins import look_up
 from scholarmail.operators.reports import REPORT_YEARS, in_years, labels, top_country_ids
 from scholarmail.operators.staging import validation_classes
 
@@ -41,8 +42,7 @@ def top_domains(rows: DataFrame, domain_validation: DataFrame, k: int = 25) -> D
     """The ``k`` domains of ``rows`` with most weight (rounded), ties to the smaller name, with company labels."""
     per_domain = rows.groupBy("domain_name").agg(wsum().alias("n_reprint_authorships"))
     top = per_domain.orderBy(F.desc(rank_value("n_reprint_authorships")), F.asc("domain_name")).limit(k)
-    # The k chosen domains are broadcast; the classification is streamed past them.
-    out = company_labels(domain_validation).join(F.broadcast(top), "domain_name", "right")
+    out = look_up(top, company_labels(domain_validation), "domain_name")
     return out.select("domain_name", "company", "n_reprint_authorships").orderBy(F.desc("n_reprint_authorships"))
 
 

@@ -63,3 +63,13 @@ def exists_flag(left: DataFrame, keys: DataFrame, on: Sequence[str], name: str)
     """
     marks = keys.select(*on).dropDuplicates(list(on)).withColumn("__hit", F.lit(1))
     return left.join(marks, list(on), "left").withColumn(name, F.coalesce(F.col("__hit"), F.lit(0))).drop("__hit")
+
+
+def look_up(keys: DataFrame, details: DataFrame, on: str) -> DataFrame:
+    """``keys`` with the columns of ``details``, NULL where it has no row.
+
+    For a ``keys`` of a fixed, small number of rows: they are broadcast to ``details``, which is never shuffled, and the
+    few rows found are joined back. (Spark cannot broadcast the kept side of an outer join itself.)
+    """
+    found = details.join(F.broadcast(keys.select(on).distinct()), on)
+    return keys.join(F.broadcast(found), on, "left")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from scholarmail.functions.measures import WEIGHT_TOLERANCE, has_email, ratio
 from scholarmail.functions.text import norm_key
-from scholarmail.operators.joins import null_safe_text_left_join
+from scholarmail.operators.joins import look_up, null_safe_text_left_join
 from scholarmail.operators.staging import validation_classes
 
 # ---- domain validation and address classes -----------------------------------------------------------------------
@@ -230,7 +230,7 @@ def shared_email_addresses(pub_author: DataFrame, email_address: DataFrame, k: i
     per_id = (pub_author.where(F.col("email_id").isNotNull()).groupBy("email_id")
               .agg(F.count(F.lit(1)).alias("n_author_rows"), F.count_distinct("ut").alias("n_publications")))
     top = per_id.orderBy(F.desc("n_author_rows"), F.asc("email_id")).limit(k)
-    out = email_address.select("email_id", "email").join(F.broadcast(top), "email_id", "right")
+    out = look_up(top, email_address.select("email_id", "email"), "email_id")
     return out.select("email_id", "email", "n_author_rows", "n_publications").orderBy(F.desc("n_author_rows"),
                                                                                        "email_id")
 

@@ -187,15 +187,15 @@ def status_by_field(fact: DataFrame, code_label: DataFrame, flag: str, cond: Col
                     years: tuple[int, int] = REPORT_YEARS) -> DataFrame:
     """A share split by a 0/1 flag, one row per main field (NULL a group) plus an 'All' row.
 
-    One rollup aggregation gives the field rows and the total; ``grouping_id`` tells the total row from the
-    NULL-field group.
+    The total is summed from the rows per field, and there is one even if the period has no rows.
     """
     aggs, cols = _status_cells(flag, cond, yes, no)
-    grouped = (in_years(fact, years).rollup("main_field_id")
-               .agg(*aggs, F.grouping_id().alias("is_total")))
-    out = grouped.join(labels(code_label, "main_field", "main_field_id", "field_label"), "main_field_id", "left")
-    main_field = F.when(F.col("is_total") == 1, F.lit(TOTAL_LABEL)).otherwise(F.col("field_label"))
-    return out.select(main_field.alias("main_field"), *cols).orderBy(F.desc_nulls_last(yes))
+    per_field = in_years(fact, years).groupBy("main_field_id").agg(*aggs)
+    sums = [c for c in per_field.columns if c != "main_field_id"]
+    rows = (per_field.join(labels(code_label, "main_field", "main_field_id", "main_field"), "main_field_id", "left")
+            .select("main_field", *cols))
+    total = per_field.agg(*[F.sum(c).alias(c) for c in sums]).select(F.lit(TOTAL_LABEL).alias("main_field"), *cols)
+    return rows.unionByName(total).orderBy(F.desc_nulls_last(yes))
 
 
 def retracted_by_field(fact: DataFrame, code_label: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from scholarmail.functions.measures import has_email, is_reprint, unknown_domain
 from scholarmail.functions.text import norm_key
+from scholarmail.operators.joins import look_up
 from scholarmail.operators.reports import in_years
 from scholarmail.operators.staging import validation_classes
 
@@ -46,10 +47,10 @@ def unassigned_email_sample(fact: DataFrame, email_address: DataFrame, domain_va
     drawn = draw(unassigned_candidates(fact, years).select(*FACT_KEY, "email_id"), n, seed)
     details = email_address.select("email_id", "email", "has_valid_format", "has_matched_suffix", "username",
                                    "subdomain", "domain_name")
-    sample = details.join(F.broadcast(drawn), "email_id", "right").withColumn("domain_key", norm_key("domain_name"))
+    sample = look_up(drawn, details, "email_id").withColumn("domain_key", norm_key("domain_name"))
     known = validation_classes(domain_validation).select(F.col("domain_name").alias("domain_key"),
                                                          F.lit(1).alias("known"))
-    sample = known.join(F.broadcast(sample), "domain_key", "right")
+    sample = look_up(sample, known, "domain_key")
     below = F.when(F.col("known").isNull(), F.lit(1)).otherwise(F.lit(0)).alias("is_below_threshold")
     cols = ["email", "has_valid_format", "has_matched_suffix", below, "username", "subdomain", "domain_name"]
     if keep_key:

@@ -10,23 +10,21 @@ check passed. The check costs no extra pass: the author row count and the fact's
 from __future__ import annotations
 
 import hashlib
-import math
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scholarmail.functions.measures import WEIGHT_TOLERANCE
-from scholarmail.operators.staging import PUBLICATION_YEARS, build_stages
+from scholarmail.operators.staging import build_stages
 from scholarmail.schemas import FACT_SCHEMA
-from scholarmail.session import work_folder
+from scholarmail.session import apply_job_conf, work_folder
 from scholarmail.sources.store import Commit, VersionedTable
 from scholarmail.sources.tables import Tables
 
 FACT_PARTITIONS = ("pub_year", "ut_bucket")
-# Author rows per year and bucket when a fact is built; a change to a few publications rewrites about that many
-# rows per year it touches. The number of buckets is recorded in each commit of the table.
-ROWS_PER_BUCKET = 4_000_000
-MAX_BUCKETS = 4096
+# Hash buckets of ut within a year. A change to a few publications rewrites one bucket per year it touches; large tables
+# want more (about one per 4 million author rows of a year). The number is recorded in each commit of the table.
+DEFAULT_BUCKETS = 4
 BUCKETS_KEY = "ut_buckets"
 
 
@@ -38,18 +36,12 @@ def ut_bucket(buckets: int, ut: str = "ut") -> Column:
     return F.pmod(F.xxhash64(F.col(ut)), F.lit(buckets)).cast("int")
 
 
-def bucket_count(n_author_rows: int, years: int) -> int:
-    """Buckets per year for a fact of about ``n_author_rows`` rows spread over ``years`` years."""
-    per_year = n_author_rows / max(1, years)
-    return int(min(MAX_BUCKETS, max(1, math.ceil(per_year / ROWS_PER_BUCKET))))
-
-
 def fact_table(spark: SparkSession, root: str, buckets: int | None = None) -> VersionedTable:
     """The fact table at ``root``; ``buckets`` is given when a new fact is built, else read from the newest
-    commit (1 if there is none)."""
+    commit (``DEFAULT_BUCKETS`` if there is none)."""
     if buckets is None:
         last = VersionedTable(spark, root, FACT_SCHEMA).latest()
-        buckets = int(last.meta.get(BUCKETS_KEY, 1)) if last else 1
+        buckets = int(last.meta[BUCKETS_KEY]) if last else DEFAULT_BUCKETS
     return VersionedTable(spark, root, FACT_SCHEMA, FACT_PARTITIONS, derived={"ut_bucket": ut_bucket(buckets)},
                           properties={BUCKETS_KEY: buckets})
 
@@ -84,18 +76,15 @@ def write_fact(table: VersionedTable, fact: DataFrame, authors: Observation, met
     return table.replace(observed, meta, before_commit=check)
 
 
-def build_and_store_fact(tables: Tables, root: str, meta: dict | None = None, buckets: int | None = None,
+def build_and_store_fact(tables: Tables, root: str, meta: dict | None = None, buckets: int = DEFAULT_BUCKETS,
                          **stage_options) -> Commit:
     """Build the fact from ``tables`` and commit it as the newest version of the table at ``root``.
 
-    ``buckets`` (per year) defaults to one per ``ROWS_PER_BUCKET`` author rows of a year.
+    The session gets the settings that the staging plans rely on.
     """
+    apply_job_conf(tables.spark)
     authors = Observation("fact_authors")
     stages = build_stages(tables, author_rows=authors, **stage_options)
-    if buckets is None:
-        # A count of Parquet rows reads only file footers.
-        years = stage_options.get("years", PUBLICATION_YEARS)
-        buckets = bucket_count(tables["pub_author"].count(), years[1] - years[0] + 1)
     return write_fact(fact_table(tables.spark, root, buckets), stages.fact, authors, meta)
 
 
@@ -107,18 +96,18 @@ def session_fact_root(spark: SparkSession, folder: str) -> str:
     return work_folder(spark, "facts", digest)
 
 
-def stored_fact(spark: SparkSession, folder: str) -> DataFrame:
+def stored_fact(spark: SparkSession, folder: str, rebuild: bool = False) -> DataFrame:
     """The fact of the input tables in ``folder``, built and stored once per Spark application.
 
     Named queries over the same folder share it, the way one analysis run builds the fact once and reads it for
-    every report.
+    every report. ``rebuild`` builds it anew, for tables that have changed since.
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
     root = _SESSION_FACTS.get(key)
-    if root is None:
+    if root is None or rebuild:
         root = session_fact_root(spark, folder)
         table = fact_table(spark, root)
-        if not table.exists():
+        if rebuild or not table.exists():
             build_and_store_fact(Tables(spark, folder), root, {"source": folder})
         _SESSION_FACTS[key] = root
     return fact_table(spark, root).read()

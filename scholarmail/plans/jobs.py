@@ -59,11 +59,8 @@ def write_export(fact: DataFrame, root: str) -> DataFrame:
 
 
 def stored_export(spark: SparkSession, folder: str) -> DataFrame:
-    root = session_fact_root(spark, folder) + "_export"
-    table = export_table(spark, root)
-    if not table.exists():
-        return write_export(stored_fact(spark, folder), root)
-    return table.read()
+    """Write the export of the fact of ``folder``, replacing the previous copy."""
+    return write_export(stored_fact(spark, folder), session_fact_root(spark, folder) + "_export")
 
 
 STAGES = ("email_domain_classification", "publication_selection", "author_positions", "author_countries",

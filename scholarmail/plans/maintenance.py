@@ -13,7 +13,7 @@ again with the same arguments gives the same table.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def upsert_fact(tables: Tables, fact_root: str, cut: datetime) -> Commit:
     parts = sorted(set(fact_partitions(facts, gone)) | set(fact_partitions(facts, arriving)),
                    key=lambda p: (p[0] is None, p))
     new_cut = publication.agg(F.max("load_time").alias("m")).first().m
-    meta = {CUT_KEY: (new_cut or cut).isoformat()}
+    meta = {CUT_KEY: (new_cut or cut).astimezone(timezone.utc).isoformat()}
     if not parts:
         return facts.record(meta)
     kept = facts.read(partitions=parts).join(gone.select("ut"), "ut", "left_anti")

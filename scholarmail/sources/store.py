@@ -4,12 +4,15 @@ A table lives in one folder of a shared file system:
 
 * ``data/<partition columns>/_write=<id>/part-*.parquet`` - every write adds new files under a fresh write id and
   never touches files of earlier writes;
-* ``_log/`` - JSON commit records, appended by Spark jobs. A record lists, for each partition value, the write ids
-  that make up the partition in that version.
+* ``_log/<version>/`` - JSON commit records, written by Spark jobs. A record lists, for each partition value, the write
+  ids that make up the partition in that version, and the partitions of those writes that were replaced since.
 
-Readers take the newest record and read only the files it names (partition pruning on the partition columns and
-``_write``). A write that fails before its commit record is invisible, so a table is replaced only once the new
-version is complete, and a job restarted after a crash simply writes again. One writer per table at a time.
+Readers take the newest record only and prune files on ``_write`` with two plain value lists, whatever the number of
+partitions. A write that fails before its commit record is invisible, so a table is replaced only once the new version is
+complete, and a job restarted after a crash simply writes again. One writer per table at a time.
+
+Metadata carries over from commit to commit. Streams that write to a table record their last batch under their own name,
+so several of them, and batch jobs in between, never hide each other's progress.
 """
 
 from __future__ import annotations
@@ -18,21 +21,22 @@ import json
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scholarmail.session import path_exists
+from scholarmail.session import names_in
 
 WRITE_COL = "_write"
+STREAMS_KEY = "streams"
 
 LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("committed_at", T.StringType()),
     T.StructField("parts", T.StringType()),
+    T.StructField("replaced", T.StringType()),
     T.StructField("meta", T.StringType()),
 ])
 
@@ -42,20 +46,16 @@ class Commit:
     version: int
     parts: dict[str, list[str]]
     meta: dict
+    replaced: dict[str, list[str]] = field(default_factory=dict)    # by write id
 
 
 def _part_key(values: tuple) -> str:
     return json.dumps(list(values))
 
 
-def _any(conds: list[Column]) -> Column:
-    """OR of ``conds`` as a balanced tree: a table may list thousands of partitions, and a chain that deep would
-    overflow the stack of the expression analyser."""
-    if not conds:
-        return F.lit(False)
-    while len(conds) > 1:
-        conds = [conds[i] | conds[i + 1] if i + 1 < len(conds) else conds[i] for i in range(0, len(conds), 2)]
-    return conds[0]
+def _one_of(key: Column, values: list[str]) -> Column:
+    """Whether ``key`` is in a list of any length, as one literal."""
+    return F.array_contains(F.from_json(F.lit(json.dumps(sorted(values))), "array<string>"), key)
 
 
 class VersionedTable:
@@ -76,26 +76,38 @@ class VersionedTable:
         self.log_path = f"{self.root}/_log"
 
     # ---- commit log -------------------------------------------------------------------------------------------
-    def history(self) -> list[Commit]:
-        if not path_exists(self.spark, self.log_path):
-            return []
-        rows = self.spark.read.schema(LOG_SCHEMA).json(self.log_path).orderBy("version").collect()
-        return [Commit(r.version, json.loads(r.parts), json.loads(r.meta or "{}")) for r in rows]
-
     def latest(self) -> Commit | None:
-        if not path_exists(self.spark, self.log_path):
-            return None
-        row = (self.spark.read.schema(LOG_SCHEMA).json(self.log_path)
-               .orderBy(F.desc("version")).limit(1).collect())
-        return Commit(row[0].version, json.loads(row[0].parts), json.loads(row[0].meta or "{}")) if row else None
-
-    def _commit(self, parts: dict[str, list[str]], meta: dict) -> Commit:
-        last = self.latest()
+        """The newest commit; only its own record is read."""
+        versions = [name for name in names_in(self.spark, self.log_path) if name.isdigit()]
+        while versions:
+            newest = max(versions, key=int)
+            if "_SUCCESS" in names_in(self.spark, f"{self.log_path}/{newest}"):
+                row = self.spark.read.schema(LOG_SCHEMA).json(f"{self.log_path}/{newest}").first()
+                return Commit(row.version, *(json.loads(x or "{}") for x in (row.parts, row.meta, row.replaced)))
+            versions.remove(newest)     # a commit that was never completed
+        return None
+
+    def _commit(self, last: Commit | None, parts: dict[str, list[str]], meta: dict) -> Commit:
         version = (last.version + 1) if last else 1
+        before = last.meta if last else {}
+        merged = {**before, **self.properties, **meta,
+                  STREAMS_KEY: {**before.get(STREAMS_KEY, {}), **meta.get(STREAMS_KEY, {})}}
+        visible = {w for writes in parts.values() for w in writes}
+        replaced = {w: list(keys) for w, keys in (last.replaced if last else {}).items() if w in visible}
+        for key, writes in (last.parts if last else {}).items():
+            for w in set(writes) - set(parts.get(key, [])):
+                if w in visible:
+                    replaced.setdefault(w, []).append(key)
         record = [(version, time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime()), json.dumps(parts, sort_keys=True),
-                   json.dumps({**self.properties, **meta}, sort_keys=True, default=str))]
-        self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("append").json(self.log_path)
-        return Commit(version, parts, meta)
+                   json.dumps(replaced, sort_keys=True), json.dumps(merged, sort_keys=True, default=str))]
+        (self.spark.createDataFrame(record, LOG_SCHEMA).coalesce(1).write.mode("overwrite")
+         .json(f"{self.log_path}/{version:012d}"))
+        return Commit(version, parts, merged, replaced)
+
+    def has_batch(self, stream: str, epoch: int) -> bool:
+        """Whether the micro-batch ``epoch`` of ``stream`` is already part of the table."""
+        last = self.latest()
+        return last is not None and last.meta.get(STREAMS_KEY, {}).get(stream, -1) >= epoch
 
     # ---- reading ----------------------------------------------------------------------------------------------
     def _stored_schema(self) -> T.StructType:
@@ -104,15 +116,17 @@ class VersionedTable:
                        for name in self.partition_by]
         return T.StructType(data_fields + part_fields + [T.StructField(WRITE_COL, T.StringType())])
 
-    def _visible(self, parts: dict[str, list[str]]) -> Column:
-        conds = []
-        for key, writes in parts.items():
-            values = json.loads(key)
-            part_cond = reduce(lambda a, b: a & b,
-                               [F.col(c) == F.lit(v) if v is not None else F.col(c).isNull()
-                                for c, v in zip(self.partition_by, values)], F.lit(True))
-            conds.append(part_cond & F.col(WRITE_COL).isin(writes))
-        return _any(conds)
+    def _visible(self, commit: Commit, parts: dict[str, list[str]]) -> Column:
+        key = F.concat(F.lit("["), F.concat_ws(", ", *[
+            F.coalesce(F.to_json(F.array(F.col(c))).substr(F.lit(2), F.length(F.to_json(F.array(F.col(c)))) - 2), F.lit("null"))
+            for c in self.partition_by]), F.lit("]"))
+        cond = _one_of(F.col(WRITE_COL), list({w for writes in parts.values() for w in writes}))
+        if commit.replaced:
+            gone = [f"{w} {k}" for w, keys in commit.replaced.items() for k in keys]
+            cond &= ~_one_of(F.concat(F.col(WRITE_COL), F.lit(" "), key), gone)
+        if len(parts) < len(commit.parts):
+            cond &= _one_of(key, list(parts))
+        return cond
 
     def read(self, commit: Commit | None = None, partitions: list[tuple] | None = None) -> DataFrame:
         """The rows of ``commit`` (default: the newest), columns in schema order; only the files of the listed
@@ -128,7 +142,7 @@ class VersionedTable:
         if not parts:
             return self.spark.createDataFrame([], self.schema)
         raw = self.spark.read.schema(self._stored_schema()).parquet(self.data_path)
-        return raw.where(self._visible(parts)).select(*cols)
+        return raw.where(self._visible(commit, parts)).select(*cols)
 
     def exists(self) -> bool:
         return self.latest() is not None
@@ -162,7 +176,7 @@ class VersionedTable:
         """
         write_id, values = self._write(df)
         extra = before_commit() if before_commit else {}
-        return self._commit({_part_key(v): [write_id] for v in values}, {**(meta or {}), **extra})
+        return self._commit(self.latest(), {_part_key(v): [write_id] for v in values}, {**(meta or {}), **extra})
 
     def replace_partitions(self, df: DataFrame, partitions: list[tuple], meta: dict | None = None) -> Commit:
         """Replace the listed partitions by the rows of ``df`` (which must lie in them); others stay."""
@@ -177,12 +191,12 @@ class VersionedTable:
             if key not in allowed:
                 raise ValueError(f"rows outside the replaced partitions: {v}")
             parts[key] = [write_id]
-        return self._commit(parts, meta or {})
+        return self._commit(last, parts, meta or {})
 
     def record(self, meta: dict) -> Commit:
         """A new version with the same rows and updated metadata (for example a new cut or release)."""
         last = self.latest()
-        return self._commit(dict(last.parts) if last else {}, {**(last.meta if last else {}), **meta})
+        return self._commit(last, dict(last.parts) if last else {}, meta)
 
     def append(self, df: DataFrame, meta: dict | None = None) -> Commit:
         """Add the rows of ``df`` to the newest version."""
@@ -191,4 +205,4 @@ class VersionedTable:
         write_id, values = self._write(df, rebalance=False)
         for v in values:
             parts.setdefault(_part_key(v), []).append(write_id)
-        return self._commit(parts, meta or {})
+        return self._commit(last, parts, meta or {})

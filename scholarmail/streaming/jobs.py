@@ -26,10 +26,9 @@ from scholarmail.operators import quality, reports
 from scholarmail.operators.staging import all_author_rows, classify_emails, select_publications
 from scholarmail.plans.fact_store import fact_partitions, fact_table
 from scholarmail.schemas import FACT_COLUMNS, FACT_SCHEMA, INPUT_SCHEMAS
-from scholarmail.sources.store import VersionedTable
+from scholarmail.sources.store import STREAMS_KEY, VersionedTable
 from scholarmail.sources.tables import Tables
 
-EPOCH_KEY = "stream_epoch"
 
 
 def table_stream(spark: SparkSession, landing: str, name: str, files_per_trigger: int = 1) -> DataFrame:
@@ -38,9 +37,9 @@ def table_stream(spark: SparkSession, landing: str, name: str, files_per_trigger
             .parquet(landing))
 
 
-def _committed(table: VersionedTable, epoch: int) -> bool:
-    last = table.latest()
-    return last is not None and last.meta.get(EPOCH_KEY, -1) >= epoch
+def _batch(stream: str, epoch: int) -> dict:
+    """Commit metadata: ``epoch`` is the last batch of ``stream``, which is named by its checkpoint folder."""
+    return {STREAMS_KEY: {stream: epoch}}
 
 
 def stored_author_rows(tables: Tables, root: str) -> DataFrame:
@@ -75,8 +74,8 @@ def fact_stream(pub_stream: DataFrame, tables: Tables, authors: DataFrame, fact_
     table = fact_table(tables.spark, fact_root)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if not _committed(table, epoch):
-            table.append(batch, {EPOCH_KEY: epoch})
+        if not table.has_batch(checkpoint, epoch):
+            table.append(batch, _batch(checkpoint, epoch))
 
     return _start(publication_rows(pub_stream, tables, authors), sink, checkpoint, "append", available_now)
 
@@ -98,8 +97,8 @@ def yearly_report_stream(pub_stream: DataFrame, tables: Tables, authors: DataFra
 
     def sink(batch: DataFrame, epoch: int) -> None:
         years = [(r.pub_year,) for r in batch.select("pub_year").collect()]
-        if years and not _committed(table, epoch):
-            table.replace_partitions(batch, years, {EPOCH_KEY: epoch})
+        if years and not table.has_batch(checkpoint, epoch):
+            table.replace_partitions(batch, years, _batch(checkpoint, epoch))
 
     return _start(running, sink, checkpoint, "update", available_now)
 
@@ -120,8 +119,8 @@ def email_class_counts_stream(email_stream: DataFrame, domain_validation: DataFr
     table = email_class_counts_table(email_stream.sparkSession, out_root)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if not _committed(table, epoch):
-            table.replace(batch, {EPOCH_KEY: epoch})
+        if not table.has_batch(checkpoint, epoch):
+            table.replace(batch, _batch(checkpoint, epoch))
 
     return _start(counts, sink, checkpoint, "complete", available_now)
 
@@ -146,7 +145,7 @@ def retraction_flag_stream(notice_stream: DataFrame, fact_root: str, report_root
     report = retracted_report_table(spark, report_root)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if _committed(report, epoch):
+        if report.has_batch(checkpoint, epoch):
             return
         dois = batch.select(norm_key("originalpaperdoi").alias("doi")).where(F.col("doi").isNotNull()).distinct()
         fact = facts.read()
@@ -158,7 +157,7 @@ def retraction_flag_stream(notice_stream: DataFrame, fact_root: str, report_root
             updated = (facts.read(partitions=parts).join(flagged, "ut", "left")
                        .withColumn("is_retracted", F.when(F.col("hit") == 1, F.lit(1)).otherwise(F.col("is_retracted")))
                        .select(*FACT_COLUMNS))
-            facts.replace_partitions(updated, parts, {EPOCH_KEY: epoch})
-        report.replace(reports.retracted_shares(facts.read()), {EPOCH_KEY: epoch})
+            facts.replace_partitions(updated, parts, _batch(checkpoint, epoch))
+        report.replace(reports.retracted_shares(facts.read()), _batch(checkpoint, epoch))
 
     return _start(notice_stream, sink, checkpoint, "append", available_now)

@@ -23,7 +23,7 @@ def _copy_inputs(folder: str) -> str:
         if os.path.isdir(src):
             shutil.copytree(src, dst)
         else:
-            shutil.copy(src, dst)
+            shutil.copyfile(src, dst)
     return copy
 
 

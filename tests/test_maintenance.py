@@ -2,11 +2,12 @@
 
 import os
 import tempfile
+from datetime import timezone
 
 from pyspark.sql import functions as F
 
 from scholarmail.operators.staging import build_stages
-from scholarmail.plans.fact_store import bucket_count, build_and_store_fact, fact_table
+from scholarmail.plans.fact_store import build_and_store_fact, fact_table
 from scholarmail.plans.maintenance import last_cut, upsert_fact
 from scholarmail.schemas import FACT_COLUMNS
 from scholarmail.sources.tables import Tables
@@ -16,13 +17,6 @@ def _rows(df):
     return sorted(tuple(r) for r in df.select(*FACT_COLUMNS).collect())
 
 
-def test_bucket_count_grows_with_rows():
-    assert bucket_count(0, 20) == 1
-    assert bucket_count(20 * 4_000_000, 20) == 1
-    assert bucket_count(20 * 4_000_001, 20) == 2
-    assert bucket_count(10**15, 20) == 4096
-
-
 def test_upsert_into_bucketed_fact_equals_a_fresh_build(spark, sf001):
     tables = Tables(spark, sf001)
     root = os.path.join(tempfile.mkdtemp(prefix="fact-"), "fact")
@@ -36,7 +30,7 @@ def test_upsert_into_bucketed_fact_equals_a_fresh_build(spark, sf001):
     before = facts.latest().parts
     commit = upsert_fact(tables, root, cut)
     assert fact_table(spark, root).latest().meta["ut_buckets"] == 8
-    assert last_cut(root, spark) == max(times)
+    assert last_cut(root, spark) == max(times).astimezone(timezone.utc)
     assert _rows(fact_table(spark, root).read()) == _rows(build_stages(tables).fact)
     # Partitions without a publication loaded after the cut keep their files.
     late = tables["publication"].where(F.col("load_time") > F.lit(cut)).count()

@@ -2,11 +2,12 @@
 
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import types as T
 
-from scholarmail.sources.store import VersionedTable
+from scholarmail.sources.store import Commit, VersionedTable
 
 SCHEMA = T.StructType([T.StructField("k", T.StringType()), T.StructField("year", T.IntegerType()),
                        T.StructField("v", T.DoubleType())])
@@ -20,16 +21,16 @@ def test_replace_partitions_and_append(spark):
     root = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
     table = VersionedTable(spark, root, SCHEMA, ("year",))
     assert not table.exists()
-    table.replace(spark.createDataFrame([("a", 2020, 1.0), ("b", 2021, 2.0), ("c", None, 3.0)], SCHEMA))
+    first = table.replace(spark.createDataFrame([("a", 2020, 1.0), ("b", 2021, 2.0), ("c", None, 3.0)], SCHEMA))
     assert _rows(table) == [("a", 2020, 1.0), ("b", 2021, 2.0), ("c", None, 3.0)]
     table.replace_partitions(spark.createDataFrame([("b2", 2021, 5.0)], SCHEMA), [(2021,), (2022,)])
     assert _rows(table) == [("a", 2020, 1.0), ("b2", 2021, 5.0), ("c", None, 3.0)]
     table.append(spark.createDataFrame([("d", 2020, 4.0), ("e", 2023, 6.0)], SCHEMA))
     assert _rows(table) == [("a", 2020, 1.0), ("b2", 2021, 5.0), ("c", None, 3.0), ("d", 2020, 4.0),
                             ("e", 2023, 6.0)]
-    assert [c.version for c in table.history()] == [1, 2, 3]
+    assert table.latest().version == 3
     # An older version stays readable.
-    assert sorted(tuple(r) for r in table.read(table.history()[0]).collect()) == [
+    assert sorted(tuple(r) for r in table.read(first).collect()) == [
         ("a", 2020, 1.0), ("b", 2021, 2.0), ("c", None, 3.0)]
 
 
@@ -74,3 +75,28 @@ def test_derived_bucket_partitions_are_replaced_alone(spark):
     table.replace_partitions(inside.withColumn("v", F.when(F.col("k") == "k3", -1.0).otherwise(F.col("v"))), part)
     expected = sorted((k, y, -1.0 if k == "k3" else v) for k, y, v in rows)
     assert _rows(table) == expected
+
+
+def test_streams_and_batch_jobs_keep_each_others_progress(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
+    table = VersionedTable(spark, root, SCHEMA, ("year",))
+    rows = spark.createDataFrame([("a", 2020, 1.0)], SCHEMA)
+    table.append(rows, {"streams": {"facts": 0}, "cut": "2024"})
+    table.append(rows, {"streams": {"notices": 5}})
+    assert table.has_batch("notices", 5) and table.has_batch("facts", 0)
+    assert not table.has_batch("facts", 1) and not table.has_batch("a new stream", 0)
+    table.replace_partitions(rows, [(2020,)], {"release": "r2"})       # a batch job that knows of no stream
+    assert table.has_batch("notices", 5) and table.latest().meta["cut"] == "2024"
+    assert _rows(table) == [("a", 2020, 1.0)]
+
+
+def test_reading_thousands_of_partitions_is_planned_quickly(spark):
+    root = os.path.join(tempfile.mkdtemp(prefix="store-"), "t")
+    table = VersionedTable(spark, root, SCHEMA, ("year",))
+    table.replace(spark.createDataFrame([("a", 2020, 1.0), ("b", 2021, 2.0)], SCHEMA))
+    write = next(iter(table.latest().parts.values()))
+    many = Commit(2, {f"[{y}]": write for y in range(2020, 7020)}, {}, {write[0]: [f"[{y}]" for y in range(7020, 9000)]})
+    start = time.time()
+    df = table.read(many)
+    assert time.time() - start < 2
+    assert df.count() == 2
