@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scholarmail.llm.samples import labelled_sample
-from scholarmail.llm.textbytes import TextBlock, append_columns, byte_table, mix, owner
+from scholarmail.llm.textbytes import TextBlock, append_columns, blocks, byte_table, mix, owner
 
 SPAN = 8            # letters and gaps that a shared subsequence may cover
 DECAY = 0.7
@@ -153,6 +153,28 @@ def _calibrate(f: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
+def _spelled_words(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct words of some texts by their letters alone, and for each occurrence its word, text and sentence."""
+    keys, letters, word, text, sentence, done, ended = [], [], [], [], [], 0, 0
+    for _, block in blocks(rows.to_batches(), "text"):
+        starts, ends, own = _pieces(block)
+        _, first, same = np.unique(block.span_hash(starts, ends), return_index=True, return_inverse=True)
+        spelled = _letters(block.data, starts[first], ends[first])
+        packed = np.zeros((2, len(first)), dtype=np.uint64)
+        for i, row in enumerate(spelled):
+            packed[i % 2] = (packed[i % 2] << np.uint64(5)) | row.astype(np.uint64)
+        key = mix(packed[0]) ^ packed[1]
+        keys.append(key)
+        letters.append(spelled.astype(np.int8))
+        word.append(key[same])
+        text.append(own + done)
+        sentence.append(np.concatenate(([0], np.cumsum(_SENTENCE_END[block.data])))[starts] + own + ended)
+        done, ended = done + block.n, ended + int(_SENTENCE_END[block.data].sum()) + block.n
+    known, first = np.unique(np.concatenate(keys), return_index=True)
+    spelled = np.concatenate(letters, axis=1)[:, first].astype(np.int32)
+    return spelled, np.searchsorted(known, np.concatenate(word)), np.concatenate(text), np.concatenate(sentence)
+
+
 def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out: int = 0, per_class: int = 2500,
                    landmarks: int = 96) -> ToxicityModel:
     """Fit on at most ``per_class`` documents of each ``toxic`` label outside the held-out fold.
@@ -163,17 +185,7 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     toxic = rows["_label"].to_numpy()
     if not 0 < toxic.sum() < len(toxic):
         return ToxicityModel(np.zeros((1 << 15, 0), np.float32), np.zeros(0), 0.0, 1.0, 0.0)
-    texts = rows["text"].combine_chunks()
-    block = TextBlock(texts.chunk(0) if isinstance(texts, pa.ChunkedArray) else texts)
-    starts, ends, text = _pieces(block)
-    _, first, word = np.unique(block.span_hash(starts, ends), return_index=True, return_inverse=True)
-    letters = _letters(block.data, starts[first], ends[first])
-    # Words spelled with the same letters are one word, whatever signs follow them.
-    packed = np.zeros((2, letters.shape[1]), dtype=np.uint64)
-    for i, row in enumerate(letters):
-        packed[i % 2] = (packed[i % 2] << np.uint64(5)) | row.astype(np.uint64)
-    _, first, same = np.unique(mix(packed[0]) ^ packed[1], return_index=True, return_inverse=True)
-    letters, word = np.ascontiguousarray(letters[:, first]), same[word]
+    letters, word, text, sentence = _spelled_words(rows)
     words = letters.shape[1]
 
     pairs = np.unique(text * words + word)
@@ -194,10 +206,11 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
     scale, vectors = np.linalg.eigh((gram + gram.T) / 2 + 0.01 * np.eye(len(chosen)))
     whiten = vectors / np.sqrt(np.maximum(scale, 0.01))
     near, values = _kernel(letters, table)
-    features = np.zeros((words, len(chosen)))
-    features[near] = values @ whiten
+    # Words like no landmark share the last row, which is zero.
+    features = np.concatenate((values @ whiten.astype(np.float32), np.zeros((1, len(chosen)), np.float32)))
+    row = np.full(words, len(near))
+    row[near] = np.arange(len(near))
 
-    sentence = np.cumsum(np.concatenate(([0], _SENTENCE_END[block.data])))[starts] + text
     decision = np.where(gain > 0, gain, 0.0)
     for _ in range(4):
         order = np.lexsort((-decision[word], sentence))     # the worst word of each sentence
@@ -206,10 +219,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, folds: int = 5, held_out:
         bad = bad[np.lexsort((-decision[word[bad]], text[bad]))]
         bad = bad[np.append(True, np.diff(text[bad]) != 0)]     # the worst sentence of each toxic document
         good, count = np.unique(word[worst[toxic[text[worst]] == 0]], return_counts=True)
-        x = np.concatenate((features[word[bad]], features[good]))
+        x = np.concatenate((features[row[word[bad]]], features[row[good]])).astype(float)
         y = np.concatenate((np.ones(len(bad)), -np.ones(len(good))))
         weights, bias = _squared_hinge(x, y, np.concatenate((np.ones(len(bad)), np.minimum(count, 20.0))))
-        decision = features @ weights + bias
+        decision = (features @ weights.astype(np.float32) + bias)[row]
     top = np.full(len(toxic), bias)
     np.maximum.at(top, text, decision[word])
     return ToxicityModel(table, whiten @ weights, bias, *_calibrate(top, toxic.astype(float)))
