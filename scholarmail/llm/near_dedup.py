@@ -10,9 +10,9 @@ Arrivals stop early: only those before the time by which all registers are almos
 
 Groups of copies can be huge, so a band is not expanded into all of its pairs. Copies with the same words are reduced to
 one text before the banding. Then, in each of ``PIVOT_ROUNDS`` rounds, every band whose members are not all connected yet
-compares one of them with the rest. What is still unconnected after that is compared pair by pair, in blocks of bounded
-size. All comparisons start with the signatures, and only pairs that agree in enough registers are verified; in that last
-step, each member of a block is verified against the member of another part that it agrees with best.
+compares one of them with the rest. What is still unconnected after that is compared pair by pair inside tasks, in blocks
+of bounded size, and only the links found leave the task. All comparisons start with the signatures, and every pair that
+agrees in enough registers is verified unless other links connect it already.
 """
 
 from __future__ import annotations
@@ -33,6 +33,7 @@ REGISTERS = 100
 BANDS = 20
 PIVOT_ROUNDS = 2
 BLOCK_ROWS = 1000
+BLOCK_BYTES = 16 << 20
 AGREEING = 65       # registers; a pair at 0.8 agrees in fewer with probability 0.0002
 
 _U = np.uint64
@@ -165,26 +166,47 @@ def _agreeing(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([a.filter(pa.array(close)), b.filter(pa.array(close))], names=["a", "b"])
 
 
-def _close_pairs(members: DataFrame) -> DataFrame:
-    """(a, b): for each member of a band the one of another part that agrees in most registers, if they are enough.
+def _links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """(a, b): pairs at or above the threshold that connect all parts of a band that have such a pair between them.
 
-    ``members`` has band, a, part, registers. Large bands are cut into blocks that meet two at a time."""
-    sized = members.join(members.groupBy("band").agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")), "band")
-    own = sized.withColumn("own", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"))
+    ``members`` has band, a, part, registers. Large bands are cut into blocks, by rows and by bytes, that meet two at a time."""
+    sized = members.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
+    blocks = sized.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("text")) / BLOCK_BYTES))
+                                       .cast("int").alias("blocks"))
+    own = sized.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"))
     met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "a", "part",
-                     "registers")
+                     "registers", "text")
 
     def run(group: pa.Table) -> pa.Table:
-        a, part, own = (group[c].to_numpy() for c in ("a", "part", "own"))
-        registers = _registers(group["registers"])
-        i, j = group["i"][0].as_py(), group["j"][0].as_py()
-        found = []
-        for x in range(len(a)):
-            against = np.flatnonzero((own == (j if own[x] == i else i)) & (part != part[x]))
-            agree = (registers[against] == registers[x]).sum(axis=1)
-            if len(against) and agree.max() >= AGREEING:
-                found.append((a[x], a[against[agree.argmax()]]))
+        a, part, own = (group[c].to_numpy().copy() for c in ("a", "part", "own"))
+        registers, n = _registers(group["registers"]), len(a)
+        across = group["i"][0].as_py() + group["j"][0].as_py()
+        shingle, count, text, _, _ = _shingles(TextBlock(group["text"].combine_chunks()))
+        order = np.lexsort((shingle, text))
+        shingle, count, text = shingle[order], count[order], text[order]
+        names, place = np.unique(shingle, return_inverse=True)
+        cut = np.searchsorted(text, np.arange(n + 1))
+        size, once = np.diff(cut), np.bincount(text, weights=count, minlength=n) == np.diff(cut)
+        held, found = np.zeros(len(names), dtype=bool), []
+        for x in range(n):
+            later = np.arange(x + 1, n)
+            against = later[(own[later] == across - own[x]) & (part[later] != part[x])]
+            close = against[(registers[against] == registers[x]).sum(axis=1) >= AGREEING]
+            if not len(close):
+                continue
+            mine = slice(cut[x], cut[x + 1])
+            held[place[mine]] = True
+            shared = np.bincount(text[held[place]], minlength=n)[close]
+            held[place[mine]] = False
+            alike = shared / (size[x] + size[close] - shared) >= threshold     # exact where no shingle repeats
+            for y, good in zip(close, alike):
+                if part[y] == part[x] or (once[x] and once[y] and not good):
+                    continue
+                yours = slice(cut[y], cut[y + 1])
+                if probability_jaccard(shingle[mine], count[mine], shingle[yours], count[yours]) >= threshold:
+                    found.append((a[x], a[y]))
+                    part[part == part[y]] = part[x]
         pairs = np.sort(np.array(found, dtype=np.int64).reshape(-1, 2), axis=1)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
@@ -223,17 +245,16 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
                  .where("low < high").select("band", "pivot"))
         return rows.join(split, "band")
 
-    def connect(pairs: DataFrame) -> DataFrame:
-        found = _similar(pairs, texts, threshold)
-        return written(connected_components(parts.toDF("a", "b").union(found)), "parts")
+    def connect(links: DataFrame) -> DataFrame:
+        return written(connected_components(parts.toDF("a", "b").union(links)), "parts")
 
     for turn in range(PIVOT_ROUNDS):
         pairs = (placed().where("part <> pivot.part")
                  .select("a", F.col("pivot.a").alias("b"), "registers", F.col("pivot.registers").alias("others"))
                  .mapInArrow(_agreeing, "a long, b long")
                  .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-        parts = connect(pairs)
-    parts = connect(_close_pairs(placed().drop("pivot")))
+        parts = connect(_similar(pairs, texts, threshold))
+    parts = connect(_links(placed().drop("pivot"), texts, threshold))
 
     copy_of = one.where("words > 0").join(copies.select("copy1", "copy2", "a"), ["copy1", "copy2"]).select("doc_id", "a")
     classes = (copy_of.join(parts.withColumnRenamed("node", "a"), "a", "left")

@@ -39,6 +39,18 @@ def test_classes_equal_all_pairs(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(got.values())
 
 
+def test_no_link_is_lost_among_copies_around_the_threshold(spark):
+    rng, texts = random.Random(8), []
+    original = words(5, 120)
+    for i in range(150):
+        copy = list(original)
+        for _ in range(rng.randint(1, 4)):      # pairs lie between 0.5 and 1
+            copy[rng.randrange(120)] = f"changed{i}"
+        texts.append(" ".join(copy))
+    got = {r.doc_id: r.class_id for r in near_duplicate_classes(frame(spark, texts).repartition(4)).collect()}
+    assert got == classes(texts) and len(set(got.values())) > 1
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(0, 40)] + [(100 + i, 100) for i in range(1, 30)] + [(7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
