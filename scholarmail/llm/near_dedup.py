@@ -170,11 +170,12 @@ def _links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """(a, b): pairs at or above the threshold that connect all parts of a band that have such a pair between them.
 
     ``members`` has band, a, part, registers. Large bands are cut into blocks, by rows and by bytes, that meet two at a time."""
-    sized = members.join(texts.select(F.col("doc_id").alias("a"), "text"), "a")
-    blocks = sized.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum(F.octet_length("text")) / BLOCK_BYTES))
+    texts = texts.withColumnRenamed("doc_id", "a")
+    sized = members.select("band", "a").join(texts.select("a", F.octet_length("text").alias("bytes")), "a")
+    blocks = sized.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES))
                                        .cast("int").alias("blocks"))
-    own = sized.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"))
-    met = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    own = members.join(blocks, "band").withColumn("own", F.pmod(F.xxhash64("a"), F.col("blocks")).cast("int"))
+    met = own.join(texts, "a").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     met = met.select("band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "a", "part",
                      "registers", "text")
 
@@ -225,11 +226,12 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     signed = written(_signatures(docs), "signatures")
     one = (signed.groupBy("doc_id").agg(F.max(F.struct("words", "copy1", "copy2", "bands", "registers")).alias("s"))
            .select("doc_id", "s.*"))
-    copies = (one.where("words > 0").groupBy("copy1", "copy2")
-              .agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"), F.first("registers").alias("registers")))
-    members = copies.select("a", "registers", F.explode("bands").alias("band"))
+    copies = written(one.where("words > 0").groupBy("copy1", "copy2")
+                     .agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"), F.first("registers").alias("registers")),
+                     "copies")
+    members = copies.select("a", F.explode("bands").alias("band"))
     full = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    shared = written(members.join(full, "band").drop("n"), "bands")
+    shared = written(members.join(full, "band").drop("n").join(copies.select("a", "registers"), "a"), "bands")
     texts = written(docs.join(shared.select(F.col("a").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id")
                     .agg(F.max(F.struct(F.length("text"), "text")).alias("t")).select("doc_id", "t.text"), "texts")
 
