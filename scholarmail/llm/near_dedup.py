@@ -34,6 +34,7 @@ BANDS = 20
 PIVOT_ROUNDS = 2
 BLOCK_ROWS = 1000
 BLOCK_BYTES = 16 << 20
+FILTER_WORDS = 1 << 20      # of 64 bits each; bounds the table that is broadcast to find the texts of candidates
 AGREEING = 65       # registers; a pair at 0.8 agrees in fewer with probability 0.0002
 
 _U = np.uint64
@@ -215,6 +216,18 @@ def _links(members: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     return met.repartition(parts, "band", "i", "j").groupBy("band", "i", "j").applyInArrow(run, "a long, b long").distinct()
 
 
+def _of_candidates(docs: DataFrame, ids: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """The rows of ``docs`` whose doc_id is in ``ids``.
+
+    A bitmap of the hashed ids goes first, so that few other texts are shuffled. It has ``words`` rows at most, however
+    many ids there are; ids that share a bit by chance are sorted out by the join."""
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(words * 64))
+    word, mask = F.floor(bit / 64), F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))
+    bitmap = ids.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    found = docs.join(F.broadcast(bitmap), (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) != 0), "left_semi")
+    return found.join(ids, "doc_id", "left_semi")
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """(doc_id, class_id) for each distinct doc_id of ``docs`` (doc_id: long, text); class_id is the smallest doc_id
     of all documents connected by pairs at or above ``threshold``.
@@ -232,7 +245,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     members = copies.select("a", F.explode("bands").alias("band"))
     full = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = written(members.join(full, "band").drop("n").join(copies.select("a", "registers"), "a"), "bands")
-    texts = written(docs.join(shared.select(F.col("a").alias("doc_id")).distinct(), "doc_id").groupBy("doc_id")
+    texts = written(_of_candidates(docs, shared.select(F.col("a").alias("doc_id"))).groupBy("doc_id")
                     .agg(F.max(F.struct(F.length("text"), "text")).alias("t")).select("doc_id", "t.text"), "texts")
 
     parts = docs.sparkSession.createDataFrame([], "node long, component long")
