@@ -125,6 +125,25 @@ def provider_country_matrix(pairs: DataFrame, author_countries: DataFrame,
             .select("country", *[ratio(F.col(f"`{p}`"), "total").alias(label_to_column_name(p)) for p in providers]))
 
 
+def provider_country_matrix_by_year(fact: DataFrame, domain_validation: DataFrame, code_label: DataFrame, k: int = 25,
+                                    years: tuple[int, int] = REPORT_YEARS,
+                                    providers: Sequence[str] = PROVIDER_COUNTRIES) -> DataFrame:
+    """The provider matrix of each publication year, for the countries that lead in ``years``.
+
+    A year and country without any known provider country has no row; a listed provider that no row uses is NULL.
+    """
+    top = F.broadcast(top_country_ids(fact, k, years))
+    per_domain = (noninst_reprint_rows(fact, None).join(top, "country_id", "left_semi")
+                  .groupBy("pub_year", "country_id", "domain_name").agg(wsum().alias("n")))
+    provider = F.col("company_lowest_level_country")
+    cells = (per_domain.join(country_names(code_label), "country_id")
+             .join(provider_groups(domain_validation, code_label), "domain_name").groupBy("pub_year", "country")
+             .agg(F.sum("n").alias("total"), F.count(provider).alias("known"),
+                  *[F.sum(F.when(provider == p, F.col("n"))).alias(p) for p in providers]))
+    return cells.where("known > 0").select(
+        "pub_year", "country", *[ratio(F.col(f"`{p}`"), "total").alias(label_to_column_name(p)) for p in providers])
+
+
 def noninstitutional_domains(fact: DataFrame, code_label: DataFrame) -> DataFrame:
     """Every non-institutional domain, its reprint authorships (all years) and the author country dominating it.
 

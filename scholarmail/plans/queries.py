@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarmail.operators import approx, classifier, domains, quality, reports, sampling, staging
+from scholarmail.operators import approx, classifier, comparisons, domains, quality, releases, reports, sampling, staging
 from scholarmail.operators.staging import build_stages
 from scholarmail.plans import jobs, report_run
 from scholarmail.plans.fact_store import stored_fact
@@ -156,6 +156,11 @@ def provider_country_matrix(spark: SparkSession, folder: str) -> DataFrame:
                                            noninst_by_author_country(spark, folder))
 
 
+def provider_country_matrix_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return domains.provider_country_matrix_by_year(stored_fact(spark, folder), t["domain_validation"], t["code_label"])
+
+
 def noninstitutional_domains(spark: SparkSession, folder: str) -> DataFrame:
     return domains.noninstitutional_domains(stored_fact(spark, folder), _labels(spark, folder))
 
@@ -174,6 +179,44 @@ def noninst_domain_year_shares(spark: SparkSession, folder: str) -> DataFrame:
     return domains.noninst_domain_year_shares(stored_fact(spark, folder))
 
 
+# ---- comparisons ---------------------------------------------------------------------------------------------------
+
+def email_share_by_team_size(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.email_share_by_team_size(stored_fact(spark, folder))
+
+
+def first_last_institutional_gap_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.first_last_institutional_gap(stored_fact(spark, folder), _labels(spark, folder))
+
+
+def journal_noninstitutional_excess(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.journal_noninstitutional_excess(stored_fact(spark, folder))
+
+
+def noninstitutional_trend_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.noninstitutional_trend_decomposition(stored_fact(spark, folder))
+
+
+def retraction_odds_by_email_class(spark: SparkSession, folder: str) -> DataFrame:
+    return comparisons.retraction_odds_by_email_class(stored_fact(spark, folder))
+
+
+# ---- next release --------------------------------------------------------------------------------------------------
+
+def email_address_parsing(spark: SparkSession, folder: str) -> DataFrame:
+    """Username, host, subdomain and registered domain of every raw e-mail string."""
+    t = Tables(spark, folder)
+    return releases.parse_addresses(t["email_address"], t["domain_validation"])
+
+
+def domain_classification_release(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the next release of the domain classification to the new folder ``out`` and return it."""
+    t = Tables(spark, folder)
+    out = out or work_folder(spark, "domain_classification", new_run_id())
+    releases.next_classification(t["email_address"], t["domain_validation"]).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # ---- validation and data quality -------------------------------------------------------------------------------------
 
 def validation_counts(spark: SparkSession, folder: str) -> DataFrame:
