@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scholarmail.llm.storage import written
 from scholarmail.llm.textbytes import TextBlock, append_columns, blocks, mix, owner, windows
 
 ROUNDS = 2
@@ -30,7 +31,7 @@ EDGE = (1 << ROUNDS) - 1
 TAG_BYTES = 5       # of a window's hash, compared among the windows that share a symbol
 
 _U = np.uint64
-_FILED = "symbol long, doc_key long, start int, n int, tags binary"
+_FILED = "symbol long, doc_key long, text_key long, start int, n int, tags binary"
 
 
 def recompress(names: np.ndarray, text: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
@@ -56,6 +57,14 @@ def _sliding_min(values: np.ndarray, k: int) -> np.ndarray:
     return np.minimum(low[:len(values) - k + 1], low[k - span:]) if k > span else low
 
 
+def _numbered(*keys: np.ndarray) -> np.ndarray:
+    """Numbers that rise wherever one of the keys changes."""
+    new = np.zeros(len(keys[0]), dtype=np.int64)
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return np.cumsum(new)
+
+
 def _later(groups: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
     """Which items have an earlier one of the same group; items come ordered by place (doc, start)."""
     order = np.argsort(groups, kind="stable")
@@ -72,7 +81,7 @@ def _file_windows(width: int):
     tags unless the block itself holds earlier copies of them."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _ in blocks(batches, "text"):
-            part = part.take(pa.array(np.argsort(part.column("doc_key").to_numpy(), kind="stable")))
+            part = part.take(pa.array(np.lexsort((part.column("text_key").to_numpy(), part.column("doc_key").to_numpy()))))
             block = TextBlock(part.column("text"))
             starts, ends = block.words()
             h, firsts = block.span_hash(starts, ends), block.first_of(starts)
@@ -84,31 +93,34 @@ def _file_windows(width: int):
             size = np.diff(np.append(first_word, len(h)))
             ranked = np.repeat((names & _U(0xFFFFFFFF00000000)) | first_word.astype(np.uint64), size)
             anchor = (_sliding_min(ranked, width - 2 * EDGE)[at + EDGE] & _U(0xFFFFFFFF)).astype(np.int64)
-            doc = part.column("doc_key").to_numpy()[text[at]]
+            doc_key, text_key = part.column("doc_key").to_numpy(), part.column("text_key").to_numpy()
+            doc = _numbered(doc_key, text_key)[text[at]]
             start = at - firsts[text[at]]
             later = _later(content, doc, start)
 
             cut = np.append(True, (anchor[1:] != anchor[:-1]) & ~(later[1:] & later[:-1]) | (later[1:] != later[:-1])
                             | (at[1:] != at[:-1] + 1) | (text[at][1:] != text[at][:-1]))
             row = np.flatnonzero(cut)
+            doc_key, text_key = doc_key[text[at][row]], text_key[text[at][row]]
             n = np.diff(np.append(row, len(at)))
             # The symbol is specified further by the word after it, which every window filed here holds as well.
             key = mix(ranked[anchor[row]] & _U(0xFFFFFFFF00000000)) ^ h[anchor[row]] ^ mix(h[anchor[row] + 1])
             known = later[row]
-            key[known] = mix(doc[row][known].astype(np.uint64) + start[row][known].astype(np.uint64))
+            key[known] = mix((doc_key ^ text_key)[known].astype(np.uint64) + start[row][known].astype(np.uint64))
             tags = content[~later].view(np.uint8).reshape(-1, 8)[:, 8 - TAG_BYTES:].tobytes()
             offsets = np.append(0, np.cumsum(np.where(known, 0, n) * TAG_BYTES)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key.view(np.int64)), pa.array(doc[row]), pa.array(start[row].astype(np.int32)),
-                 pa.array(n.astype(np.int32)),
+                [pa.array(key.view(np.int64)), pa.array(doc_key), pa.array(text_key),
+                 pa.array(start[row].astype(np.int32)), pa.array(n.astype(np.int32)),
                  pa.Array.from_buffers(pa.binary(), len(row), [None, pa.py_buffer(offsets), pa.py_buffer(tags)])],
-                names=["symbol", "doc_key", "start", "n", "tags"])
+                names=["symbol", "doc_key", "text_key", "start", "n", "tags"])
     return run
 
 
 def _repeated_windows(rows: pa.Table) -> pa.RecordBatch:
-    """(doc_key, start, n) of consecutive windows that occurred earlier; whole symbol groups, ordered by place."""
-    symbol, doc = rows["symbol"].to_numpy(), rows["doc_key"].to_numpy()
+    """(doc_key, text_key, start, n) of consecutive windows that occurred earlier; whole symbol groups, ordered by place."""
+    symbol, doc_key, text_key = (rows[name].to_numpy() for name in ("symbol", "doc_key", "text_key"))
+    doc = _numbered(symbol, doc_key, text_key)
     start, n = rows["start"].to_numpy().astype(np.int64), rows["n"].to_numpy().astype(np.int64)
     tags = rows["tags"].combine_chunks()
     tags = tags.chunk(0) if isinstance(tags, pa.ChunkedArray) else tags
@@ -130,11 +142,12 @@ def _repeated_windows(rows: pa.Table) -> pa.RecordBatch:
     later = _later((group[row].astype(np.uint64) << _U(8 * TAG_BYTES)) | tag, doc[shared][row], where)
     hit = np.flatnonzero(later)
     new = np.flatnonzero(np.append(True, (row[hit][1:] != row[hit][:-1]) | (hit[1:] != hit[:-1] + 1))[:len(hit)])
+    found = np.concatenate((np.flatnonzero(known), shared[row[hit][new]]))
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate((doc[known], doc[shared][row][hit][new]))),
+        [pa.array(doc_key[found]), pa.array(text_key[found]),
          pa.array(np.concatenate((start[known], where[hit][new])).astype(np.int32)),
          pa.array(np.concatenate((n[known], np.diff(np.append(new, len(hit))))).astype(np.int32))],
-        names=["doc_key", "start", "n"])
+        names=["doc_key", "text_key", "start", "n"])
 
 
 def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,27 +168,38 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
-    """(doc_key, spans) for each document with windows that start earlier in the corpus: ``n`` consecutive windows from
-    word ``start`` on, for each span. ``docs`` has doc_key (long) and text."""
+    """(doc_key, text_key, spans) for each document with windows that start earlier in the corpus: ``n`` consecutive
+    windows from word ``start`` on, for each span. ``docs`` has doc_key and text_key (both long), which name a document
+    and order the corpus, and text."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filed = docs.select("doc_key", "text").mapInArrow(_file_windows(width), _FILED)
-    return (filed.repartition(parts, "symbol").sortWithinPartitions("symbol", "doc_key", "start")
-            .mapInArrow(_compare, "doc_key long, start int, n int")
-            .groupBy("doc_key").agg(F.collect_list(F.struct("start", "n")).alias("spans")))
+    filed = docs.select("doc_key", "text_key", "text").mapInArrow(_file_windows(width), _FILED)
+    return (filed.repartition(parts, "symbol").sortWithinPartitions("symbol", "doc_key", "text_key", "start")
+            .mapInArrow(_compare, "doc_key long, text_key long, start int, n int")
+            .groupBy("doc_key", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("spans")))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with doc_key and text_key. Rows without a doc_id are numbered, and stored so that the numbers stay."""
+    named = docs.where("doc_id is not null").withColumns({"doc_key": F.col("doc_id").cast("long"),
+                                                          "text_key": F.xxhash64("text")})
+    unnamed = docs.where("doc_id is null").withColumns({"doc_key": F.lit((1 << 63) - 1),
+                                                        "text_key": F.monotonically_increasing_id()})
+    return named.unionByName(written(unnamed, "unnamed"))
 
 
 def cut_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     """``docs`` with ``n_words``, ``n_removed`` and ``kept_text``: the words left, joined by single spaces.
 
     A word goes if any window of ``width`` consecutive words around it also starts earlier: in a document with a
-    smaller doc_id, or before it in the same document. Null ids come last in that order. Rows that share a doc_id
-    count as one document, so their copies do not remove each other. Null texts have no words. Input columns with the
+    smaller doc_id, or before it in the same document. Different texts with one doc_id are documents of their own, in the
+    order of their hashes; rows that share doc_id and text count as one document, so they do not remove each other. Every
+    row with a null id is a document of its own, and these come last. Null texts have no words. Input columns with the
     names of the new ones are replaced.
     """
     if width <= 2 * EDGE:
         raise ValueError(f"width must exceed {2 * EDGE}")
-    keyed = docs.withColumn("doc_key", F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)))
-    joined = keyed.join(repeated_passages(keyed, width), "doc_key", "left").drop("doc_key")
+    keyed = _keyed(docs)
+    joined = keyed.join(repeated_passages(keyed, width), ["doc_key", "text_key"], "left").drop("doc_key", "text_key")
     return _without_spans(joined, width)
 
 
