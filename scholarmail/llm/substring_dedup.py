@@ -9,7 +9,8 @@ the window and hide it.)
 
 Every window of ``width`` words is filed under the symbol with the smallest name in its undisturbed interior. Equal
 windows therefore meet under the same symbol, where comparing window hashes tells repeats from chance meetings and
-finds the earliest occurrence. Blocks of text first settle the repeats among themselves, so a passage that a large
+finds the earliest occurrence. Symbols with very many windows are found in a sample of the documents; their windows are
+filed under their own hashes instead, which spreads them out and still lets equal ones meet. Blocks of text first settle the repeats among themselves, so a passage that a large
 part of all documents share arrives once per block and not once per document.
 """
 
@@ -28,7 +29,9 @@ from scholarmail.llm.textbytes import TextBlock, append_columns, blocks, mix, ow
 
 ROUNDS = 2
 EDGE = (1 << ROUNDS) - 1
-TAG_BYTES = 5       # of a window's hash, compared among the windows that share a symbol
+TAG_BYTES = 8       # the whole hash of a window, compared among the windows that share a symbol
+LARGE = 1 << 19     # windows under one symbol from which on they are spread out
+SAMPLED = 1 / 16    # of the documents, to find such symbols
 
 _U = np.uint64
 _FILED = "symbol long, doc_key long, text_key long, start int, n int, tags binary"
@@ -65,20 +68,22 @@ def _numbered(*keys: np.ndarray) -> np.ndarray:
     return np.cumsum(new)
 
 
-def _later(groups: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
-    """Which items have an earlier one of the same group; items come ordered by place (doc, start)."""
-    order = np.argsort(groups, kind="stable")
-    ordered = groups[order]
-    new = np.append(True, ordered[1:] != ordered[:-1])[:len(order)]
+def _later(group: np.ndarray | None, content: np.ndarray, doc: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which items have an earlier one of the same group and content; items come ordered by place (doc, start)."""
+    order = np.argsort(content, kind="stable") if group is None else np.lexsort((content, group))
+    new = np.append(True, content[order][1:] != content[order][:-1])[:len(order)]
+    if group is not None:
+        new[1:] |= group[order][1:] != group[order][:-1]
     first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
-    later = np.zeros(len(groups), dtype=bool)
+    later = np.zeros(len(content), dtype=bool)
     later[order] = (doc[order] != doc[first]) | (start[order] != start[first])
     return later
 
 
-def _file_windows(width: int):
+def _file_windows(width: int, large: np.ndarray):
     """Windows of each block filed under their symbols: a row lists consecutive windows of one text and symbol, with
-    tags unless the block itself holds earlier copies of them."""
+    tags unless the block itself holds earlier copies of them. Windows of ``large`` symbols (sorted) have rows and keys
+    of their own."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, _ in blocks(batches, "text"):
             part = part.take(pa.array(np.lexsort((part.column("text_key").to_numpy(), part.column("doc_key").to_numpy()))))
@@ -96,18 +101,20 @@ def _file_windows(width: int):
             doc_key, text_key = part.column("doc_key").to_numpy(), part.column("text_key").to_numpy()
             doc = _numbered(doc_key, text_key)[text[at]]
             start = at - firsts[text[at]]
-            later = _later(content, doc, start)
+            later = _later(None, content, doc, start)
 
+            # The symbol is specified further by the word after it, which every window filed here holds as well.
+            key = mix(ranked[anchor] & _U(0xFFFFFFFF00000000)) ^ h[anchor] ^ mix(h[anchor + 1])
+            spread = np.isin(key, large) & ~later
+            key[spread] = mix(content[spread])
             cut = np.append(True, (anchor[1:] != anchor[:-1]) & ~(later[1:] & later[:-1]) | (later[1:] != later[:-1])
-                            | (at[1:] != at[:-1] + 1) | (text[at][1:] != text[at][:-1]))
+                            | (at[1:] != at[:-1] + 1) | (text[at][1:] != text[at][:-1]) | spread[1:] | spread[:-1])
             row = np.flatnonzero(cut)
             doc_key, text_key = doc_key[text[at][row]], text_key[text[at][row]]
             n = np.diff(np.append(row, len(at)))
-            # The symbol is specified further by the word after it, which every window filed here holds as well.
-            key = mix(ranked[anchor[row]] & _U(0xFFFFFFFF00000000)) ^ h[anchor[row]] ^ mix(h[anchor[row] + 1])
-            known = later[row]
+            key, known = key[row], later[row]
             key[known] = mix((doc_key ^ text_key)[known].astype(np.uint64) + start[row][known].astype(np.uint64))
-            tags = content[~later].view(np.uint8).reshape(-1, 8)[:, 8 - TAG_BYTES:].tobytes()
+            tags = content[~later].tobytes()
             offsets = np.append(0, np.cumsum(np.where(known, 0, n) * TAG_BYTES)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(key.view(np.int64)), pa.array(doc_key), pa.array(text_key),
@@ -133,13 +140,9 @@ def _repeated_windows(rows: pa.Table) -> pa.RecordBatch:
     length = n[shared]
     row = np.repeat(np.arange(len(shared)), length)
     inner = np.arange(len(row)) - np.repeat(np.cumsum(length) - length, length)
-    data = np.frombuffer(tags.buffers()[2] or b"", np.uint8)
-    at = offsets[:-1][shared][row] + inner * TAG_BYTES
-    tag = np.zeros(len(row), dtype=np.uint64)
-    for j in range(TAG_BYTES):
-        tag |= data[at + j].astype(np.uint64) << _U(8 * j)
+    tag = np.frombuffer(tags.buffers()[2] or b"", np.uint64)[offsets[:-1][shared][row] // TAG_BYTES + inner]
     where = start[shared][row] + inner
-    later = _later((group[row].astype(np.uint64) << _U(8 * TAG_BYTES)) | tag, doc[shared][row], where)
+    later = _later(group[row], tag, doc[shared][row], where)
     hit = np.flatnonzero(later)
     new = np.flatnonzero(np.append(True, (row[hit][1:] != row[hit][:-1]) | (hit[1:] != hit[:-1] + 1))[:len(hit)])
     found = np.concatenate((np.flatnonzero(known), shared[row[hit][new]]))
@@ -167,12 +170,21 @@ def _compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _repeated_windows(pa.Table.from_batches(waiting))
 
 
+def _large_symbols(docs: DataFrame, width: int) -> np.ndarray:
+    """Symbols under which some ``LARGE`` windows or more are filed, by a sample; at most one for that many windows."""
+    filed = docs.sample(SAMPLED, seed=1).mapInArrow(_file_windows(width, np.zeros(0, np.uint64)), _FILED)
+    counted = filed.where(F.octet_length("tags") > 0).groupBy("symbol").agg(F.sum("n").alias("n"))
+    found = counted.where(F.col("n") >= LARGE * SAMPLED).select("symbol").toArrow()["symbol"].to_numpy()
+    return np.sort(found.view(np.uint64))
+
+
 def repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     """(doc_key, text_key, spans) for each document with windows that start earlier in the corpus: ``n`` consecutive
     windows from word ``start`` on, for each span. ``docs`` has doc_key and text_key (both long), which name a document
     and order the corpus, and text."""
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    filed = docs.select("doc_key", "text_key", "text").mapInArrow(_file_windows(width), _FILED)
+    docs = docs.select("doc_key", "text_key", "text")
+    filed = docs.mapInArrow(_file_windows(width, _large_symbols(docs, width)), _FILED)
     return (filed.repartition(parts, "symbol").sortWithinPartitions("symbol", "doc_key", "text_key", "start")
             .mapInArrow(_compare, "doc_key long, text_key long, start int, n int")
             .groupBy("doc_key", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("spans")))
