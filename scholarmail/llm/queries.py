@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scholarmail.llm.collocations import collocations
+from scholarmail.llm.importance import importance_sample
 from scholarmail.llm.language_id import identify_language, language_profiles
 from scholarmail.llm.mixing import WORDS, mix_sources
 from scholarmail.llm.near_dedup import near_duplicate_classes
@@ -13,6 +15,7 @@ from scholarmail.llm.quality_classifier import score_quality, train_quality
 from scholarmail.llm.samples import fold
 from scholarmail.llm.segmentation import load_vocabulary, sample_segmentations
 from scholarmail.llm.sharding import interleave_shards
+from scholarmail.llm.simhash_dedup import simhash_components
 from scholarmail.llm.substring_dedup import cut_repeated_passages
 from scholarmail.llm.toxicity import score_toxicity, train_toxicity
 from scholarmail.llm.vector_search import top_by_inner_product
@@ -94,3 +97,20 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     samples = sample_segmentations(docs, load_vocabulary(), k=2).select("doc_id", F.explode("samples").alias("s"))
     return samples.select("doc_id", "s.sample", F.size("s.pieces").alias("n_pieces"), "s.log_prob", "s.inclusion", "s.pieces")
+
+
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of every document and the smallest doc_id that similar fingerprints lead to."""
+    found = simhash_components(_table(spark, folder, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def frequent_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best phrases of two and three words in each language."""
+    return collocations(_table(spark, folder, "documents"), longest=3, least=10, top=2000)
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn so that their words are distributed like those of the benchmark."""
+    return importance_sample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
