@@ -1,51 +1,113 @@
 """Phrases whose words keep company, mined from counts of the longest word windows alone.
 
-Every word opens one window with the words after it, as lead columns, padded where its piece of text ends. Only these
+Every word opens one window with the words that lead on from it, shorter where its piece of text ends. Only these
 windows are counted. Each contiguous phrase starts at exactly one word, so the count of any shorter phrase is the sum over
 the windows that begin with it: a ``ROLLUP`` over the window's columns gives the counts of all lengths at once, and no
 n-gram is ever exploded for a length of its own.
 
+Almost all windows of a corpus are rare. They travel packed, as lines of text under a bucket that their first two words
+decide. A bucket thus sees all windows of a phrase and cuts back those that cannot be frequent phrases to the part that may
+be one, so that few distinct windows reach the ``ROLLUP`` and no count changes.
+
 Phrases are then cut in two at each place and compared with how often both parts occur. Those parts occur at least as
 often as the phrase, so all joins run on frequent phrases only.
 """
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scholarmail.llm.storage import written
+from scholarmail.llm.textbytes import TextBlock, blocks, byte_table, mix, owner
 
-PIECE_ENDS = r"[.,;:!?\x0A-\x0D]"
 SCALE = 1_000_000
-
-
-def window_counts(docs: DataFrame, longest: int) -> DataFrame:
-    """(lang, w1 .. w<longest>, n): how often each window of words occurs; "" pads windows at the end of a piece."""
-    lower = F.translate(F.coalesce("text", F.lit("")), ascii_uppercase, ascii_lowercase)
-    pieces = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"),
-                         F.explode(F.split(lower, PIECE_ENDS)).alias("piece"))
-    words = pieces.select("lang", F.array_remove(F.split("piece", r"[\x20\x09]+"), "").alias("words")).where("size(words) > 0")
-
-    def window(word: Column, place: Column) -> Column:
-        after = [F.coalesce(F.get("words", place + k), F.lit("")).alias(f"w{k + 1}") for k in range(1, longest)]
-        return F.struct(word.alias("w1"), *after)
-
-    opened = words.select("lang", F.explode(F.transform("words", window)).alias("w")).select("lang", "w.*")
-    return opened.groupBy("lang", *[f"w{k}" for k in range(1, longest + 1)]).agg(F.count("*").alias("n"))
+BUCKET_BITS = 10
+
+_PIECE_END = byte_table(b".,;:!?\n\x0b\x0c\r")
+_BETWEEN = _PIECE_END | byte_table(b" \t")
+_U = np.uint64
+
+
+def _spliced(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, closing: int) -> tuple[np.ndarray, np.ndarray]:
+    """The given spans laid end to end with a closing byte each, and where each one starts there (and the total)."""
+    at = np.append(0, np.cumsum(sizes + 1))
+    out = np.full(at[-1], closing, dtype=np.uint8)
+    place = np.arange(at[-1]) - np.repeat(at[:-1], sizes + 1)
+    inside = place < np.repeat(sizes, sizes + 1)
+    out[inside] = data[(place + np.repeat(starts, sizes + 1))[inside]]
+    return out, at
+
+
+def _pack_windows(longest: int):
+    """Rows (bucket, lang, windows): the windows that start in a block of text, one per line with single spaces."""
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, block in blocks(batches, "text"):
+            block.data = block.data + np.where((block.data >= 65) & (block.data <= 90), 32, 0).astype(np.uint8)
+            starts, ends = block.runs(~_BETWEEN[block.data])
+            if not len(starts):
+                continue
+            text = owner(block.first_of(starts))
+            piece = np.append(0, np.cumsum(_PIECE_END[block.data]))[starts] + text
+            n = len(starts)
+            last = np.searchsorted(piece, piece, side="right") - 1      # of the piece
+            last = np.minimum(last, np.arange(n) + longest - 1)
+            names, lang = np.unique(np.array(part.column("lang").to_pylist(), dtype=object).astype(str), return_inverse=True)
+            lang = lang[text]
+
+            h = block.span_hash(starts, ends)
+            after = np.where(last > np.arange(n), np.append(h[1:], _U(0)), _U(0))
+            pair = mix(mix(h) + after)
+            bucket = (pair >> _U(64 - BUCKET_BITS)).astype(np.int64)
+            order = np.lexsort((pair, lang))        # equal pairs side by side compress well
+            joined, at = _spliced(block.data, starts, ends - starts, ord(" "))
+            size = at[last + 1] - 1 - at[:-1]
+            lines, cut = _spliced(joined, at[:-1][order], size[order], ord("\n"))
+            key = lang[order] * (1 << BUCKET_BITS) + bucket[order]
+            first = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+            rows = pa.Array.from_buffers(pa.large_string(), len(first),
+                                         [None, pa.py_buffer(np.append(cut[first], cut[-1])), pa.py_buffer(lines)])
+            yield pa.RecordBatch.from_arrays([pa.array(bucket[order][first].astype(np.int32)),
+                                              pa.array(names[lang[order][first]], pa.string()), rows.cast(pa.string())],
+                                             names=["bucket", "lang", "windows"])
+    return run
+
+
+def window_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
+    """(lang, phrase, n): how often each window of up to ``longest`` words occurs. A window whose first words, and some
+    more, occur less than ``least`` times together counts as one of those first words alone."""
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    packed = (docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
+              .mapInArrow(_pack_windows(longest), "bucket int, lang string, windows string").repartition(parts, "bucket"))
+    # Everything below is grouped within buckets, so it needs no further shuffle.
+    counted = (packed.select("bucket", "lang", F.explode(F.split("windows", "\n")).alias("phrase")).where("phrase <> ''")
+               .groupBy("bucket", "lang", "phrase").agg(F.count("*").alias("n")).withColumn("all", F.col("n")))
+    for words in range(longest, 1, -1):
+        rare = (F.col("all") < least) & (F.substring_index("phrase", " ", words - 1) != F.col("phrase"))
+        counted = (counted.withColumn("phrase", F.when(rare, F.substring_index("phrase", " ", words - 1)).otherwise(F.col("phrase")))
+                   .groupBy("bucket", "lang", "phrase").agg(F.sum("n").alias("n")))
+        if words > 2:
+            start = Window.partitionBy("bucket", "lang", F.substring_index("phrase", " ", words - 1))
+            counted = counted.withColumn("all", F.sum("n").over(start))
+    return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 
 def phrase_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
     """(lang, phrase, words, n) of every phrase of up to ``longest`` words that occurs ``least`` times or more in its
     language; the phrase of no words stands for all words of the language."""
     names = [f"w{k}" for k in range(1, longest + 1)]
-    summed = window_counts(docs, longest).rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
-    # The grouping id has a bit for every column that was summed over, the last column lowest.
-    words = F.lit(longest) - F.length(F.regexp_replace(F.bin("left_out"), "0", ""))
+    word = F.split("phrase", " ")
+    windows = window_counts(docs, longest, least).select(
+        "lang", "n", *[F.coalesce(F.get(word, k), F.lit("")).alias(name) for k, name in enumerate(names)])
+    summed = windows.rollup("lang", *names).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
+    # The grouping id has a bit for every column that was summed over.
+    words = (longest - F.bit_count("left_out")).cast("int")
     last = F.element_at(F.array(*names), F.greatest(F.col("words"), F.lit(1)))
-    return (summed.withColumn("words", words.cast("int")).where("words >= 0")
+    return (summed.withColumn("words", words).where("words >= 0")
             .where((F.col("words") == 0) | ((last != "") & (F.col("n") >= least)))
             .select("lang", F.concat_ws(" ", *names).alias("phrase"), "words", "n"))
 

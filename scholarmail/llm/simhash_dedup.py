@@ -30,6 +30,7 @@ REACH = 4
 SEGMENTS = ((0, 22), (22, 43), (43, 64))        # first and past-the-last bit
 BLOCK_ROWS = 8192
 FEW = 48            # groups up to this size are compared all at once
+SLOTS = 1 << 16     # at most so many rows are broadcast to find the members of large groups
 CHUNK = 1 << 16     # shingles whose bits are counted at a time
 
 
@@ -152,8 +153,12 @@ def _links(prints: DataFrame) -> DataFrame:
     filed = prints.select("simhash", F.explode(_variants("simhash")).alias("variant"))
     met = written(filed.repartition(parts, "variant").sortWithinPartitions("variant")
                   .mapInArrow(_meet, "a long, b long, large long"), "simhash_links")
-    # Blocks of the large groups, by hash; each two of them meet in one task.
-    large = filed.join(met.where("large is not null").select(F.col("large").alias("variant")), "variant")
+    # Blocks of the large groups, by hash; each two of them meet in one task. A bounded list of slots that hold such a group
+    # goes first, so that the rest of the index is not shuffled again.
+    named = met.where("large is not null").select(F.col("large").alias("variant"))
+    slot = F.pmod(F.hash("variant"), F.lit(SLOTS))
+    large = (filed.withColumn("slot", slot).join(F.broadcast(named.select(slot.alias("slot")).distinct()), "slot", "left_semi")
+             .join(named, "variant", "left_semi").drop("slot"))
     blocks = large.groupBy("variant").agg((F.ceil(F.count("*") / BLOCK_ROWS) + 1).cast("int").alias("blocks"))
     own = large.join(blocks, "variant").withColumn("own", F.pmod(F.hash("simhash"), F.col("blocks")))
     other = own.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("own <> other")
