@@ -27,6 +27,8 @@ from scholarmail.llm.textbytes import TextBlock, blocks, byte_table, mix, owner
 
 SCALE = 1_000_000
 BUCKET_BITS = 10
+SPREAD = 16             # buckets for the windows of one first word
+BLOCK_BYTES = 1 << 20
 
 _PIECE_END = byte_table(b".,;:!?\n\x0b\x0c\r")
 _BETWEEN = _PIECE_END | byte_table(b" \t")
@@ -46,7 +48,7 @@ def _spliced(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, closing: i
 def _pack_windows(longest: int):
     """Rows (bucket, lang, windows): the windows that start in a block of text, one per line with single spaces."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, block in blocks(batches, "text"):
+        for part, block in blocks(batches, "text", BLOCK_BYTES):
             block.data = block.data + np.where((block.data >= 65) & (block.data <= 90), 32, 0).astype(np.uint8)
             starts, ends = block.runs(~_BETWEEN[block.data])
             if not len(starts):
@@ -61,9 +63,8 @@ def _pack_windows(longest: int):
 
             h = block.span_hash(starts, ends)
             after = np.where(last > np.arange(n), np.append(h[1:], _U(0)), _U(0))
-            pair = mix(mix(h) + after)
-            bucket = (pair >> _U(64 - BUCKET_BITS)).astype(np.int64)
-            order = np.lexsort((pair, lang))        # equal pairs side by side compress well
+            bucket = (mix(mix(h) + mix(after) % _U(SPREAD)) >> _U(64 - BUCKET_BITS)).astype(np.int64)
+            order = np.lexsort((mix(h) + after, bucket, lang))        # equal pairs side by side compress well
             joined, at = _spliced(block.data, starts, ends - starts, ord(" "))
             size = at[last + 1] - 1 - at[:-1]
             lines, cut = _spliced(joined, at[:-1][order], size[order], ord("\n"))
@@ -85,14 +86,17 @@ def window_counts(docs: DataFrame, longest: int, least: int) -> DataFrame:
               .mapInArrow(_pack_windows(longest), "bucket int, lang string, windows string").repartition(parts, "bucket"))
     # Everything below is grouped within buckets, so it needs no further shuffle.
     counted = (packed.select("bucket", "lang", F.explode(F.split("windows", "\n")).alias("phrase")).where("phrase <> ''")
-               .groupBy("bucket", "lang", "phrase").agg(F.count("*").alias("n")).withColumn("all", F.col("n")))
+               .groupBy("bucket", "lang", "phrase").agg(F.count("*").alias("n")).withColumn("total", F.col("n")))
     for words in range(longest, 1, -1):
-        rare = (F.col("all") < least) & (F.substring_index("phrase", " ", words - 1) != F.col("phrase"))
-        counted = (counted.withColumn("phrase", F.when(rare, F.substring_index("phrase", " ", words - 1)).otherwise(F.col("phrase")))
-                   .groupBy("bucket", "lang", "phrase").agg(F.sum("n").alias("n")))
-        if words > 2:
-            start = Window.partitionBy("bucket", "lang", F.substring_index("phrase", " ", words - 1))
-            counted = counted.withColumn("all", F.sum("n").over(start))
+        # ``n`` counts windows that go on no further, ``total`` all that begin so. Each phrase passes its total on to its
+        # first words, and a rare one its windows too.
+        start = F.substring_index("phrase", " ", words - 1)
+        here = (start != F.col("phrase")) & (F.substring_index("phrase", " ", words) == F.col("phrase"))
+        own = F.struct("phrase", "n", "total")
+        left = F.struct(start.alias("phrase"), F.when(F.col("total") < least, F.col("n")).otherwise(0).alias("n"), "total")
+        rows = F.when(~here, F.array(own)).when(F.col("total") < least, F.array(left)).otherwise(F.array(own, left))
+        counted = (counted.select("bucket", "lang", F.explode(rows).alias("row")).select("bucket", "lang", "row.*")
+                   .groupBy("bucket", "lang", "phrase").agg(F.sum("n").alias("n"), F.sum("total").alias("total")))
     return counted.groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
 
 

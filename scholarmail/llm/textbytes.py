@@ -125,14 +125,14 @@ def windows(h: np.ndarray, firsts: np.ndarray, k: int) -> tuple[np.ndarray, np.n
     return at, mix(acc[at])
 
 
-def blocks(batches: Iterable[pa.RecordBatch], text: str) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
-    """The batches cut into blocks of bounded text size."""
+def blocks(batches: Iterable[pa.RecordBatch], text: str, size: int = BLOCK_BYTES) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+    """The batches cut into blocks of at most ``size`` bytes of text (or one longer text)."""
     for batch in batches:
         column = batch.column(batch.schema.get_field_index(text))
         whole = TextBlock(column)
         start = 0
         while start < batch.num_rows:
-            end = int(np.searchsorted(whole.bounds, whole.bounds[start] + BLOCK_BYTES, side="right")) - 1
+            end = int(np.searchsorted(whole.bounds, whole.bounds[start] + size, side="right")) - 1
             end = min(max(end, start + 1), batch.num_rows)
             part = batch.slice(start, end - start)
             yield part, TextBlock(column.slice(start, end - start))
