@@ -4,7 +4,9 @@ The pieces of a SentencePiece vocabulary span a lattice over each text. Segmenta
 segmentation has its log probability perturbed by Gumbel noise, and those with the highest perturbed values are a sample
 without replacement. They are found by a best-first (A*) search from the top down. After a segmentation has been emitted,
 the search frontier holds, for each word, all segmentations that agree with it before the word and differ there; the
-perturbed maximum of such a set is drawn from its total probability, and the best set gives the next segmentation.
+perturbed maximum of such a set is drawn from its total probability, and the best set gives the next segmentation. At the
+word where it branches off, it is drawn from the lattice without the segmentations already used there, so even the least
+likely ones are reached.
 
 No piece crosses from a word into the space after it, so the lattice of a text is a chain of small lattices, built once
 for each distinct word of a block of texts. Piece probabilities follow Zipf's law by the piece's rank in the vocabulary.
@@ -15,6 +17,7 @@ returns every text exactly. All draws are seeded by the row key.
 from __future__ import annotations
 
 import os
+import random
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -28,7 +31,8 @@ from scholarmail.llm.textbytes import TextBlock, blocks, mix, uniform
 
 _U = np.uint64
 BYTE_LOG_PROB = -25.0
-LEAST_MASS = 1e-3       # alternatives of a word that are together less likely are not explored
+LEAST_MASS = 1e-18      # of the alternatives of a word, where rounding leaves none
+BLOCK_BYTES = 1 << 20   # of text whose lattices are held at a time
 
 SAMPLES = "array<struct<sample:int,log_prob:double,inclusion:double,pieces:array<int>>>"
 
@@ -145,11 +149,13 @@ class _Lattices:
         running = np.concatenate(([0.0], np.cumsum(np.exp(self.log_prob))))
         self.reach = running[1:] - running[self.opening[head]]
         self.reach[self.opening[head + 1] - 1] = 2.0        # the last edge of a node takes what rounding leaves
+        # Single bytes always lead through a word, so it has alternatives if it has more edges than bytes.
+        self.forks = self.opening[self.last + 1] - self.opening[self.first] > size
 
-    def walk(self, word: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Draw a segmentation for each occurrence of a word. Returns its name and log probability, and for all pieces
-        together: occurrence, number from the end, piece."""
-        name, logp = np.zeros(len(word), np.uint64), np.zeros(len(word))
+    def walk(self, word: np.ndarray, seed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Draw a segmentation for each occurrence of a word. Returns its log probability, and for all pieces together:
+        occurrence, number from the end, piece."""
+        logp = np.zeros(len(word))
         live, node = np.arange(len(word)), self.last[word]
         goal, at, steps, pieces = self.first[word], [], [], []
         step = 0
@@ -163,13 +169,50 @@ class _Lattices:
             steps.append(np.full(len(live), step))
             pieces.append(self.piece[edge])
             logp[live] += self.log_prob[edge]
-            name[live] = mix(name[live] + self.piece[edge].astype(np.uint64) + _U(1))
             node = self.tail[edge]
             on = node > goal[live]
             live, node = live[on], node[on]
             step += 1
         none = np.zeros(0, np.int64)
-        return name, logp, *(np.concatenate([none, *x]) for x in (at, steps, pieces))
+        return logp, *(np.concatenate([none, *x]) for x in (at, steps, pieces))
+
+    def _edges(self, node: int) -> Iterator[tuple[int, int, float]]:
+        """Piece, node before it and log probability of each way into a node."""
+        own = slice(self.opening[node], self.opening[node + 1])
+        return zip(self.piece[own].tolist(), self.tail[own].tolist(), self.log_prob[own].tolist())
+
+    def unused(self, word: int, used: list[list[int]]) -> tuple[list[dict[int, int]], list[float]]:
+        """The tree of the ``used`` segmentations of a word, read from its end (for each place: piece to next place), and the
+        probability of all other segmentations that go on from each place."""
+        first, tree, nodes = int(self.first[word]), [{}], [int(self.last[word])]
+        for path in used:
+            place = 0
+            for piece in path:
+                if piece not in tree[place]:
+                    tree[place][piece] = len(tree)
+                    tree.append({})
+                    nodes.append(next(tail for p, tail, _ in self._edges(nodes[place]) if p == piece))
+                place = tree[place][piece]
+        rest = [0.0] * len(tree)
+        for place in range(len(tree) - 1, -1, -1):      # places further on have higher numbers
+            if nodes[place] > first:
+                rest[place] = sum(np.exp(logp) * (rest[tree[place][p]] if p in tree[place] else 1.0)
+                                  for p, _, logp in self._edges(nodes[place]))
+        return tree, rest
+
+    def draw_unused(self, word: int, used: list[list[int]], seed: int) -> tuple[list[int], float]:
+        """Draw one of the segmentations of a word that are not ``used``: its pieces from the end and log probability."""
+        tree, rest = self.unused(word, used)
+        rng, pieces, total = random.Random(seed), [], 0.0
+        node, place = int(self.last[word]), 0
+        while node > self.first[word]:
+            edges = [(p, tail, logp, np.exp(logp) * (rest[tree[place][p]] if place is not None and p in tree[place] else 1.0))
+                     for p, tail, logp in self._edges(node)]
+            piece, node, logp, _ = rng.choices(edges, [e[3] for e in edges])[0]
+            place = None if place is None else tree[place].get(piece)
+            pieces.append(piece)
+            total += logp
+        return pieces, total
 
 
 def _truncated_gumbel(log_mass: np.ndarray, ceiling: np.ndarray, seed: np.ndarray) -> np.ndarray:
@@ -178,7 +221,19 @@ def _truncated_gumbel(log_mass: np.ndarray, ceiling: np.ndarray, seed: np.ndarra
         return -np.logaddexp(-ceiling, np.log(-np.log(uniform(seed))) - log_mass)
 
 
-def _sample_block(texts: TextBlock, keys: np.ndarray, k: int, index: _Index) -> list[list[dict]]:
+Sample = tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]      # as ``walk`` returns them
+
+
+def _paths(sample: Sample, at: np.ndarray) -> dict[int, list[int]]:
+    """The pieces, from the end, that a sample has for the words at the given places."""
+    _, where, step, piece = sample
+    own = np.flatnonzero(np.isin(where, at))
+    own = own[np.lexsort((step[own], where[own]))]
+    cut = np.flatnonzero(np.append(True, where[own][1:] != where[own][:-1])[:len(own)])
+    return {int(where[rows[0]]): piece[rows].tolist() for rows in np.split(own, cut[1:]) if len(rows)}
+
+
+def _sample_block(texts: TextBlock, keys: np.ndarray, k: int, index: _Index) -> pa.Array:
     size = np.diff(texts.bounds)
     data = np.full(len(texts.data) + texts.n, 32, dtype=np.uint8)
     data[np.arange(len(texts.data)) + np.repeat(np.arange(texts.n), size) + 1] = texts.data
@@ -202,22 +257,19 @@ def _sample_block(texts: TextBlock, keys: np.ndarray, k: int, index: _Index) ->
     base = mix(mix(keys.astype(np.uint64) + _U(0x2545F4914F6CDD1D))[doc] + (place - firsts[doc]).astype(np.uint64) + _U(1))
     head = mix(keys.astype(np.uint64) + _U(0x5851F42D4C957F2D))
 
-    drawn = lattices.walk(word, base)
-    samples = [drawn]
+    samples = [lattices.walk(word, base)]
     value = [-np.log(-np.log(uniform(head)))]           # perturbed log probability of each emitted segmentation
     emitted = [np.ones(n, dtype=bool)]
-    frontier, taken, parents = [], [], []
+    frontier, parents = [], [(np.full(n, -1), np.full(n, -1))]
 
     def open_sets(j: int, since: np.ndarray) -> None:
         """Put the sets that branch off sample ``j`` from word ``since`` of each text on into the frontier."""
-        logp = samples[j][1]
+        logp = samples[j][0]
         before = np.cumsum(logp) - logp
         before = before - before[firsts[:-1]][doc]
-        rest = -np.expm1(logp)
-        with np.errstate(divide="ignore"):
-            mass = np.where((rest > LEAST_MASS) & (place >= since[doc]) & emitted[j][doc], before + np.log(rest), -np.inf)
+        open_ = lattices.forks[word] & (place >= since[doc]) & emitted[j][doc]
+        mass = np.where(open_, before + np.log(np.maximum(-np.expm1(logp), LEAST_MASS)), -np.inf)
         frontier.append(_truncated_gumbel(mass, value[j][doc], mix(base + _U(1000 + j))))
-        taken.append(np.exp(logp))
 
     open_sets(0, firsts[:-1])
     for j in range(1, k + 1):
@@ -230,47 +282,55 @@ def _sample_block(texts: TextBlock, keys: np.ndarray, k: int, index: _Index) ->
         branch = firsts[1:].copy()
         branch[doc[hit][::-1]] = hit[::-1]
         alive = branch < firsts[1:]
-        # New draws from the branching word on; that word must differ from all segmentations already tried there.
-        seed = mix(base + _U(j << 32))
-        at, names = branch[alive], np.stack([s[0] for s in samples])
-        while len(at):
-            name = lattices.walk(word[at], seed[at])[0]
-            d = doc[at]
-            used = names[parent[d], at] == name
-            for m, (whose, where) in enumerate(parents, start=1):
-                used |= (whose[d] == parent[d]) & (where[d] == at) & (samples[m][0][at] == name)
-            at = at[used]
-            seed[at] = mix(seed[at] + _U(1))
-        fresh = np.flatnonzero((place >= branch[doc]) & alive[doc])
-        new = lattices.walk(word[fresh], seed[fresh])
-        name, logp = (np.stack([s[i] for s in samples])[parent[doc], place] for i in (0, 1))
-        name[fresh], logp[fresh] = new[0], new[1]
-        kept = [[s[i][(parent[doc[s[2]]] == m) & (s[2] < branch[doc[s[2]]])] for i in (2, 3, 4)] for m, s in enumerate(samples)]
-        samples.append((name, logp, *(np.concatenate([*(part[i] for part in kept), (fresh[new[2]], new[3], new[4])[i]]) for i in range(3))))
+        # The word where the new segmentation branches off must differ from all segmentations already tried there.
+        at, paths = branch[alive], [_paths(s, branch[alive]) for s in samples]
+        seeds, turned, rest = mix(base[at] + _U(j << 32)), [], []
+        for a, m, seed in zip(at.tolist(), parent[alive].tolist(), seeds.tolist()):
+            used = [paths[m][a]] + [paths[i][a] for i in range(1, j) if parents[i][0][doc[a]] == m and parents[i][1][doc[a]] == a]
+            turned.append(lattices.draw_unused(int(word[a]), used, seed))
+            rest.append(lattices.unused(int(word[a]), [*used, turned[-1][0]])[1][0])
+        fresh = np.flatnonzero((place > branch[doc]) & alive[doc])
+        new = lattices.walk(word[fresh], mix(base[fresh] + _U(j << 32)))
+        logp = np.stack([s[0] for s in samples])[parent[doc], place]
+        logp[fresh], logp[at] = new[0], [t[1] for t in turned]
+        kept = [[s[i][(parent[doc[s[1]]] == m) & (s[1] < branch[doc[s[1]]])] for i in (1, 2, 3)] for m, s in enumerate(samples)]
+        length = np.array([len(t[0]) for t in turned], dtype=np.int64)
+        here = (np.repeat(at, length), np.arange(length.sum()) - np.repeat(np.cumsum(length) - length, length),
+                np.array([p for t in turned for p in t[0]], dtype=np.int64))
+        samples.append((logp, *(np.concatenate([*(part[i] for part in kept), here[i], (fresh[new[1]], new[2], new[3])[i]])
+                                for i in range(3))))
         value.append(np.where(alive, top, -np.inf))
         emitted.append(alive)
         parents.append((np.where(alive, parent, -1), branch))
         # What is left of the set the sample came from.
-        at = branch[alive]
-        for m in np.unique(parent[alive]):
-            own = at[parent[doc[at]] == m]
-            before = np.cumsum(samples[m][1]) - samples[m][1]
-            taken[m][own] += np.exp(logp[own])
-            with np.errstate(divide="ignore"):
-                rest = np.where(1 - taken[m][own] > LEAST_MASS, np.log(np.maximum(1 - taken[m][own], 1e-300)), -np.inf)
-            frontier[m][own] = _truncated_gumbel(before[own] - before[firsts[:-1]][doc[own]] + rest, top[doc[own]], mix(seed[own] + _U(7)))
+        before = np.cumsum(logp) - logp
+        with np.errstate(divide="ignore"):
+            mass = before[at] - before[firsts[:-1]][doc[at]] + np.log(np.array(rest, dtype=float))
+        left = _truncated_gumbel(mass, top[doc[at]], mix(seeds + _U(7)))
+        for m in range(len(frontier)):
+            own = parent[alive] == m
+            frontier[m][at[own]] = left[own]
         open_sets(j, np.minimum(branch + 1, firsts[1:]))
+    return _as_lists(samples, emitted, top, firsts)
+
 
-    out: list[list[dict]] = [[] for _ in range(n)]
-    for j, (_, logp, at, step, piece) in enumerate(samples):
+def _as_lists(samples: list[Sample], emitted: list[np.ndarray], top: np.ndarray, firsts: np.ndarray) -> pa.Array:
+    """For each text, the list of its samples as structs."""
+    pieces, log_prob, inclusion = [], [], []
+    for logp, at, step, piece in samples:
         order = np.lexsort((-step, at))
-        piece, cut = piece[order].astype(np.int32), np.searchsorted(at[order], firsts)
+        pieces.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(at[order], firsts).astype(np.int32)),
+                                               pa.array(piece[order].astype(np.int32))))
         whole = np.add.reduceat(logp, firsts[:-1])
+        log_prob.append(whole)
         with np.errstate(over="ignore"):
-            inclusion = -np.expm1(-np.exp(whole - top))
-        for d in np.flatnonzero(emitted[j]):
-            out[d].append({"sample": j + 1, "log_prob": whole[d], "inclusion": inclusion[d], "pieces": piece[cut[d]:cut[d + 1]]})
-    return out
+            inclusion.append(-np.expm1(-np.exp(whole - top)))
+    doc, sample = np.nonzero(np.stack(emitted, axis=1))
+    rows = pa.StructArray.from_arrays(
+        [pa.array((sample + 1).astype(np.int32)), pa.array(np.stack(log_prob)[sample, doc]),
+         pa.array(np.stack(inclusion)[sample, doc]), pa.concat_arrays(pieces).take(pa.array(sample * len(top) + doc))],
+        names=["sample", "log_prob", "inclusion", "pieces"])
+    return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(top) + 1)).astype(np.int32)), rows)
 
 
 def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, key: str = "doc_id") -> DataFrame:
@@ -283,18 +343,27 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, ke
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)       # the vocabulary's size is fixed
     kept = [f for f in docs.schema.fields if f.name.lower() != "samples"]
     out_type = T._parse_datatype_string(SAMPLES)
-    arrow = pa.list_(pa.struct([("sample", pa.int32()), ("log_prob", pa.float64()), ("inclusion", pa.float64()),
-                                ("pieces", pa.list_(pa.int32()))]))
+    seed = "_key"
+    while seed in docs.columns:
+        seed += "_"
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = _Index(shared.value)
-        for part, block in blocks(batches, "text"):
-            keys = part.column("_key").fill_null(0).to_numpy(zero_copy_only=False)
+        for part, block in blocks(batches, "text", BLOCK_BYTES):
+            keys = part.column(seed).to_numpy()
             columns = [part.column(f.name) for f in kept]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(_sample_block(block, keys, k, index), arrow)],
+            yield pa.RecordBatch.from_arrays([*columns, _sample_block(block, keys, k, index)],
                                              names=[f.name for f in kept] + ["samples"])
 
-    return docs.withColumn("_key", F.xxhash64(key)).mapInArrow(run, T.StructType([*kept, T.StructField("samples", out_type)]))
+    return docs.withColumn(seed, F.xxhash64(key)).mapInArrow(run, T.StructType([*kept, T.StructField("samples", out_type)]))
+
+
+def decoded(pieces: pa.Array, known: pa.Array) -> pa.Array:
+    """The texts of lists of pieces, where ``known`` has the bytes of every piece; null for null."""
+    texts: list[str | None] = []
+    for ids in pieces:
+        texts.append(None if not ids.is_valid else b"".join(known.take(ids.values).to_pylist())[1:].decode())
+    return pa.array(texts, pa.string())
 
 
 def decode_pieces(df: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces") -> DataFrame:
@@ -303,11 +372,10 @@ def decode_pieces(df: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces")
     kept = [f for f in df.schema.fields if f.name.lower() != "text"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = shared.value.pieces
+        known = pa.array(shared.value.pieces, pa.binary())
         for batch in batches:
-            texts = [None if ids is None else b"".join([known[i] for i in ids])[1:].decode()
-                     for ids in batch.column(batch.schema.get_field_index(pieces)).to_pylist()]
-            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(f.name)) for f in kept), pa.array(texts, pa.string())],
-                                             names=[f.name for f in kept] + ["text"])
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(batch.schema.get_field_index(f.name)) for f in kept),
+                 decoded(batch.column(batch.schema.get_field_index(pieces)), known)], names=[f.name for f in kept] + ["text"])
 
     return df.mapInArrow(run, T.StructType([*kept, T.StructField("text", T.StringType())]))
