@@ -39,9 +39,12 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 
 def segmented(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, source and a sampled segmentation of each text."""
-    sampled = sample_segmentations(docs.select("doc_id", "source", "text"), load_vocabulary(), k=1)
-    return sampled.select("doc_id", "source", F.col("samples")[0]["pieces"].alias("pieces"))
+    """doc_id, source and two distinct sampled segmentations of each text: one for odd and one for even epochs of training.
+
+    A text with a single segmentation has null for the second. Null ids and repeated rows stay."""
+    sampled = sample_segmentations(docs.select("doc_id", "source", "text"), load_vocabulary(), k=2)
+    return sampled.select("doc_id", "source", F.col("samples")[0]["pieces"].alias("pieces"),
+                          F.get("samples", F.lit(1))["pieces"].alias("other_pieces"))
 
 
 STAGES = [
