@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from scholarmail.llm.membership import free_name, split_by_keys
 from scholarmail.llm.storage import written
 from scholarmail.llm.textbytes import TextBlock, append_columns, blocks, mix, owner, windows
 
@@ -191,11 +192,12 @@ def repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with doc_key and text_key. Rows without a doc_id are numbered, and stored so that the numbers stay."""
-    named = docs.where("doc_id is not null").withColumns({"doc_key": F.col("doc_id").cast("long"),
-                                                          "text_key": F.xxhash64("text")})
-    unnamed = docs.where("doc_id is null").withColumns({"doc_key": F.lit((1 << 63) - 1),
-                                                        "text_key": F.monotonically_increasing_id()})
+    """The rows of ``docs`` as structs, with doc_key and text_key. Rows without a doc_id are numbered, and stored so that the numbers stay."""
+    docs = docs.select(F.struct(*docs.columns).alias("row"))
+    named = docs.where("row.doc_id is not null").select("row", F.col("row.doc_id").cast("long").alias("doc_key"),
+                                                        F.xxhash64("row.text").alias("text_key"))
+    unnamed = docs.where("row.doc_id is null").select("row", F.lit((1 << 63) - 1).alias("doc_key"),
+                                                      F.monotonically_increasing_id().alias("text_key"))
     return named.unionByName(written(unnamed, "unnamed"))
 
 
@@ -210,18 +212,22 @@ def cut_repeated_passages(docs: DataFrame, width: int = 20) -> DataFrame:
     """
     if width <= 2 * EDGE:
         raise ValueError(f"width must exceed {2 * EDGE}")
-    keyed = _keyed(docs)
-    joined = keyed.join(repeated_passages(keyed, width), ["doc_key", "text_key"], "left").drop("doc_key", "text_key")
-    return _without_spans(joined, width)
+    keyed, keys = _keyed(docs), ["doc_key", "text_key"]
+    found = written(repeated_passages(keyed.select(*keys, "row.text"), width), "repeated_passages")
+    # Only documents that may have repeats go through the join.
+    possible, clean = split_by_keys(keyed, found, keys)
+    spans = free_name(docs, "spans")
+    joined = possible.join(found, keys, "left").unionByName(clean.withColumn("spans", F.lit(None).cast(found.schema["spans"].dataType)))
+    return _without_spans(joined.select("row.*", F.col("spans").alias(spans)), spans, width)
 
 
-def _without_spans(joined: DataFrame, width: int) -> DataFrame:
+def _without_spans(joined: DataFrame, repeats: str, width: int) -> DataFrame:
     added = T._parse_datatype_string("n_words long, n_removed long, kept_text string")
-    names = [c for c in joined.columns if c.lower() not in ("n_words", "n_removed", "kept_text", "spans")]
+    names = [c for c in joined.columns if c.lower() not in ("n_words", "n_removed", "kept_text") and c != repeats]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, block in blocks(batches, "text"):
-            spans = part.column("spans")
+            spans = part.column(repeats)
             total, removed, texts = [], [], []
             for i in range(block.n):
                 words = block.data[block.bounds[i]:block.bounds[i + 1]].tobytes().split()
