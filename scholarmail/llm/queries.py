@@ -13,7 +13,7 @@ from scholarmail.llm.near_dedup import near_duplicate_classes
 from scholarmail.llm.perplexity_rules import apply_quality_rules
 from scholarmail.llm.quality_classifier import score_quality, train_quality
 from scholarmail.llm.samples import fold
-from scholarmail.llm.segmentation import decode_pieces, load_vocabulary, sample_segmentations
+from scholarmail.llm.segmentation import load_vocabulary, sample_segmentations
 from scholarmail.llm.sharding import interleave_shards
 from scholarmail.llm.simhash_dedup import simhash_components
 from scholarmail.llm.substring_dedup import cut_repeated_passages
@@ -95,11 +95,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     """Two distinct sampled segmentations of every document, one row for each, and whether it decodes to the text."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    vocabulary, digest = load_vocabulary(), F.xxhash64(F.coalesce("text", F.lit("")))
-    samples = (sample_segmentations(docs, vocabulary, k=2).select("doc_id", digest.alias("digest"), F.explode("samples").alias("s"))
-               .select("doc_id", "digest", "s.*"))
-    return decode_pieces(samples, vocabulary).select("doc_id", "sample", F.size("pieces").alias("n_pieces"), "log_prob",
-                                                     "inclusion", "pieces", (digest == F.col("digest")).alias("decodes"))
+    samples = sample_segmentations(docs, load_vocabulary(), k=2).select("doc_id", F.explode("samples").alias("s"))
+    return samples.select("doc_id", "s.sample", F.size("s.pieces").alias("n_pieces"), "s.log_prob", "s.inclusion", "s.pieces",
+                          "s.decodes")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -32,9 +32,10 @@ from scholarmail.llm.textbytes import TextBlock, blocks, mix, uniform
 _U = np.uint64
 BYTE_LOG_PROB = -25.0
 LEAST_MASS = 1e-18      # of the alternatives of a word, where rounding leaves none
+DECODED_ROWS = 256      # decoded at a time
 BLOCK_BYTES = 1 << 20   # of text whose lattices are held at a time
 
-SAMPLES = "array<struct<sample:int,log_prob:double,inclusion:double,pieces:array<int>>>"
+SAMPLES = "array<struct<sample:int,log_prob:double,inclusion:double,pieces:array<int>,decodes:boolean>>"
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,24 @@ def load_vocabulary(path: str | None = None) -> Vocabulary:
     return Vocabulary(pieces, byte_ids)
 
 
+class Decoder:
+    """The bytes of all pieces, end to end."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.data = np.frombuffer(b"".join(vocabulary.pieces), np.uint8)
+        self.size = np.array([len(p) for p in vocabulary.pieces], dtype=np.int64)
+        self.start = np.cumsum(self.size) - self.size
+
+    def decode(self, pieces: np.ndarray, cuts: np.ndarray) -> TextBlock:
+        """The texts of the pieces between each two ``cuts``, each with the space put before it."""
+        size = self.size[pieces]
+        at = np.append(0, np.cumsum(size))
+        block = TextBlock(pa.array([], pa.string()))
+        block.n, block.bounds = len(cuts) - 1, at[cuts]
+        block.data = self.data[np.arange(at[-1]) + np.repeat(self.start[pieces] - at[:-1], size)]
+        return block
+
+
 class _Index:
     """Vocabulary pieces by hash: the top bits of a hash lead to a slot with the number of a piece. Pieces whose slot is
     taken are in a second table under other bits."""
@@ -82,6 +101,7 @@ class _Index:
             left = left[slots[at] != left]
         self.longest = int(np.diff(block.bounds).max())
         self.byte_ids = vocabulary.byte_ids
+        self.decoder = Decoder(vocabulary)
 
     def _slot(self, h: np.ndarray, table: int) -> np.ndarray:
         return ((h >> _U(44 - 11 * (table % 4))) & _U((1 << self.SLOT_BITS) - 1)).astype(np.int64)
@@ -311,16 +331,20 @@ def _sample_block(texts: TextBlock, keys: np.ndarray, k: int, index: _Index) ->
             own = parent[alive] == m
             frontier[m][at[own]] = left[own]
         open_sets(j, np.minimum(branch + 1, firsts[1:]))
-    return _as_lists(samples, emitted, top, firsts)
+    return _as_lists(samples, emitted, top, firsts, texts, index.decoder)
 
 
-def _as_lists(samples: list[Sample], emitted: list[np.ndarray], top: np.ndarray, firsts: np.ndarray) -> pa.Array:
+def _as_lists(samples: list[Sample], emitted: list[np.ndarray], top: np.ndarray, firsts: np.ndarray, texts: TextBlock,
+              decoder: Decoder) -> pa.Array:
     """For each text, the list of its samples as structs."""
-    pieces, log_prob, inclusion = [], [], []
+    pieces, log_prob, inclusion, decodes = [], [], [], []
+    original = texts.span_hash(texts.bounds[:-1], texts.bounds[1:])
     for logp, at, step, piece in samples:
         order = np.lexsort((-step, at))
-        pieces.append(pa.ListArray.from_arrays(pa.array(np.searchsorted(at[order], firsts).astype(np.int32)),
-                                               pa.array(piece[order].astype(np.int32))))
+        piece, cuts = piece[order], np.searchsorted(at[order], firsts)
+        pieces.append(pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(piece.astype(np.int32))))
+        back = decoder.decode(piece, cuts)
+        decodes.append(back.span_hash(back.bounds[:-1], back.bounds[1:]) == original)
         whole = np.add.reduceat(logp, firsts[:-1])
         log_prob.append(whole)
         with np.errstate(over="ignore"):
@@ -328,15 +352,17 @@ def _as_lists(samples: list[Sample], emitted: list[np.ndarray], top: np.ndarray,
     doc, sample = np.nonzero(np.stack(emitted, axis=1))
     rows = pa.StructArray.from_arrays(
         [pa.array((sample + 1).astype(np.int32)), pa.array(np.stack(log_prob)[sample, doc]),
-         pa.array(np.stack(inclusion)[sample, doc]), pa.concat_arrays(pieces).take(pa.array(sample * len(top) + doc))],
-        names=["sample", "log_prob", "inclusion", "pieces"])
+         pa.array(np.stack(inclusion)[sample, doc]), pa.concat_arrays(pieces).take(pa.array(sample * len(top) + doc)),
+         pa.array(np.stack(decodes)[sample, doc])],
+        names=["sample", "log_prob", "inclusion", "pieces", "decodes"])
     return pa.ListArray.from_arrays(pa.array(np.searchsorted(doc, np.arange(len(top) + 1)).astype(np.int32)), rows)
 
 
 def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, key: str = "doc_id") -> DataFrame:
     """``docs`` with ``samples``: up to ``k`` distinct segmentations of each text, in the order they were drawn.
 
-    ``inclusion`` is the probability that a segmentation is among the sample given the threshold that ended it. A null
+    ``inclusion`` is the probability that a segmentation is among the sample given the threshold that ended it, and
+    ``decodes`` tells whether its pieces, decoded, are the text again. A null
     text counts as an empty one, whose only segmentation is that of the leading space. Rows with equal keys and texts
     get equal samples; a null key counts as 0. A column named ``samples`` is replaced.
     """
@@ -358,24 +384,22 @@ def sample_segmentations(docs: DataFrame, vocabulary: Vocabulary, k: int = 2, ke
     return docs.withColumn(seed, F.xxhash64(key)).mapInArrow(run, T.StructType([*kept, T.StructField("samples", out_type)]))
 
 
-def decoded(pieces: pa.Array, known: pa.Array) -> pa.Array:
-    """The texts of lists of pieces, where ``known`` has the bytes of every piece; null for null."""
-    texts: list[str | None] = []
-    for ids in pieces:
-        texts.append(None if not ids.is_valid else b"".join(known.take(ids.values).to_pylist())[1:].decode())
-    return pa.array(texts, pa.string())
-
-
 def decode_pieces(df: DataFrame, vocabulary: Vocabulary, pieces: str = "pieces") -> DataFrame:
     """``df`` with ``text``: the text whose segmentation ``pieces`` is (null for null); an existing one is replaced."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
     kept = [f for f in df.schema.fields if f.name.lower() != "text"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = pa.array(shared.value.pieces, pa.binary())
+        decoder = Decoder(shared.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(batch.schema.get_field_index(f.name)) for f in kept),
-                 decoded(batch.column(batch.schema.get_field_index(pieces)), known)], names=[f.name for f in kept] + ["text"])
+            for start in range(0, batch.num_rows, DECODED_ROWS):
+                part = batch.slice(start, DECODED_ROWS)
+                held = part.column(part.schema.get_field_index(pieces))
+                sizes = held.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                back = decoder.decode(held.flatten().to_numpy(), np.append(0, np.cumsum(sizes)))
+                texts = [back.data[s + 1:e].tobytes().decode() if valid else None
+                         for s, e, valid in zip(back.bounds[:-1], back.bounds[1:], held.is_valid().to_pylist())]
+                yield pa.RecordBatch.from_arrays([*(part.column(part.schema.get_field_index(f.name)) for f in kept),
+                                                  pa.array(texts, pa.string())], names=[f.name for f in kept] + ["text"])
 
     return df.mapInArrow(run, T.StructType([*kept, T.StructField("text", T.StringType())]))
