@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scholarmail.operators import approx, classifier, comparisons, domains, quality, releases, reports, sampling, staging
+from scholarmail.operators import (approx, classifier, comparisons, domains, misspellings, persons, quality, releases, reports,
+                                   sampling, stability, staging)
 from scholarmail.operators.staging import build_stages
 from scholarmail.plans import jobs, report_run
 from scholarmail.plans.fact_store import stored_fact
@@ -201,6 +202,45 @@ def retraction_odds_by_email_class(spark: SparkSession, folder: str) -> DataFram
     return comparisons.retraction_odds_by_email_class(stored_fact(spark, folder))
 
 
+def release_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Domain shares before and after the publications loaded since 2024."""
+    return stability.release_comparison(stored_fact(spark, folder), Tables(spark, folder)["publication"])
+
+
+def share_stability_intervals(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+    return stability.share_stability_intervals(stored_fact(spark, folder), seed)
+
+
+# ---- persons -------------------------------------------------------------------------------------------------------
+
+def _identifiers(spark: SparkSession, folder: str) -> DataFrame:
+    return Tables(spark, folder)["author_identifier"]
+
+
+def domain_switches_between_years(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.domain_switches(stored_fact(spark, folder), _identifiers(spark, folder))
+
+
+def provider_switches_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.provider_switches(stored_fact(spark, folder), _identifiers(spark, folder))
+
+
+def years_until_private_provider(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.years_until_private_provider(stored_fact(spark, folder), _identifiers(spark, folder))
+
+
+def missing_email_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    return persons.missing_email_attribution(stored_fact(spark, folder), _identifiers(spark, folder))
+
+
+def shared_address_networks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the persons of all networks to the new folder ``out`` and return a summary of each network."""
+    out = out or work_folder(spark, "person_networks", new_run_id())
+    rows = persons.person_rows(stored_fact(spark, folder), _identifiers(spark, folder))
+    persons.person_networks(rows).write.parquet(out)
+    return persons.network_summary(rows, spark.read.parquet(out))
+
+
 # ---- next release --------------------------------------------------------------------------------------------------
 
 def email_address_parsing(spark: SparkSession, folder: str) -> DataFrame:
@@ -217,6 +257,11 @@ def domain_classification_release(spark: SparkSession, folder: str, out: str | N
     return spark.read.parquet(out)
 
 
+def misspelled_domains(spark: SparkSession, folder: str) -> DataFrame:
+    t = Tables(spark, folder)
+    return misspellings.misspelled_domains(t["email_address"], t["domain_validation"])
+
+
 # ---- validation and data quality -------------------------------------------------------------------------------------
 
 def validation_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the twelve input tables and of the fact table.
+"""Declared schemas of the input tables and of the fact table.
 
 Inputs are read with these column names and types; a missing column or another type is a load error rather than a
 silent NULL column.
@@ -34,9 +34,11 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
         ("company_lowest_level_country", S), ("edu_suffix", S), ("n_emails", L)),
     "cluster_field": _schema(("micro_cluster_id", I), ("main_field_id", I), ("is_primary_main_field", I)),
     "code_label": _schema(("kind", S), ("code", I), ("label", S)),
+    "author_identifier": _schema(("ut", S), ("author_seq", I), ("person_id", L)),
 }
 
-TABLE_NAMES: tuple[str, ...] = tuple(INPUT_SCHEMAS)
+# The tables every release must have. Only the reports on persons read author_identifier.
+TABLE_NAMES: tuple[str, ...] = tuple(name for name in INPUT_SCHEMAS if name != "author_identifier")
 
 PUBLICATION_SELECTION_SCHEMA = _schema(
     ("ut", S), ("doi", S), ("pub_year", I), ("main_field_id", I), ("source_id", L), ("publisher_unified_id", I),
