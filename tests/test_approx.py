@@ -1,4 +1,4 @@
-"""Estimates against exact answers computed by DuckDB over the same tables."""
+"""Estimates against exact answers over the same tables."""
 
 import math
 
@@ -22,11 +22,10 @@ def _check_estimates(got: dict, exact: dict) -> None:
 def test_distinct_pubs_by_country_year(spark, sf01):
     got = {(r.pub_year, r.country_id): r.est_n_pubs
            for r in queries.approx_distinct_pubs_by_country_year(spark, sf01).collect()}
-    sql = ("select pub_year, country_id, count(distinct ut) from authorship_fact where country_id is not null "
-           "group by 1, 2")
-    fact_sql = reference_sql("authorship_fact")
-    _, rows = duck_rows(sf01, f"with authorship_fact as ({fact_sql}) {sql}")
-    _check_estimates(got, {(y, c): n for y, c, n in rows})
+    exact: dict = {}
+    for r in queries.authorship_fact(spark, sf01).where("country_id is not null").collect():
+        exact.setdefault((r.pub_year, r.country_id), set()).add(r.ut)
+    _check_estimates(got, {k: len(v) for k, v in exact.items()})
 
 
 def test_distinct_addresses_by_domain(spark, sf01):
@@ -40,10 +39,9 @@ def test_distinct_addresses_by_domain(spark, sf01):
 
 def test_top_domains_heavy_hitters(spark, sf01):
     got = {r.domain_name: r.est_weight for r in queries.approx_top_domains(spark, sf01).collect()}
-    fact_sql = reference_sql("authorship_fact")
-    _, rows = duck_rows(sf01, f"with authorship_fact as ({fact_sql}) select domain_name, sum(weight) from "
-                              "authorship_fact where domain_name is not null group by 1")
-    exact = dict(rows)
+    exact: dict = {}
+    for r in queries.authorship_fact(spark, sf01).where("domain_name is not null").collect():
+        exact[r.domain_name] = exact.get(r.domain_name, 0) + r.weight
     total = sum(exact.values())
     assert len(got) <= 25
     assert all(d in got for d, w in exact.items() if w > 0.02 * total)
