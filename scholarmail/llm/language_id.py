@@ -10,7 +10,6 @@ Profiles are counted by Spark over every training document; their size is fixed
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -109,7 +108,7 @@ def identify_language(docs: DataFrame, profiles: dict[str, np.ndarray], depth: i
             ascii_letter = np.concatenate(([0], np.cumsum((_LOWER[block.data] > 32) & (block.data < 128))))
             for i in np.flatnonzero(ascii_letter[block.bounds[1:]] == ascii_letter[block.bounds[:-1]]):
                 text = block.data[block.bounds[i]:block.bounds[i + 1]].tobytes().decode("utf-8", "replace")
-                if not re.search(r"[^\W\d_]", text):
+                if not any(map(str.isalpha, text)):
                     best[i], score[i] = len(names) - 1, 0.0
             return [pa.array(names[best], pa.string()), pa.array(np.clip(score, 0.0, 1.0))]
         return of_block

@@ -16,6 +16,7 @@ from scholarmail.llm.samples import fold
 from scholarmail.llm.segmentation import load_vocabulary, sample_segmentations
 from scholarmail.llm.sharding import interleave_shards
 from scholarmail.llm.simhash_dedup import simhash_components
+from scholarmail.llm.storage import written
 from scholarmail.llm.substring_dedup import cut_repeated_passages
 from scholarmail.llm.toxicity import score_toxicity, train_toxicity
 from scholarmail.llm.vector_search import top_by_inner_product
@@ -71,7 +72,7 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources takes from every document."""
     size = F.coalesce(F.regexp_count("text", F.lit(WORDS)), F.lit(0)).cast("long")
-    docs = _table(spark, folder, "documents").select("doc_id", "source", size.alias("size"))
+    docs = written(_table(spark, folder, "documents").select("doc_id", "source", size.alias("size")), "sizes")
     return mix_sources(docs).select("doc_id", "size", "source_size", "target", "taken")
 
 
@@ -80,7 +81,7 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     value = F.col("embedding")
     finite = ~F.exists(value, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     vectors = (_table(spark, folder, "embeddings").where(value.isNotNull() & finite)
-               .select("vec_id", F.transform(value, lambda x: F.floor(x.cast("double") * 1024).cast("int")).alias("values")))
+               .select("vec_id", F.transform(value, lambda x: F.floor(x.cast("double") * 1024)).alias("values")))
     return top_by_inner_product(vectors, vectors.where("vec_id % 100 = 0"), k=10)
 
 

@@ -1,7 +1,7 @@
 """Sharding by proportional stratified interleaving, in DataFrame expressions only.
 
 Rows are shuffled by a seeded hash and ranked within their source. The rank divided by the size of the source spreads
-every source evenly over 0..1; all rows sorted by that fraction and cut into equal runs give shards that each hold the
+every source evenly over 0..1, from a start that depends on the source, so that small sources don't meet in the middle; all rows sorted by that fraction and cut into equal runs give shards that each hold the
 mixture of the whole table, with row counts at most one apart.
 
 Neither rank needs a source, or the table, in one task: rows are grouped into ``2 ** BUCKET_BITS`` ranges of the sort
@@ -39,7 +39,8 @@ def interleave_shards(docs: DataFrame, shards: int = 40, seed: int = 17) -> Data
     rows = (docs.drop("shard", "slot").withColumn("_source", F.coalesce(F.concat(F.lit("s"), "source"), F.lit("")))
             .withColumn("_shuffle", F.xxhash64(F.lit(seed), *ids)))
     rows = _ranked(rows, ["_source"], F.shiftrightunsigned("_shuffle", 64 - BUCKET_BITS), ["_shuffle", *ids], "_rank", "_size")
-    rows = rows.withColumn("_share", (F.col("_rank") + 0.5) / F.col("_size")).withColumn("_all", F.lit(0))
+    start = F.pmod(F.xxhash64(F.lit(seed), "_source"), F.lit(1 << 20)) / (1 << 20)
+    rows = rows.withColumn("_share", (F.col("_rank") + start) / F.col("_size")).withColumn("_all", F.lit(0))
     rows = _ranked(rows, ["_all"], F.floor(F.col("_share") * (1 << BUCKET_BITS)), ["_share", "_source", "_rank"], "_place", "_rows")
     shard = F.expr(f"_place * {shards} div _rows")
     first = F.expr(f"(shard * _rows + {shards - 1}) div {shards}")       # place of the first row of the shard

@@ -127,15 +127,15 @@ def _search(k: int):
 def top_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` rows of ``vectors`` with the highest inner products, for each query.
 
-    Both inputs have vec_id and values (array<int>, all of one length). A query never finds rows with its own id; equal
+    Both inputs have vec_id and values (array<long>, all of one length). A query never finds rows with its own id; equal
     scores rank by vec_id. Rows with a null id, null values or a null component take no part; repeated rows are found
-    once each.
+    once each, and a repeated query counts once.
     """
     def ready(df: DataFrame) -> DataFrame:
         whole = F.col("values").isNotNull() & ~F.exists("values", lambda v: v.isNull())
         return df.where(F.col("vec_id").isNotNull() & whole).select("vec_id", "values")
 
-    vectors, queries = ready(vectors), ready(queries)
+    vectors, queries = ready(vectors), ready(queries).distinct()
     # Blocks are hash ranges; their numbers follow from two counts.
     row_blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
     query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
