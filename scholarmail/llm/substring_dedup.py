@@ -34,6 +34,8 @@ TAG_BYTES = 8       # the whole hash of a window, compared among the windows tha
 LARGE = 1 << 19     # windows under one symbol from which on they are spread out
 SAMPLED = 1 / 16    # of the documents, to find such symbols
 
+BLOCK_BYTES = 2 << 20   # of text whose windows are held at a time
+
 _U = np.uint64
 _FILED = "symbol long, doc_key long, text_key long, start int, n int, tags binary"
 
@@ -86,7 +88,7 @@ def _file_windows(width: int, large: np.ndarray):
     tags unless the block itself holds earlier copies of them. Windows of ``large`` symbols (sorted) have rows and keys
     of their own."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, _ in blocks(batches, "text"):
+        for part, _ in blocks(batches, "text", BLOCK_BYTES):
             part = part.take(pa.array(np.lexsort((part.column("text_key").to_numpy(), part.column("doc_key").to_numpy()))))
             block = TextBlock(part.column("text"))
             starts, ends = block.words()
