@@ -142,17 +142,20 @@ def authors_without_country(positions: DataFrame, countries: DataFrame) -> DataF
                                                       "left_anti")
 
 
+def country_weights(countries: DataFrame) -> DataFrame:
+    """Weight 1/k for each of an author's k countries."""
+    per_author = Window.partitionBy("ut", "author_seq")
+    return countries.select("ut", "author_seq", "country_id",
+                            (F.lit(1.0) / F.count(F.lit(1)).over(per_author)).alias("weight"))
+
+
 def author_country_weights(countries: DataFrame, positions: DataFrame) -> DataFrame:
     """Weight 1/k for each of an author's k countries; (NULL, 1.0) for authors without a country.
 
     A full outer join on (ut, author_seq) keeps the country rows of authors absent from ``positions`` and adds one
     row for every author row without a country.
     """
-    per_author = Window.partitionBy("ut", "author_seq")
-    weighted = countries.select("ut", "author_seq", "country_id",
-                                (F.lit(1.0) / F.count(F.lit(1)).over(per_author)).alias("weight"))
-    authors = positions.select("ut", "author_seq")
-    joined = weighted.join(authors, ["ut", "author_seq"], "full")
+    joined = country_weights(countries).join(positions.select("ut", "author_seq"), ["ut", "author_seq"], "full")
     return joined.select("ut", "author_seq", "country_id", F.coalesce("weight", F.lit(1.0)).alias("weight"))
 
 
@@ -160,10 +163,13 @@ AUTHOR_COLUMNS = ("author_seq", "is_first_author", "is_last_author", "is_reprint
                   "email_id", "domain_name", "is_institutional_domain", "is_student_email")
 
 
-def author_part(positions: DataFrame, weights: DataFrame, email_classes: DataFrame,
+def author_part(positions: DataFrame, countries: DataFrame, email_classes: DataFrame,
                 author_rows: Observation | None = None) -> DataFrame:
     """The author side of the fact: (ut, author_seq, country) rows with position flags, weight and e-mail class.
 
+    The countries are joined to the author rows directly, so these are read once; an author without any keeps a NULL
+    country and weight 1.
+
     The e-mail columns come from the classified address; an author whose email_id is unknown to ``email_address``
     counts as an author without e-mail. ``author_rows``, if given, records the number of author rows while the
     rows are computed (metric ``n_author_rows``), so the conservation check needs no second pass.
@@ -176,13 +182,14 @@ def author_part(positions: DataFrame, weights: DataFrame, email_classes: DataFra
     authors = authors.drop("email_id").withColumnRenamed("matched_email_id", "email_id")
     if author_rows is not None:
         authors = authors.observe(author_rows, F.count(F.lit(1)).alias("n_author_rows"))
-    return authors.join(weights, ["ut", "author_seq"]).select("ut", *AUTHOR_COLUMNS)
+    weighted = authors.join(country_weights(countries), ["ut", "author_seq"], "left")
+    return weighted.withColumn("weight", F.coalesce("weight", F.lit(1.0))).select("ut", *AUTHOR_COLUMNS)
 
 
-def authorship_fact(pubs: DataFrame, positions: DataFrame, weights: DataFrame, email_classes: DataFrame,
+def authorship_fact(pubs: DataFrame, positions: DataFrame, countries: DataFrame, email_classes: DataFrame,
                     author_rows: Observation | None = None) -> DataFrame:
     """The fact: one row per weighted author country of an author of a selected publication."""
-    return pubs.join(author_part(positions, weights, email_classes, author_rows), "ut").select(*FACT_COLUMNS)
+    return pubs.join(author_part(positions, countries, email_classes, author_rows), "ut").select(*FACT_COLUMNS)
 
 
 def all_author_rows(tables: Tables, digits: int = STUDENT_DIGITS) -> DataFrame:
@@ -196,8 +203,7 @@ def all_author_rows(tables: Tables, digits: int = STUDENT_DIGITS) -> DataFrame:
     positions = author_positions(by_publication(t["pub_author"]), author_reprint, None)
     countries = author_countries(t["author_affiliation"], t["pub_affiliation"], t["author_reprint"],
                                  t["pub_reprint"], None)
-    weights = author_country_weights(countries, positions)
-    return author_part(positions, weights, classify_emails(t["email_address"], t["domain_validation"], digits))
+    return author_part(positions, countries, classify_emails(t["email_address"], t["domain_validation"], digits))
 
 
 @dataclass(frozen=True)
@@ -226,5 +232,5 @@ def build_stages(tables: Tables, years: tuple[int, int] = PUBLICATION_YEARS, doc
     countries = author_countries(t["author_affiliation"], t["pub_affiliation"], t["author_reprint"],
                                  t["pub_reprint"], selected)
     weights = author_country_weights(countries, positions)
-    fact = authorship_fact(pubs, positions, weights, email_classes, author_rows)
+    fact = authorship_fact(pubs, positions, countries, email_classes, author_rows)
     return Stages(email_classes, pubs, positions, countries, weights, fact)

@@ -11,18 +11,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from scholarmail.operators import domains, quality
-from scholarmail.operators.staging import authors_without_country, build_stages
-from scholarmail.plans.fact_store import session_fact_root, stored_fact
+from scholarmail.operators.staging import author_country_weights, authors_without_country, build_stages
+from scholarmail.plans.fact_store import stored_fact
 from scholarmail.schemas import INPUT_SCHEMAS, TABLE_NAMES
-from scholarmail.sources.store import VersionedTable
+from scholarmail.sources.intermediate import written
 from scholarmail.sources.tables import SchemaMismatch, Tables, schema_problems, table_path
 
-EXPORT_SCHEMA = T.StructType([T.StructField("ut", T.StringType()), T.StructField("email_id", T.LongType()),
-                              T.StructField("domain_name", T.StringType())])
-
 
 def check_schemas(spark: SparkSession, folder: str) -> None:
     """Fail, before anything is read or written, if any input lacks a declared column or changed a type."""
@@ -47,20 +43,9 @@ def load_and_stage(spark: SparkSession, folder: str, staged: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [quality.table_counts(name, copy[name]) for name in TABLE_NAMES])
 
 
-def export_table(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, root, EXPORT_SCHEMA)
-
-
-def write_export(fact: DataFrame, root: str) -> DataFrame:
-    """Replace the stored (ut, email_id, domain_name) export by the rows of ``fact``."""
-    table = export_table(fact.sparkSession, root)
-    table.replace(quality.author_country_email_export(fact))
-    return table.read()
-
-
 def stored_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Write the export of the fact of ``folder``, replacing the previous copy."""
-    return write_export(stored_fact(spark, folder), session_fact_root(spark, folder) + "_export")
+    """Write the (ut, email_id, domain_name) export of the fact of ``folder`` and return the stored rows."""
+    return written(quality.author_country_email_export(stored_fact(spark, folder)), "export")
 
 
 STAGES = ("email_domain_classification", "publication_selection", "author_positions", "author_countries",
@@ -69,16 +54,20 @@ STAGES = ("email_domain_classification", "publication_selection", "author_positi
 
 
 def stage_row_counts(tables: Tables, fact: DataFrame) -> DataFrame:
-    """Row count of every staging step and provider-country aggregate, in one job."""
+    """Row count of every staging step and provider-country aggregate.
+
+    Author positions and countries, which later stages are made of, are stored and so computed once.
+    """
     st = build_stages(tables)
+    positions, countries = written(st.positions, "positions"), written(st.countries, "countries")
     labels, validation = tables["code_label"], tables["domain_validation"]
     frames = {
         "email_domain_classification": st.email_classes,
         "publication_selection": st.publications,
-        "author_positions": st.positions,
-        "author_countries": st.countries,
-        "authors_without_country": authors_without_country(st.positions, st.countries),
-        "author_country_weights": st.weights,
+        "author_positions": positions,
+        "author_countries": countries,
+        "authors_without_country": authors_without_country(positions, countries),
+        "author_country_weights": author_country_weights(countries, positions),
         "authorship_fact": fact,
         "noninst_by_author_country": domains.noninst_by_author_country(fact, labels),
         "noninst_by_provider_country": domains.noninst_by_provider_country(fact, validation, labels),

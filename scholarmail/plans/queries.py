@@ -54,7 +54,7 @@ def author_country_weights(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def authorship_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The stored weighted authorship x country x e-mail fact (built and committed on first use)."""
+    """The stored weighted authorship x country x e-mail fact (built on first use)."""
     return stored_fact(spark, folder)
 
 
@@ -282,7 +282,8 @@ def email_address_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def validation_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Coverage over the stored (ut, email_id, domain_name) export, written from the fact on first use."""
-    return quality.validation_coverage(jobs.stored_export(spark, folder), Tables(spark, folder)["domain_validation"])
+    return quality.validation_coverage(quality.author_country_email_export(stored_fact(spark, folder)),
+                                       Tables(spark, folder)["domain_validation"])
 
 
 def validation_coverage_distinct_pubs(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Layout under the output folder:
 
-* ``_fact/`` - the versioned fact table, built once and reused by every report (and by a restarted run);
-* ``_export/`` - the (ut, email_id, domain_name) table the coverage check reads;
+* ``_fact-<id>/`` - the fact, built once and reused by every report (and by a restarted run);
+* ``_fact/`` - one JSON record naming that folder, written once the fact passed its check;
 * ``<report>/`` - one Parquet folder per report;
 * ``_manifest/report=<report>/`` - one JSON record (n_rows) per report, written after the report is complete.
 
@@ -26,9 +26,8 @@ from pyspark.sql import types as T
 
 from scholarmail.operators import domains, quality, reports, sampling
 from scholarmail.operators.staging import Stages, build_stages
-from scholarmail.plans.fact_store import build_and_store_fact, fact_table
-from scholarmail.plans.jobs import export_table, write_export
-from scholarmail.session import path_exists
+from scholarmail.plans.fact_store import build_and_store_fact, read_fact
+from scholarmail.session import new_run_id, path_exists
 from scholarmail.sources.tables import Tables
 
 MANIFEST_SCHEMA = T.StructType([T.StructField("report", T.StringType()), T.StructField("n_rows", T.LongType())])
@@ -37,10 +36,10 @@ CONCURRENT_REPORTS = 4
 
 
 class RunInputs:
-    """What the reports of one run read: the stored fact, the export, the staged frames and the input tables."""
+    """What the reports of one run read: the stored fact, the staged frames and the input tables."""
 
-    def __init__(self, tables: Tables, fact: DataFrame, export: DataFrame, stages: Stages):
-        self.tables, self.fact, self.export, self.stages = tables, fact, export, stages
+    def __init__(self, tables: Tables, fact: DataFrame, stages: Stages):
+        self.tables, self.fact, self.stages = tables, fact, stages
 
 
 Report = Callable[[RunInputs], DataFrame]
@@ -63,7 +62,8 @@ REPORTS: dict[str, Report] = {
         domains.noninst_by_author_country(r.fact, r.tables["code_label"])),
     "overall_statistics": lambda r: reports.overall_statistics(r.fact),
     "validation_counts": lambda r: quality.validation_counts(r.tables["domain_validation"]),
-    "validation_coverage": lambda r: quality.validation_coverage(r.export, r.tables["domain_validation"]),
+    "validation_coverage": lambda r: quality.validation_coverage(
+        quality.author_country_email_export(r.fact), r.tables["domain_validation"]),
     "validation_outcome": lambda r: quality.validation_outcome(r.tables["domain_validation"]),
     "assigned_email_share": lambda r: quality.assigned_email_share(r.stages.email_classes),
     "email_address_classes": lambda r: quality.email_address_classes(r.stages.email_classes),
@@ -89,17 +89,22 @@ def _write_report(inputs: RunInputs, out: str, name: str) -> None:
     spark.createDataFrame([(n_rows,)], "n_rows bigint").write.mode("overwrite").json(f"{out}/_manifest/report={name}")
 
 
+def _run_fact(tables: Tables, out: str) -> DataFrame:
+    """The fact of this run: the one an earlier start recorded, or a new one."""
+    spark, record = tables.spark, f"{out}/_fact"
+    if path_exists(spark, f"{record}/_SUCCESS"):
+        return read_fact(spark, f"{out}/{spark.read.json(record).first().folder}")
+    folder = f"_fact-{new_run_id()}"
+    fact = build_and_store_fact(tables, f"{out}/{folder}")
+    spark.createDataFrame([(folder,)], "folder string").coalesce(1).write.mode("overwrite").json(record)
+    return fact
+
+
 def run_reports(tables: Tables, out: str, names: list[str] | None = None) -> DataFrame:
     """Write the reports of ``tables`` under ``out`` and return the manifest (one row per report)."""
     spark = tables.spark
     out = out.rstrip("/")
-    facts = fact_table(spark, f"{out}/_fact")
-    if not facts.exists():
-        build_and_store_fact(tables, facts.root, {"source": tables.folder})
-    fact = facts.read()
-    exports = export_table(spark, f"{out}/_export")
-    export = exports.read() if exports.exists() else write_export(fact, exports.root)
-    inputs = RunInputs(tables, fact, export, build_stages(tables))
+    inputs = RunInputs(tables, _run_fact(tables, out), build_stages(tables))
     done = {r.report for r in _manifest(spark, out).select("report").collect()}
     todo = [name for name in names or list(REPORTS) if name not in done]
     with ThreadPoolExecutor(max_workers=CONCURRENT_REPORTS) as pool:

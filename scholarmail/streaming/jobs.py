@@ -1,11 +1,11 @@
 """Streaming jobs over arriving publications, addresses and retraction notices.
 
 Every job reads a file stream (new Parquet files in a landing folder), keeps Spark's progress and state in a
-checkpoint folder, and publishes into a ``VersionedTable``. Sinks are idempotent: a micro-batch that is replayed
-after a failure either finds its epoch already committed and does nothing, or rewrites the same partitions with the
-same rows, so a restart never loses or doubles rows.
+checkpoint folder, and publishes into partitioned Parquet. Sinks are idempotent: a micro-batch that is replayed after a
+failure overwrites the same partitions with the same rows, so a restart never loses or doubles rows. A table is written by
+one stream, from one checkpoint.
 
-* ``fact_stream`` - arriving publications joined to the stored author side of the fact; rows appended per batch.
+* ``fact_stream`` - arriving publications joined to the stored author side of the fact; each batch fills its own slice.
 * ``yearly_report_stream`` - the same rows feed a stateful streaming aggregation per ``pub_year`` (no watermark:
   late rows of old years update their year; the state holds one row per year). Updated years are published.
 * ``email_class_counts_stream`` - arriving addresses classified against the static domain table; running counts in
@@ -24,34 +24,26 @@ from pyspark.sql.streaming import StreamingQuery
 from scholarmail.functions.text import norm_key
 from scholarmail.operators import quality, reports
 from scholarmail.operators.staging import all_author_rows, classify_emails, select_publications
-from scholarmail.plans.fact_store import fact_partitions, fact_table
-from scholarmail.schemas import FACT_COLUMNS, FACT_SCHEMA, INPUT_SCHEMAS
-from scholarmail.sources.store import STREAMS_KEY, VersionedTable
+from scholarmail.plans.fact_store import (FACT_PARTITIONS, in_partitions, overwrite_fact, partitions_of, read_fact,
+                                          sliced_fact)
+from scholarmail.schemas import FACT_COLUMNS, INPUT_SCHEMAS
+from scholarmail.sources.intermediate import written
+from scholarmail.sources.partitions import overwrite_partitions, publish_batch
 from scholarmail.sources.tables import Tables
 
 
-
 def table_stream(spark: SparkSession, landing: str, name: str, files_per_trigger: int = 1) -> DataFrame:
     """A stream of the rows of input table ``name`` arriving as Parquet files in ``landing``."""
     return (spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
             .parquet(landing))
 
 
-def _batch(stream: str, epoch: int) -> dict:
-    """Commit metadata: ``epoch`` is the last batch of ``stream``, which is named by its checkpoint folder."""
-    return {STREAMS_KEY: {stream: epoch}}
-
-
-def stored_author_rows(tables: Tables, root: str) -> DataFrame:
-    """The author side of the fact, written once to ``root`` (reused after a restart) with a marker column
-    ``first_of_pub`` = 1 on exactly one row of each publication."""
-    table_schema = all_author_rows(tables).schema.add("first_of_pub", T.IntegerType())
-    table = VersionedTable(tables.spark, root, table_schema)
-    if not table.exists():
-        first = Window.partitionBy("ut").orderBy("author_seq", F.asc_nulls_first("country_id"))
-        rows = all_author_rows(tables).withColumn("first_of_pub", (F.row_number().over(first) == 1).cast("int"))
-        table.replace(rows)
-    return table.read()
+def author_rows(tables: Tables) -> DataFrame:
+    """The author side of the fact, stored once for all micro-batches, with a marker column ``first_of_pub`` = 1 on
+    exactly one row of each publication."""
+    first = Window.partitionBy("ut").orderBy("author_seq", F.asc_nulls_first("country_id"))
+    return written(all_author_rows(tables).withColumn("first_of_pub", (F.row_number().over(first) == 1).cast("int")),
+                   "author_rows")
 
 
 def publication_rows(pubs: DataFrame, tables: Tables, authors: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -70,57 +62,40 @@ def _start(df: DataFrame, sink, checkpoint: str, mode: str, available_now: bool)
 
 def fact_stream(pub_stream: DataFrame, tables: Tables, authors: DataFrame, fact_root: str, checkpoint: str,
                 available_now: bool = True) -> StreamingQuery:
-    """Append the fact rows of arriving publications to the stored fact at ``fact_root``."""
-    table = fact_table(tables.spark, fact_root)
+    """Append the fact rows of arriving publications to the stored fact at ``fact_root``.
 
+    Each micro-batch is joined as a table of known size, so a small one is broadcast and the author rows stay in place.
+    """
     def sink(batch: DataFrame, epoch: int) -> None:
-        if not table.has_batch(checkpoint, epoch):
-            table.append(batch, _batch(checkpoint, epoch))
+        rows = publication_rows(batch, tables, authors).withColumn("slice", F.lit(-1 - epoch))
+        overwrite_partitions(rows, fact_root, *FACT_PARTITIONS)
 
-    return _start(publication_rows(pub_stream, tables, authors), sink, checkpoint, "append", available_now)
+    return _start(pub_stream, sink, checkpoint, "append", available_now)
 
 
 # ---- the yearly report -----------------------------------------------------------------------------------------------
 
-def yearly_report_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The published yearly report, one partition per year (its schema is that of the batch report)."""
-    schema = reports.yearly_report(spark.createDataFrame([], FACT_SCHEMA)).schema
-    return VersionedTable(spark, root, schema, ("pub_year",))
-
-
 def yearly_report_stream(pub_stream: DataFrame, tables: Tables, authors: DataFrame, report_root: str,
                          checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep the yearly report at ``report_root`` current; each batch publishes the years it changed."""
     rows = publication_rows(pub_stream, tables, authors, extra=("first_of_pub",))
     running = reports.yearly_ratios(reports.yearly_sums(rows, n_pubs=F.sum("first_of_pub")))
-    table = yearly_report_table(tables.spark, report_root)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        years = [(r.pub_year,) for r in batch.select("pub_year").collect()]
-        if years and not table.has_batch(checkpoint, epoch):
-            table.replace_partitions(batch, years, _batch(checkpoint, epoch))
+        overwrite_partitions(batch, report_root, "pub_year")
 
     return _start(running, sink, checkpoint, "update", available_now)
 
 
 # ---- address classes --------------------------------------------------------------------------------------------------
 
-def email_class_counts_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The published running counts: one row with the columns of the batch address-class report."""
-    emails = spark.createDataFrame([], INPUT_SCHEMAS["email_address"])
-    validation = spark.createDataFrame([], INPUT_SCHEMAS["domain_validation"])
-    return VersionedTable(spark, root, quality.email_address_classes(classify_emails(emails, validation)).schema)
-
-
 def email_class_counts_stream(email_stream: DataFrame, domain_validation: DataFrame, out_root: str,
                               checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Running counts and shares of address classes, republished as one row after each batch."""
     counts = quality.email_address_classes(classify_emails(email_stream, domain_validation))
-    table = email_class_counts_table(email_stream.sparkSession, out_root)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if not table.has_batch(checkpoint, epoch):
-            table.replace(batch, _batch(checkpoint, epoch))
+        publish_batch(batch, out_root, epoch)
 
     return _start(counts, sink, checkpoint, "complete", available_now)
 
@@ -132,32 +107,19 @@ def fact_before_retractions(tables: Tables) -> Tables:
     return tables.replace(retraction_notice=tables.spark.createDataFrame([], INPUT_SCHEMAS["retraction_notice"]))
 
 
-def retracted_report_table(spark: SparkSession, root: str) -> VersionedTable:
-    """The published retracted-versus-not report (columns of the batch report)."""
-    return VersionedTable(spark, root, reports.retracted_shares(spark.createDataFrame([], FACT_SCHEMA)).schema)
-
-
 def retraction_flag_stream(notice_stream: DataFrame, fact_root: str, report_root: str, checkpoint: str,
                            available_now: bool = True) -> StreamingQuery:
     """Set is_retracted on stored fact rows whose DOI an arriving notice names, and republish the report."""
     spark = notice_stream.sparkSession
-    facts = fact_table(spark, fact_root)
-    report = retracted_report_table(spark, report_root)
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        if report.has_batch(checkpoint, epoch):
-            return
         dois = batch.select(norm_key("originalpaperdoi").alias("doi")).where(F.col("doi").isNotNull()).distinct()
-        fact = facts.read()
-        hits = (fact.where(F.col("is_retracted") == 0).select("ut", "doi", "pub_year")
-                .join(dois, "doi", "left_semi").select("ut", "pub_year").distinct())
-        parts = fact_partitions(facts, hits)
-        if parts:
-            flagged = hits.select("ut", F.lit(1).alias("hit"))
-            updated = (facts.read(partitions=parts).join(flagged, "ut", "left")
-                       .withColumn("is_retracted", F.when(F.col("hit") == 1, F.lit(1)).otherwise(F.col("is_retracted")))
-                       .select(*FACT_COLUMNS))
-            facts.replace_partitions(updated, parts, _batch(checkpoint, epoch))
-        report.replace(reports.retracted_shares(facts.read()), _batch(checkpoint, epoch))
+        fact = sliced_fact(spark, fact_root)
+        hits = written(fact.where("is_retracted = 0").join(dois, "doi", "left_semi")
+                       .select("ut", *FACT_PARTITIONS).distinct(), "newly_retracted")
+        parts = partitions_of(hits)
+        flagged = in_partitions(fact, parts).join(hits.select("ut", F.lit(1).alias("hit")), "ut", "left")
+        overwrite_fact(flagged.withColumn("is_retracted", F.coalesce("hit", "is_retracted")).drop("hit"), fact_root, parts)
+        publish_batch(reports.retracted_shares(read_fact(spark, fact_root)), report_root, epoch)
 
     return _start(notice_stream, sink, checkpoint, "append", available_now)
