@@ -7,18 +7,21 @@ bitmaps of one weight into a sum and a carry, for all rows of the block at once.
 selected from the most significant slice downward. The low-order bits left out of the index can shift a sum by a known
 bound, so all rows within that bound of the boundary are resolved with the exact inner product.
 
-Queries meet every block of rows, in groups of bounded size; a block passes on its best ``k`` rows of each query.
+Every vector is sent once, to the task of its block, where the index is built once. The queries are copied to all blocks and
+stream past them, so a task holds one block and one batch of queries. A block passes on its best ``k`` rows of each query.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 16384
-QUERY_ROWS = 64
+BLOCK_ROWS = 8192
 LOW_BITS = 4
 
 
@@ -105,22 +108,41 @@ class BitSlicedBlock:
         return self._rows(above | equal)
 
 
+def _ids_and_values(batches: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    ids = np.concatenate([b["vec_id"].to_numpy() for b in batches])
+    values = np.concatenate([b["values"].flatten().to_numpy() for b in batches])
+    return ids, values.reshape(len(ids), -1)
+
+
 def _search(k: int):
-    def run(key: tuple, queries: pa.Table, rows: pa.Table) -> pa.Table:
-        found = [np.zeros((3, 0), dtype=np.int64)]
-        if rows.num_rows and queries.num_rows:
-            order = np.argsort(rows["vec_id"].to_numpy(), kind="stable")
-            ids = rows["vec_id"].to_numpy()[order]
-            vectors = np.stack(rows["values"].to_numpy())[order].astype(np.int64)
-            block = BitSlicedBlock(vectors)
-            for query_id, query in zip(queries["vec_id"].to_pylist(), np.stack(queries["values"].to_numpy()).astype(np.int64)):
-                among = block.valid & ~block._pack(ids == query_id)
-                near = block.candidates(query, k, among)
-                score = vectors[near] @ query
-                best = np.lexsort((ids[near], -score))[:k]
-                found.append(np.stack((np.full(len(best), query_id), ids[near][best], score[best])))
-        query_id, vec_id, score = np.concatenate(found, axis=1)
-        return pa.table({"query_id": query_id, "vec_id": vec_id, "score": score})
+    """The best rows of each block for each query, from batches ordered by block, the rows of a block before its queries."""
+    def best_rows(block: BitSlicedBlock, ids: np.ndarray, queries: pa.RecordBatch) -> pa.RecordBatch:
+        found = []
+        for query_id, query in zip(*_ids_and_values([queries])):
+            near = block.candidates(query, k, block.valid & ~block._pack(ids == query_id))
+            score = block.vectors[near] @ query
+            best = np.lexsort((ids[near], -score))[:k]
+            found.append(np.stack((np.full(len(best), query_id), ids[near][best], score[best])))
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["query_id", "vec_id", "score"])
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, held, index = -1, [], None
+        for batch in batches:
+            number, asks = batch["block"].to_numpy(), batch["asks"].to_numpy(zero_copy_only=False)
+            changes = np.flatnonzero((number[1:] != number[:-1]) | (asks[1:] != asks[:-1])) + 1
+            for start, end in pairwise([0, *changes.tolist(), len(number)]):
+                if start == end:
+                    continue
+                if number[start] != current:
+                    current, held, index = number[start], [], None
+                if not asks[start]:
+                    held.append(batch.slice(start, end - start))
+                elif held or index:
+                    if index is None:
+                        ids, vectors = _ids_and_values(held)
+                        order = np.argsort(ids, kind="stable")
+                        index, ids, held = BitSlicedBlock(vectors[order]), ids[order], []
+                    yield best_rows(index, ids, batch.slice(start, end - start))
     return run
 
 
@@ -133,21 +155,15 @@ def top_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 10) ->
     """
     def ready(df: DataFrame) -> DataFrame:
         whole = F.col("values").isNotNull() & ~F.exists("values", lambda v: v.isNull())
-        return df.where(F.col("vec_id").isNotNull() & whole).select("vec_id", "values")
+        return df.where(F.col("vec_id").isNotNull() & whole).select("vec_id", F.col("values").cast("array<long>"))
 
     vectors, queries = ready(vectors), ready(queries).distinct()
-    # Blocks are hash ranges; their numbers follow from two counts.
-    row_blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
-    query_blocks = max(1, -(-queries.count() // QUERY_ROWS))
-    def all_blocks(n: int):
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-
-    rows = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(row_blocks)).alias("r"), all_blocks(query_blocks).alias("q"),
-                          "vec_id", "values")
-    asked = queries.select(all_blocks(row_blocks).alias("r"), F.pmod(F.xxhash64("vec_id"), F.lit(query_blocks)).alias("q"),
-                           "vec_id", "values")
-    parts = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-    found = (asked.repartition(parts, "r", "q").groupBy("r", "q").cogroup(rows.repartition(parts, "r", "q").groupBy("r", "q"))
-             .applyInArrow(_search(k), "query_id long, vec_id long, score long"))
+    blocks = max(1, -(-vectors.count() // BLOCK_ROWS))
+    rows = vectors.select(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"), F.lit(False).alias("asks"), "*")
+    asked = queries.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1).cast("long"))).alias("block"),
+                           F.lit(True).alias("asks"), "*")
+    parts = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))      # a fixed number keeps small blocks apart
+    found = (rows.unionByName(asked).repartition(parts, "block").sortWithinPartitions("block", "asks")
+             .mapInArrow(_search(k), "query_id long, vec_id long, score long"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
