@@ -17,7 +17,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     """(text, label) of at most ``per_class`` documents with each label, none of them from the held-out fold.
 
     The ids are picked by hash order from the labels alone, so at most ``2 * per_class`` ids are broadcast and the
-    texts are read once. Null ids and labels are left out; an id labelled twice keeps its larger label.
+    texts are read once. Null ids and labels are left out; an id labelled twice keeps its larger label, and an id with
+    several rows counts once, with the first of its texts in order.
     """
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1) & (fold("doc_id", folds) != held_out))
              .groupBy("doc_id").agg(F.max(label).cast("int").alias("_label")))
@@ -25,4 +26,4 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, folds: int,
     picked = (known.where("_label = 1").orderBy(*order).limit(per_class)
               .unionByName(known.where("_label = 0").orderBy(*order).limit(per_class)))
     return (docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id")
-            .select("doc_id", "text", "_label"))
+            .groupBy("doc_id", "_label").agg(F.min("text").alias("text")).select("doc_id", "text", "_label"))

@@ -2,7 +2,7 @@
 
 from scholarmail.llm.language_id import identify_language, language_profiles
 from scholarmail.llm.quality_classifier import keep_good, score_quality, train_quality
-from scholarmail.llm.samples import fold
+from scholarmail.llm.samples import fold, labelled_sample
 from scholarmail.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpus import frame, odd_texts, words
 
@@ -52,3 +52,11 @@ def test_languages_on_held_out_documents(spark):
     none = ["", None, "123 !? 4", "→ ☃"]
     assert [(r.lang_pred, r.score) for r in identify_language(frame(spark, none), profiles).collect()] == [("und", 0.0)] * 4
     assert {r.lang_pred for r in identify_language(docs, {}).collect()} == {"und"}
+
+
+def test_repeated_documents_do_not_exceed_the_sample(spark):
+    docs = spark.createDataFrame([(i % 40, f"text {i % 80}") for i in range(800)] + [(None, "x"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)] * 2, "doc_id long, toxic int")
+    rows = labelled_sample(docs, labels, "toxic", folds=5, held_out=0, per_class=5).collect()
+    assert sorted(r._label for r in rows) == [0] * 5 + [1] * 5 and len({r.doc_id for r in rows}) == 10
+    assert all(r.text == min(f"text {r.doc_id}", f"text {r.doc_id + 40}") for r in rows)
