@@ -229,15 +229,16 @@ def _of_candidates(docs: DataFrame, ids: DataFrame, words: int = FILTER_WORDS) -
 
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """(doc_id, class_id) for each distinct doc_id of ``docs`` (doc_id: long, text); class_id is the smallest doc_id
-    of all documents connected by pairs at or above ``threshold``.
+    """(doc_id, class_id, text_key) for each distinct doc_id of ``docs`` (doc_id: long, text); class_id is the smallest
+    doc_id of all documents connected by pairs at or above ``threshold``.
 
     Documents without a word, or with a null text, are classes of their own. Rows that share a doc_id count as one
-    document with the longest of their texts; rows with a null doc_id are left out.
+    document with the longest of their texts, whose hash is ``text_key``; rows with a null doc_id are left out.
     """
-    docs = docs.where("doc_id is not null").select("doc_id", "text")
+    docs = docs.where("doc_id is not null").select("doc_id", "text", F.length("text").alias("length"), F.xxhash64("text").alias("text_key"))
     signed = written(_signatures(docs), "signatures")
-    one = (signed.groupBy("doc_id").agg(F.max(F.struct("words", "copy1", "copy2", "bands", "registers")).alias("s"))
+    one = (signed.groupBy("doc_id")
+           .agg(F.max(F.struct("length", "text_key", "words", "copy1", "copy2", "bands", "registers")).alias("s"))
            .select("doc_id", "s.*"))
     copies = written(one.where("words > 0").groupBy("copy1", "copy2")
                      .agg(F.min("doc_id").alias("a"), F.first("bands").alias("bands"), F.first("registers").alias("registers")),
@@ -246,7 +247,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
     full = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     shared = written(members.join(full, "band").drop("n").join(copies.select("a", "registers"), "a"), "bands")
     texts = written(_of_candidates(docs, shared.select(F.col("a").alias("doc_id"))).groupBy("doc_id")
-                    .agg(F.max(F.struct(F.length("text"), "text")).alias("t")).select("doc_id", "t.text"), "texts")
+                    .agg(F.max(F.struct("length", "text_key", "text")).alias("t")).select("doc_id", "t.text"), "texts")
 
     parts = docs.sparkSession.createDataFrame([], "node long, component long")
 
@@ -271,13 +272,17 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8) -> DataFrame
         parts = connect(_similar(pairs, texts, threshold))
     parts = connect(_links(placed().drop("pivot"), texts, threshold))
 
-    copy_of = one.where("words > 0").join(copies.select("copy1", "copy2", "a"), ["copy1", "copy2"]).select("doc_id", "a")
+    copy_of = one.where("words > 0").join(copies.select("copy1", "copy2", "a"), ["copy1", "copy2"]).select("doc_id", "text_key", "a")
     classes = (copy_of.join(parts.withColumnRenamed("node", "a"), "a", "left")
-               .select("doc_id", F.coalesce("component", "a").alias("class_id")))
-    return classes.unionByName(one.where("words = 0").select("doc_id", F.col("doc_id").alias("class_id")))
+               .select("doc_id", F.coalesce("component", "a").alias("class_id"), "text_key"))
+    return classes.unionByName(one.where("words = 0").select("doc_id", F.col("doc_id").alias("class_id"), "text_key"))
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that near-duplicate one with a smaller doc_id; rows with a null doc_id stay."""
-    gone = near_duplicate_classes(docs, threshold).where("doc_id <> class_id").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that near-duplicate one with a smaller doc_id.
+
+    Rows with a null doc_id stay. Of rows that share a doc_id, only those with the longest text are compared; the others
+    stay, so no text goes for what another one holds."""
+    gone = near_duplicate_classes(docs, threshold).where("doc_id <> class_id").alias("gone")
+    same = (F.col("rows.doc_id") == F.col("gone.doc_id")) & (F.xxhash64("rows.text") == F.col("gone.text_key"))
+    return docs.alias("rows").join(gone, same, "left_anti")

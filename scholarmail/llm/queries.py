@@ -56,7 +56,7 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate class of every document, named by its smallest doc_id."""
-    return near_duplicate_classes(_table(spark, folder, "documents"), threshold=0.8)
+    return near_duplicate_classes(_table(spark, folder, "documents"), threshold=0.8).drop("text_key")
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

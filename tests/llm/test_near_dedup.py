@@ -39,6 +39,13 @@ def test_classes_equal_all_pairs(spark):
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} == set(got.values())
 
 
+def test_a_clean_text_stays_though_its_id_is_shared(spark):
+    copied, clean = " ".join(words(1, 60)), " ".join(words(2, 40))
+    rows = [(1, copied, "a"), (5, copied, "b"), (5, clean, "c"), (5, None, "d"), (None, copied, "e"), (7, clean + " x", "f")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, text_key string"))
+    assert sorted(r.text_key for r in kept.collect()) == ["a", "c", "d", "e", "f"]
+
+
 def test_no_link_is_lost_among_copies_around_the_threshold(spark):
     rng, texts = random.Random(8), []
     original = words(5, 120)
