@@ -16,6 +16,7 @@ returns every text exactly. All draws are seeded by the row key.
 
 from __future__ import annotations
 
+import math
 import os
 import random
 from collections.abc import Iterable, Iterator
@@ -80,7 +81,8 @@ class Decoder:
 
 class _Index:
     """Vocabulary pieces by hash: the top bits of a hash lead to a slot with the number of a piece. Pieces whose slot is
-    taken are in a second table under other bits."""
+    taken are in a second table under other bits. ``kinds`` marks by its lowest bits which hashes may be a piece (1) and
+    which may be the beginning of a longer one (2)."""
 
     SLOT_BITS = 20
 
@@ -99,23 +101,32 @@ class _Index:
             slots[at] = left
             self.slots.append(slots)
             left = left[slots[at] != left]
-        self.longest = int(np.diff(block.bounds).max())
+        size = np.diff(block.bounds)
+        self.longest = int(size.max())
+        self.kinds = np.zeros(1 << self.SLOT_BITS, dtype=np.uint8)
+        self.kinds[self._kind(h)] = 1
+        for k in range(1, self.longest):
+            begins = block.bounds[:-1][size > k]
+            self.kinds[self._kind(block.span_hash(begins, begins + k))] |= 2
         self.byte_ids = vocabulary.byte_ids
         self.decoder = Decoder(vocabulary)
 
     def _slot(self, h: np.ndarray, table: int) -> np.ndarray:
         return ((h >> _U(44 - 11 * (table % 4))) & _U((1 << self.SLOT_BITS) - 1)).astype(np.int64)
 
+    def _kind(self, h: np.ndarray) -> np.ndarray:
+        return (h & _U((1 << self.SLOT_BITS) - 1)).astype(np.int64)
+
     def find(self, h: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions in ``h`` that are pieces, and the pieces' numbers in this index."""
-        at, number = [], []
-        for table, slots in enumerate(self.slots):
-            found = slots[self._slot(h, table)]
-            hit = np.flatnonzero(self.hashes[found] == h)
-            at.append(hit)
-            number.append(found[hit])
-        at, first = np.unique(np.concatenate(at), return_index=True)
-        return at, np.concatenate(number)[first]
+        number = self.slots[0][self._slot(h, 0)]
+        left = np.flatnonzero(self.hashes[number] != h)
+        for table, slots in enumerate(self.slots[1:], start=1):
+            number[left] = slots[self._slot(h[left], table)]
+            left = left[self.hashes[number[left]] != h[left]]
+        found = np.ones(len(h), dtype=bool)
+        found[left] = False
+        return np.flatnonzero(found), number[found]
 
 
 class _Lattices:
@@ -129,11 +140,16 @@ class _Lattices:
         # The node before byte p of word w is p + w, so each word has one more node than bytes.
         node = np.arange(n) + np.repeat(np.arange(words.n), size)
         start, length, piece, logp = [], [], [], []
+        at = np.arange(n)       # the places where a piece of this length may start
         for k in range(1, index.longest + 1):
-            at = np.flatnonzero(left >= k)
+            at = at[left[at] >= k]
             if not len(at):
                 break
-            hit, number = index.find(words.span_hash(at, at + k))
+            h = words.span_hash(at, at + k)
+            kind = index.kinds[index._kind(h)]
+            likely = np.flatnonzero(kind & 1)
+            hit, number = index.find(h[likely])
+            hit = likely[hit]
             if k == 1:      # byte pieces stand in where no piece has just this byte
                 rest = np.ones(n, dtype=bool)
                 rest[at[hit]] = False
@@ -146,6 +162,7 @@ class _Lattices:
             length.append(np.full(len(hit), k))
             piece.append(index.ids[number])
             logp.append(index.log_prob[number])
+            at = at[kind >= 2]
         # By node, and longer (mostly likelier) pieces first.
         start, length, piece, logp = (np.concatenate(x[::-1]) for x in (start, length, piece, logp))
         head = node[start] + length
@@ -162,13 +179,17 @@ class _Lattices:
         for lo, hi in zip(cuts[:-1], cuts[1:]):
             step = order[lo:hi]
             new = np.flatnonzero(np.append(True, head[step][1:] != head[step][:-1]))
-            total[head[step[new]]] = np.logaddexp.reduceat(total[tail[step]] + logp[step], new)
+            ways = total[tail[step]] + logp[step]
+            likeliest = np.maximum.reduceat(ways, new)
+            ways = np.exp(ways - np.repeat(likeliest, np.diff(new, append=len(step))))
+            total[head[step[new]]] = likeliest + np.log(np.add.reduceat(ways, new))
         self.log_prob = total[tail] + logp - total[head]
         self.tail, self.piece = tail, piece
-        self.opening = np.searchsorted(head, np.arange(n + words.n + 1))
+        self.opening = np.append(0, np.cumsum(np.bincount(head, minlength=n + words.n)))
         running = np.concatenate(([0.0], np.cumsum(np.exp(self.log_prob))))
         self.reach = running[1:] - running[self.opening[head]]
         self.reach[self.opening[head + 1] - 1] = 2.0        # the last edge of a node takes what rounding leaves
+        self._listed: dict[int, list[tuple[int, int, float]]] = {}
         # Single bytes always lead through a word, so it has alternatives if it has more edges than bytes.
         self.forks = self.opening[self.last + 1] - self.opening[self.first] > size
 
@@ -196,10 +217,12 @@ class _Lattices:
         none = np.zeros(0, np.int64)
         return logp, *(np.concatenate([none, *x]) for x in (at, steps, pieces))
 
-    def _edges(self, node: int) -> Iterator[tuple[int, int, float]]:
+    def _edges(self, node: int) -> list[tuple[int, int, float]]:
         """Piece, node before it and log probability of each way into a node."""
-        own = slice(self.opening[node], self.opening[node + 1])
-        return zip(self.piece[own].tolist(), self.tail[own].tolist(), self.log_prob[own].tolist())
+        if node not in self._listed:
+            own = slice(self.opening[node], self.opening[node + 1])
+            self._listed[node] = list(zip(self.piece[own].tolist(), self.tail[own].tolist(), self.log_prob[own].tolist()))
+        return self._listed[node]
 
     def unused(self, word: int, used: list[list[int]]) -> tuple[list[dict[int, int]], list[float]]:
         """The tree of the ``used`` segmentations of a word, read from its end (for each place: piece to next place), and the
@@ -216,7 +239,7 @@ class _Lattices:
         rest = [0.0] * len(tree)
         for place in range(len(tree) - 1, -1, -1):      # places further on have higher numbers
             if nodes[place] > first:
-                rest[place] = sum(np.exp(logp) * (rest[tree[place][p]] if p in tree[place] else 1.0)
+                rest[place] = sum(math.exp(logp) * (rest[tree[place][p]] if p in tree[place] else 1.0)
                                   for p, _, logp in self._edges(nodes[place]))
         return tree, rest
 
@@ -226,7 +249,7 @@ class _Lattices:
         rng, pieces, total = random.Random(seed), [], 0.0
         node, place = int(self.last[word]), 0
         while node > self.first[word]:
-            edges = [(p, tail, logp, np.exp(logp) * (rest[tree[place][p]] if place is not None and p in tree[place] else 1.0))
+            edges = [(p, tail, logp, math.exp(logp) * (rest[tree[place][p]] if place is not None and p in tree[place] else 1.0))
                      for p, tail, logp in self._edges(node)]
             piece, node, logp, _ = rng.choices(edges, [e[3] for e in edges])[0]
             place = None if place is None else tree[place].get(piece)
