@@ -24,7 +24,9 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
+    """One document of each group of near-duplicates, the one with the smallest doc_id.
+
+    Documents without words and rows with a null doc_id stay. Repeated rows of the document that stays all stay."""
     return drop_near_duplicates(docs)
 
 
@@ -34,14 +36,17 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the target weights of their sources ask for."""
+    """Documents as often as the target weights of their sources ask for.
+
+    A null source is a source of its own, repeated rows count one by one, and documents without words are left out."""
     return mixed_documents(docs)
 
 
 def segmented(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """doc_id, source and two distinct sampled segmentations of each text: one for odd and one for even epochs of training.
 
-    A text with a single segmentation has null for the second. Null ids and repeated rows stay."""
+    A text with a single segmentation has null for the second. Null ids and repeated rows stay; a null text
+    is segmented as an empty one."""
     sampled = sample_segmentations(docs.select("doc_id", "source", "text"), load_vocabulary(), k=2)
     return sampled.select("doc_id", "source", F.col("samples")[0]["pieces"].alias("pieces"),
                           F.get("samples", F.lit(1))["pieces"].alias("other_pieces"))
