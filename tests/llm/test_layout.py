@@ -157,3 +157,22 @@ def test_the_mix_leaves_out_texts_without_words_and_keeps_each_repeated_row(spar
     rows = [(1, text, "a"), (1, text, "a"), (2, None, "a"), (3, "", None), (4, " \n ", "a"), (None, text, "a")]
     mixed = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
     assert sorted((r.doc_id or 0, r.text == text) for r in mixed) == [(0, True), (1, True), (1, True)]
+
+
+def test_the_words_of_a_mix_go_to_the_drawn_shards(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 3 // 2], 90 + i % 7) for i in range(900)], "doc_id long, source string, size long")
+    rows = mix_sources(docs, shards=5).collect()
+    sizes = Counter()
+    for r in rows:
+        sizes["0" + r.source] += r.size
+    targets = source_targets(spark.createDataFrame(list(sizes.items()), "_source string, source_size long"))
+    drawn, found = Counter(), Counter()
+    for r in output_slots(targets, 5).collect():
+        drawn[r._source[1:], r.shard] += r._words
+    for r in rows:
+        for p in r.pieces or []:
+            assert len(p.shards) == p.times
+            for shard in p.shards:
+                found[r.source, shard] += p.n
+    assert sum(found.values()) == sum(r.taken for r in rows) and len(found) == 10
+    assert all(found[k] == pytest.approx(drawn[k], abs=64) for k in drawn)      # a source's last block may be short
