@@ -2,9 +2,9 @@
 
 Plan shape. Every publication-level table is joined on ``ut`` (and ``author_seq``); with the session settings of
 ``scholarmail.session`` each of them is hashed by ``ut`` once and the windows and joins that follow reuse that
-partitioning. The one join on another key is author -> e-mail class on ``email_id``: it runs on the narrow author
-rows, with NULL ids spread over many partitions and the shared editorial-office address left to AQE's skew-join
-split. Growing dimensions are broadcast only below Spark's size threshold (see ``joins``).
+partitioning. The one join on another key is author -> e-mail class on ``email_id``: it runs on the bare keys of
+authors with an address, with the shared editorial-office address left to AQE's skew-join split. Growing dimensions
+are broadcast only below Spark's size threshold (see ``joins``).
 """
 
 from __future__ import annotations
@@ -174,12 +174,12 @@ def author_part(positions: DataFrame, countries: DataFrame, email_classes: DataF
     counts as an author without e-mail. ``author_rows``, if given, records the number of author rows while the
     rows are computed (metric ``n_author_rows``), so the conservation check needs no second pass.
     """
-    classes = email_classes.select(
-        F.col("email_id").alias("class_email_id"), F.col("email_id").alias("matched_email_id"),
-        "domain_name", "is_institutional_domain", "is_student_email")
-    authors = null_safe_left_join(positions, classes, "email_id", salt=["ut", "author_seq"],
-                                  right_key="class_email_id")
-    authors = authors.drop("email_id").withColumnRenamed("matched_email_id", "email_id")
+    # Only the keys of authors with an address travel to the addresses and back; the author rows stay hashed by ut.
+    classes = email_classes.select("email_id", "domain_name", "is_institutional_domain", "is_student_email")
+    author = ["ut", "author_seq", "email_id"]
+    found = (positions.where("email_id is not null").select(*author).distinct().join(classes, "email_id")
+             .withColumn("matched_email_id", F.col("email_id")))
+    authors = positions.join(found, author, "left").drop("email_id").withColumnRenamed("matched_email_id", "email_id")
     if author_rows is not None:
         authors = authors.observe(author_rows, F.count(F.lit(1)).alias("n_author_rows"))
     weighted = authors.join(country_weights(countries), ["ut", "author_seq"], "left")

@@ -1,5 +1,7 @@
 """Edge cases of the staging operators on hand-made rows."""
 
+import re
+
 from scholarmail.operators.staging import build_stages
 from tests.rows import pub, tables
 
@@ -89,3 +91,19 @@ def test_positions_countries_weights_and_fact(spark):
     assert by[("P", 5, None)].email_id is None          # unknown address id counts as without e-mail
     assert by[("P", 1, 1)].is_institutional_domain == 1
     assert ("P", 9, 1) not in by
+
+
+def test_only_keys_of_authors_with_an_address_are_shuffled_by_address(spark):
+    authors = [("A", 1, 5), ("A", 2, None), ("A", 3, 6), ("A", 4, 5)]      # nobody knows address 6
+    emails = [(5, "a@x.edu", "a", "x.edu", None, "x.edu", 1, 1)]
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        fact = build_stages(tables(spark, publication=[pub("A")], pub_author=authors, email_address=emails)).fact
+        plan = fact._jdf.queryExecution().executedPlan().toString()
+        by_address = re.findall(r"Exchange hashpartitioning\(\w*email_id#.*\n.*", plan)
+        assert by_address and not any("is_last_author" in lines for lines in by_address)
+        assert sorted((r.author_seq, r.email_id, r.domain_name) for r in fact.collect()) == [
+            (1, 5, "x.edu"), (2, None, None), (3, None, None), (4, 5, "x.edu")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
