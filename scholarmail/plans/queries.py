@@ -14,12 +14,12 @@ from scholarmail.operators import (approx, classifier, comparisons, domains, mis
 from scholarmail.operators.staging import build_stages
 from scholarmail.plans import jobs, report_run
 from scholarmail.plans.fact_store import stored_fact
-from scholarmail.session import new_run_id, work_folder
+from scholarmail.session import apply_job_conf, new_run_id, work_folder
 from scholarmail.sources.tables import Tables
 
 
 def _stages(spark: SparkSession, folder: str) -> staging.Stages:
-    return build_stages(Tables(spark, folder))
+    return build_stages(Tables(apply_job_conf(spark), folder))
 
 
 def _labels(spark: SparkSession, folder: str) -> DataFrame:
