@@ -15,6 +15,7 @@ from scholarmail.operators.staging import build_stages
 from scholarmail.plans import jobs, report_run
 from scholarmail.plans.fact_store import stored_fact
 from scholarmail.session import apply_job_conf, new_run_id, work_folder
+from scholarmail.sources.intermediate import written
 from scholarmail.sources.tables import Tables
 
 
@@ -236,7 +237,8 @@ def missing_email_attribution(spark: SparkSession, folder: str) -> DataFrame:
 def shared_address_networks(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the persons of all networks to the new folder ``out`` and return a summary of each network."""
     out = out or work_folder(spark, "person_networks", new_run_id())
-    rows = persons.person_rows(stored_fact(spark, folder), _identifiers(spark, folder))
+    rows = written(persons.person_rows(stored_fact(spark, folder), _identifiers(spark, folder))
+                   .select("person_id", "email_id", "ut", "is_retracted"), "person_rows")
     persons.person_networks(rows).write.parquet(out)
     return persons.network_summary(rows, spark.read.parquet(out))
 

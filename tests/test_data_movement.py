@@ -23,3 +23,8 @@ def test_staging_tasks_are_kept_small(spark, sf001):
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
     queries.check_weight_total(session, sf001)
     assert int(session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").removesuffix("b")) <= 16 << 20
+
+
+def test_network_summary_does_not_join_the_persons_again(spark, sf001):
+    files = queries.shared_address_networks(spark, sf001).inputFiles()
+    assert files and not any("author_identifier" in f for f in files)
