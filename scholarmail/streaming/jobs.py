@@ -27,7 +27,8 @@ from scholarmail.operators.staging import all_author_rows, classify_emails, sele
 from scholarmail.plans.fact_store import (FACT_PARTITIONS, in_partitions, overwrite_fact, partitions_of, read_fact,
                                           sliced_fact)
 from scholarmail.schemas import FACT_COLUMNS, INPUT_SCHEMAS
-from scholarmail.sources.intermediate import written
+from scholarmail.session import apply_job_conf
+from scholarmail.sources.intermediate import written, written_by
 from scholarmail.sources.partitions import overwrite_partitions, publish_batch
 from scholarmail.sources.tables import Tables
 
@@ -40,10 +41,11 @@ def table_stream(spark: SparkSession, landing: str, name: str, files_per_trigger
 
 def author_rows(tables: Tables) -> DataFrame:
     """The author side of the fact, stored once for all micro-batches, with a marker column ``first_of_pub`` = 1 on
-    exactly one row of each publication."""
+    exactly one row of each publication. They lie in buckets of ``ut``, so a micro-batch never moves them."""
+    apply_job_conf(tables.spark)
     first = Window.partitionBy("ut").orderBy("author_seq", F.asc_nulls_first("country_id"))
-    return written(all_author_rows(tables).withColumn("first_of_pub", (F.row_number().over(first) == 1).cast("int")),
-                   "author_rows")
+    return written_by(all_author_rows(tables).withColumn("first_of_pub", (F.row_number().over(first) == 1).cast("int")),
+                      "author_rows", "ut")
 
 
 def publication_rows(pubs: DataFrame, tables: Tables, authors: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:

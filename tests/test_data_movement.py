@@ -3,6 +3,8 @@
 import re
 
 from scholarmail.plans import queries
+from scholarmail.sources.tables import Tables
+from scholarmail.streaming import jobs
 
 
 def plan(df) -> str:
@@ -28,3 +30,12 @@ def test_staging_tasks_are_kept_small(spark, sf001):
 def test_network_summary_does_not_join_the_persons_again(spark, sf001):
     files = queries.shared_address_networks(spark, sf001).inputFiles()
     assert files and not any("author_identifier" in f for f in files)
+
+
+def test_arriving_publications_do_not_move_the_stored_author_rows(spark, sf001):
+    tables = Tables(spark, sf001)
+    authors = jobs.author_rows(tables)
+    pubs = tables["publication"].select("ut", "pub_year")
+    joined = pubs.hint("merge").join(authors, "ut")
+    assert plan(joined).count("Exchange hashpartitioning") == 1
+    assert joined.count() == tables["pub_author"].select("ut").distinct().join(authors, "ut").count()
