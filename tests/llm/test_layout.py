@@ -2,15 +2,18 @@
 
 import math
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from scholarmail.llm import vector_search
+from scholarmail.llm import segmentation, vector_search
 from scholarmail.llm.mixing import MOST_REPEATS, mix_sources, mixed_documents, output_slots, source_targets
 from scholarmail.llm.segmentation import decode_pieces, load_vocabulary, sample_segmentations
 from scholarmail.llm.sharding import interleave_shards
+from scholarmail.llm.textbytes import blocks
 from scholarmail.llm.vector_search import BitSlicedBlock, top_by_inner_product
 from tests.llm.corpus import frame, odd_texts, words
 
@@ -176,3 +179,16 @@ def test_the_words_of_a_mix_go_to_the_drawn_shards(spark):
                 found[r.source, shard] += p.n
     assert sum(found.values()) == sum(r.taken for r in rows) and len(found) == 10
     assert all(found[k] == pytest.approx(drawn[k], abs=64) for k in drawn)      # a source's last block may be short
+
+
+def test_segmenting_a_batch_of_texts_takes_little_memory():
+    texts = pa.array([" ".join(f"word{i * j % 9973}" for j in range(300)) for i in range(400)])
+    batch = pa.RecordBatch.from_arrays([texts], names=["text"])
+    index = segmentation._Index(load_vocabulary())
+    peaks = []
+    for part, block in blocks([batch], "text", segmentation.BLOCK_BYTES):
+        tracemalloc.start()
+        segmentation._sample_block(block, np.arange(part.num_rows), 2, index)
+        peaks.append(tracemalloc.get_traced_memory()[1] >> 20)
+        tracemalloc.stop()
+    assert max(peaks) < 60, peaks
