@@ -1,7 +1,10 @@
 """Classifiers trained and judged on invented documents; the held-out fold is never seen in training."""
 
+import numpy as np
+import pyarrow as pa
+
 from scholarmail.llm.language_id import identify_language, language_profiles
-from scholarmail.llm.quality_classifier import keep_good, score_quality, train_quality
+from scholarmail.llm.quality_classifier import _lists, keep_good, score_quality, train_quality
 from scholarmail.llm.samples import fold, labelled_sample
 from scholarmail.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpus import frame, odd_texts, words
@@ -60,3 +63,13 @@ def test_repeated_documents_do_not_exceed_the_sample(spark):
     rows = labelled_sample(docs, labels, "toxic", folds=5, held_out=0, per_class=5).collect()
     assert sorted(r._label for r in rows) == [0] * 5 + [1] * 5 and len({r.doc_id for r in rows}) == 10
     assert all(r.text == min(f"text {r.doc_id}", f"text {r.doc_id + 40}") for r in rows)
+
+
+def test_training_vectors_are_not_copied():
+    rows = [[1, 2, 3], [], [4], [5, 6], [7]]
+    parts = pa.array(rows, pa.list_(pa.int32()))
+    column = pa.chunked_array([parts.slice(0, 2), parts.slice(2, 2), parts.slice(4)])
+    views = _lists(column)
+    assert [v.tolist() for v in views] == rows
+    memory = parts.values.to_numpy()
+    assert all(np.shares_memory(v, memory) for v in views if len(v))
