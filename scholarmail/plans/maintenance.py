@@ -21,7 +21,7 @@ from scholarmail.operators.staging import build_stages, classify_emails, selecte
 from scholarmail.plans.fact_store import (DEFAULT_SLICES, in_partitions, overwrite_fact, partitions_of, sliced,
                                           sliced_fact)
 from scholarmail.sources.intermediate import written
-from scholarmail.sources.partitions import overwrite_partitions
+from scholarmail.sources.partitions import overwrite_partition
 from scholarmail.sources.tables import Tables
 
 
@@ -46,14 +46,15 @@ def upsert_fact(tables: Tables, fact_root: str, cut: datetime, slices: int = DEF
 
 def store_classes(classes: DataFrame, classes_root: str, release: str) -> None:
     """Store the address classes of one release of the domain classification."""
-    overwrite_partitions(classes.withColumn("release", F.lit(release)), classes_root, "release")
+    overwrite_partition(classes, classes_root, "release", release)
 
 
 def reclassify_fact(tables: Tables, fact_root: str, classes_root: str, previous: str, release: str) -> None:
     """Bring the fact from the address classes of release ``previous`` to the classification in ``tables``, and store
     its address classes as ``release``.
 
-    Only addresses whose class or student flag changed are looked up in the fact.
+    Only addresses whose class or student flag changed are looked up in the fact, and partitions that have the new values
+    already, as after an earlier call, are left alone.
     """
     new = classify_emails(tables["email_address"], tables["domain_validation"])
     old = (tables.spark.read.schema(new.withColumn("release", F.lit(release)).schema).parquet(classes_root)
@@ -65,7 +66,9 @@ def reclassify_fact(tables: Tables, fact_root: str, classes_root: str, previous:
         .select(F.col("email_id").alias("changed_email_id"), F.col("n.is_institutional_domain").alias("new_inst"),
                 F.col("n.is_student_email").alias("new_student"), F.lit(True).alias("changed")), "changed_addresses")
     fact = sliced_fact(tables.spark, fact_root)
-    parts = partitions_of(fact.join(changed, fact.email_id == changed.changed_email_id, "left_semi"))
+    outdated = fact.join(changed, fact.email_id == changed.changed_email_id).where(
+        ~F.col("is_institutional_domain").eqNullSafe(F.col("new_inst")) | ~F.col("is_student_email").eqNullSafe(F.col("new_student")))
+    parts = partitions_of(outdated)
     rows = null_safe_left_join(in_partitions(fact, parts), changed, "email_id", salt=["ut", "author_seq"],
                                right_key="changed_email_id")
     patched = {"is_institutional_domain": "new_inst", "is_student_email": "new_student"}

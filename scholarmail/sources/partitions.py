@@ -14,8 +14,16 @@ BATCH = "batch"
 
 def overwrite_partitions(df: DataFrame, path: str, *by: str) -> None:
     """Replace the partitions (columns ``by``) of the table at ``path`` that ``df`` has rows in; others stay."""
-    (df.hint("rebalance", *by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).parquet(path))
+    _overwrite(df.hint("rebalance", *by), path, *by)
+
+
+def overwrite_partition(df: DataFrame, path: str, by: str, value: str) -> None:
+    """Make ``df`` the partition ``by`` = ``value`` of the table at ``path``. Each task writes the rows it has, so none move."""
+    _overwrite(df.withColumn(by, F.lit(value)), path, by)
+
+
+def _overwrite(df: DataFrame, path: str, *by: str) -> None:
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def publish_batch(df: DataFrame, path: str, batch: int) -> None:

@@ -82,6 +82,9 @@ def test_reclassification_equals_a_fresh_build(spark, sf001):
     for _ in range(2):
         reclassify_fact(tables, root, root + "-classes", "2024", "2025")
         assert _rows(read_fact(spark, root)) == expected
+    files = _files(root)
+    reclassify_fact(tables, root, root + "-classes", "2024", "2025")
+    assert _files(root) == files        # a fact that is current is not written again
 
 
 def test_streams_equal_batch_reports_after_a_restart_and_a_replay(spark, sf001):
