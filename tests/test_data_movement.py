@@ -27,6 +27,13 @@ def test_staging_tasks_are_kept_small(spark, sf001):
     assert int(session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes").removesuffix("b")) <= 16 << 20
 
 
+def test_partitions_stay_small_when_tables_grow(spark, sf001):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    counts = re.findall(r"hashpartitioning\(ut#\d+, (\d+)\)", plan(queries.author_country_weights(session, sf001)))
+    assert counts and min(map(int, counts)) >= 1000
+
+
 def test_network_summary_does_not_join_the_persons_again(spark, sf001):
     files = queries.shared_address_networks(spark, sf001).inputFiles()
     assert files and not any("author_identifier" in f for f in files)
